@@ -59,10 +59,8 @@ _NAMED["apos"] = 39
 ENTITY_RE = r"&(?:#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z][A-Za-z0-9]{1,31});"
 
 
-def _named_map() -> Column:
-    keys = sorted(_NAMED)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(chr(_NAMED[k])) for k in keys]))
+_NAMES = sorted(_NAMED)
+_CODES = [_NAMED[k] for k in _NAMES]
 
 
 def _code_point_char(cp: Column) -> Column:
@@ -71,22 +69,23 @@ def _code_point_char(cp: Column) -> Column:
     return F.when(ok, as_char).otherwise(F.lit("�"))
 
 
-def _decode_one(e: Column) -> Column:
-    body = F.regexp_replace(F.substring(e, 2, 64), ";$", "")
-    dec = F.when(body.rlike("^#[0-9]+$"),
-                 _code_point_char(F.substring(body, 2, 16).cast("bigint")))
-    dec = dec.when(body.rlike("^#[xX]"),
-                   _code_point_char(F.conv(F.substring(body, 3, 16), 16, 10).cast("bigint")))
-    return dec.otherwise(F.coalesce(F.try_element_at(_named_map(), body), e))
+def _code_point(body: Column) -> Column:
+    """Code point of a reference body ('#233', '#xE9' or a name); null for unknown names."""
+    idx = F.array_position(F.lit(_NAMES), body)
+    return (F.when(body.rlike("^#[0-9]+$"), F.substring(body, 2, 16).cast("bigint"))
+            .when(body.rlike("^#[xX]"), F.conv(F.substring(body, 3, 16), 16, 10).cast("bigint"))
+            .when(idx > 0, F.element_at(F.lit(_CODES), idx.cast("int")).cast("bigint")))
 
 
 def decode_entities(c) -> Column:
     """Replace character references in one left-to-right pass ('&amp;lt;' gives '&lt;')."""
     c = col_(c)
     pieces = F.split(c, ENTITY_RE, -1)
-    ents = F.transform(F.regexp_extract_all(c, F.lit(ENTITY_RE), 0), _decode_one)
+    ents = F.regexp_extract_all(c, F.lit(ENTITY_RE), 0)
+    codes = F.transform(ents, lambda e: _code_point(F.regexp_replace(F.substring(e, 2, 64), ";$", "")))
+    chars = F.zip_with(ents, codes, lambda e, cp: F.when(cp.isNull(), e).otherwise(_code_point_char(cp)))
     joined = F.array_join(
-        F.zip_with(pieces, F.concat(ents, F.array(F.lit(""))), lambda p, d: F.concat(p, F.coalesce(d, F.lit("")))),
+        F.zip_with(pieces, F.concat(chars, F.array(F.lit(""))), lambda p, d: F.concat(p, F.coalesce(d, F.lit("")))),
         "")
     return F.when(F.instr(c, "&") > 0, joined).otherwise(c)
 

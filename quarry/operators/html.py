@@ -48,8 +48,7 @@ _CUR = Window.currentRow
 
 
 def _attr(attrs: Column, name: str) -> Column:
-    hit = F.get(F.filter(attrs, lambda a: a["n"] == name), 0)
-    return decode_entities(hit["v"])
+    return F.get(F.filter(attrs, lambda a: a["n"] == name), 0)["v"]
 
 
 def page_tokens(pages: DataFrame, keys: list[str], html: str = "html") -> DataFrame:
@@ -74,7 +73,9 @@ def page_tokens(pages: DataFrame, keys: list[str], html: str = "html") -> DataFr
                                           F.regexp_extract(a, ATTR_VALUE_RE, 2),
                                           F.regexp_extract(a, ATTR_VALUE_RE, 3)))
             .otherwise(F.lit("")).alias("v")))
-    t = t.withColumn("attrs", F.when(is_open, pairs))
+    wanted = F.filter(pairs, lambda a: a["n"].isin(*ATTRS))
+    decoded = F.transform(wanted, lambda a: F.struct(a["n"].alias("n"), decode_entities(a["v"]).alias("v")))
+    t = t.withColumn("attrs", F.when(is_open, decoded))
     void = is_open & (F.col("tag").isin(*VOID_TAGS) | raw.endswith("/>"))
     text = F.when(F.col("kind") == "text", decode_entities(F.regexp_replace(raw, "\r\n?", "\n")))
     return t.select(

@@ -38,6 +38,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a file (not a folder), asked through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def bucket_of(key_col: str, buckets: int = STORE_BUCKETS):
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
 

@@ -268,3 +268,63 @@ def export_stale_records(spark: SparkSession, table_dir: str) -> DataFrame:
         F.size(F.array_remove(F.col("_newer_h"), F.col("_base"))) > 0)
     return (per.filter(F.col("n_newer") > 0)
             .select("url", "record_no", "latest_page_id", "n_newer", changed.alias("content_changed")))
+
+
+# Reference SQL (DuckDB) for some of the jobs above, over the tables registered as views.
+_DUCK_STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+_DUCK_IDS = ("list_filter(list_transform(string_split(coalesce(cve_ids, ''), ','), x -> "
+             + _DUCK_STRIP.format(x="x") + "), x -> x <> '')")
+_DUCK_VALID = ("(regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+               "AND try_strptime({x}, '%Y-%m-%d') IS NOT NULL)")
+
+QUALITY_SUMMARY_SQL = f"""
+WITH r AS (
+  SELECT *, len({_DUCK_IDS}) AS n_ids, {_DUCK_STRIP.format(x="release_date")} AS rel FROM export_rows)
+SELECT count(*)::BIGINT AS n_records,
+       coalesce(sum(n_ids), 0)::BIGINT AS total_cves,
+       list_sort(list_distinct(list(coalesce(advisory_type, '')))) AS types,
+       min(CASE WHEN {_DUCK_VALID.format(x="rel")} THEN rel END) AS min_release_date,
+       max(CASE WHEN {_DUCK_VALID.format(x="rel")} THEN rel END) AS max_release_date,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE floor(sum(coalesce(length(body_text), 0)) / count(*))::BIGINT END AS mean_body_chars
+FROM r
+"""
+
+VALIDATION_REPORT_SQL = f"""
+SELECT record_no, url, issues FROM (
+  SELECT record_no, url, array_to_string(list_filter([
+      CASE WHEN title IS NULL OR title = '' THEN 'Missing title' END,
+      CASE WHEN release_date IS NULL OR release_date = '' THEN 'Missing release date' END,
+      CASE WHEN contains(lower(coalesce(body_text, '')), 'kev') AND len({_DUCK_IDS}) = 0
+           THEN 'Mentions KEV but no CVEs extracted' END], x -> x IS NOT NULL), ', ') AS issues
+  FROM export_rows)
+WHERE issues <> ''
+"""
+
+CVE_COUNT_MISMATCH_SQL = f"""
+WITH r AS (SELECT record_no, url, cve_count, {_DUCK_IDS} AS ids FROM export_rows)
+SELECT record_no, url, cve_count, len(ids)::INTEGER AS n_ids, len(list_distinct(ids))::INTEGER AS n_distinct
+FROM r
+WHERE cve_count IS NULL OR cve_count <> len(ids) OR len(list_distinct(ids)) < len(ids)
+"""
+
+EXPORT_ORPHANS_SQL = f"""
+WITH e AS (SELECT {_DUCK_STRIP.format(x="url")} AS url, record_no FROM export_rows WHERE url IS NOT NULL),
+     s AS (SELECT DISTINCT url FROM advisory_html WHERE html IS NOT NULL AND html <> '')
+SELECT url, count(*)::BIGINT AS n_records, max(record_no) AS last_record_no
+FROM e WHERE url NOT IN (SELECT url FROM s) GROUP BY url
+"""
+
+TOP_CVES_SQL = f"""
+WITH ids AS (SELECT {_DUCK_STRIP.format(x="url")} AS url, unnest({_DUCK_IDS}) AS cve_id FROM export_rows),
+     c AS (SELECT cve_id, count(DISTINCT url)::BIGINT AS n_advisories FROM ids GROUP BY cve_id)
+SELECT (row_number() OVER (ORDER BY n_advisories DESC, cve_id ASC))::INTEGER AS rank, cve_id, n_advisories
+FROM c QUALIFY rank <= 20
+"""
+
+CVES_PER_ID_YEAR_SQL = f"""
+WITH ids AS (SELECT record_no, {_DUCK_STRIP.format(x="url")} AS url, unnest({_DUCK_IDS}) AS cve_id FROM export_rows)
+SELECT CAST(substr(cve_id, 5, 4) AS INTEGER) AS year, count(DISTINCT cve_id)::BIGINT AS n_cves,
+       count(DISTINCT record_no)::BIGINT AS n_records, count(DISTINCT url)::BIGINT AS n_urls
+FROM ids WHERE regexp_full_match(cve_id, 'CVE-[0-9]{{4}}-[0-9]{{4,}}') GROUP BY 1
+"""

@@ -89,8 +89,8 @@ def listing_card_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def listing_cards_export(spark: SparkSession, table_dir: str) -> DataFrame:
     """Card rows of the kept listing pages, written as CSV (fails on no rows) and returned."""
-    rows = L.listing_cards(read_table(spark, table_dir, "listing_html"))
     out = run_folder(spark, "listing_cards")
+    rows = L.listing_cards(read_table(spark, table_dir, "listing_html")).checkpoint()
     sinks.write_csv_nonempty(rows.select("title", "date", "summary", "url"), out)
     return rows
 
@@ -105,6 +105,7 @@ def quotes_export(spark: SparkSession, table_dir: str) -> DataFrame:
         "crawl_id", "page_num", "quote_pos", "quote", "author",
         F.array_join("tag_list", ", ").alias("tags"), "author_about")
     out = run_folder(spark, "quotes")
+    rows = rows.checkpoint()
     sinks.write_csv_nonempty(rows.select("quote", "author", "tags", "author_about"), out)
     return rows
 

@@ -183,3 +183,27 @@ def cve_json_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     out = run_folder(spark, "cve_quarantine")
     C.quarantine(read_table(spark, table_dir, "cve_json")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("cve_id", "fetched_at", "http_status", "reason")
+
+
+# Reference SQL (DuckDB) for some of the jobs above, over the tables registered as views.
+URL_KEYS_SQL = """
+WITH k AS (SELECT url, substr(sha256(url), 1, 16) AS url_key FROM (SELECT DISTINCT url FROM advisory_html))
+SELECT url, url_key, count(*) OVER (PARTITION BY url_key) > 1 AS key_shared FROM k
+"""
+
+LATEST_PAGE_PER_URL_SQL = """
+WITH d AS (SELECT DISTINCT * FROM advisory_html),
+     r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY url) AS n_versions FROM d)
+SELECT url, page_id, fetched_at, etag, last_modified,
+       CASE WHEN html IS NULL THEN NULL ELSE sha256(html) END AS html_sha256, n_versions::BIGINT AS n_versions
+FROM r WHERE rn = 1
+"""
+
+CONTENT_DEDUPE_SQL = """
+WITH d AS (SELECT DISTINCT page_id, url, fetched_at, html FROM advisory_html WHERE html IS NOT NULL AND html <> ''),
+     h AS (SELECT page_id, url, fetched_at, sha256(html) AS content_hash FROM d)
+SELECT content_hash, min(page_id) AS page_id, arg_min(url, page_id) AS url, arg_min(fetched_at, page_id) AS fetched_at,
+       count(DISTINCT page_id)::BIGINT AS n_pages, count(DISTINCT url)::BIGINT AS n_urls
+FROM h GROUP BY content_hash
+"""

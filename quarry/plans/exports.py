@@ -272,8 +272,8 @@ def export_stale_records(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for some of the jobs above, over the tables registered as views.
 _DUCK_STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
-_DUCK_IDS = ("list_filter(list_transform(string_split(coalesce(cve_ids, ''), ','), x -> "
-             + _DUCK_STRIP.format(x="x") + "), x -> x <> '')")
+_DUCK_IDS = ("list_filter(list_transform(string_split(coalesce(cve_ids, ''), ','), lambda x: "
+             + _DUCK_STRIP.format(x="x") + "), lambda x: x <> '')")
 _DUCK_VALID = ("(regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
                "AND try_strptime({x}, '%Y-%m-%d') IS NOT NULL)")
 
@@ -296,7 +296,7 @@ SELECT record_no, url, issues FROM (
       CASE WHEN title IS NULL OR title = '' THEN 'Missing title' END,
       CASE WHEN release_date IS NULL OR release_date = '' THEN 'Missing release date' END,
       CASE WHEN contains(lower(coalesce(body_text, '')), 'kev') AND len({_DUCK_IDS}) = 0
-           THEN 'Mentions KEV but no CVEs extracted' END], x -> x IS NOT NULL), ', ') AS issues
+           THEN 'Mentions KEV but no CVEs extracted' END], lambda x: x IS NOT NULL), ', ') AS issues
   FROM export_rows)
 WHERE issues <> ''
 """

@@ -114,18 +114,22 @@ def page_fields(nodes: DataFrame) -> DataFrame:
     )
 
 
-def advisory_type(fields: DataFrame, urls: DataFrame) -> DataFrame:
-    """Type label (upper-cased, rejected if it holds RELEASE or DATE or has 30+ characters),
-    else the type implied by the URL. ``urls`` carries page_id, url."""
+def type_columns() -> list[Column]:
+    """advisory_type and source from page-field columns (has_label, label_text) and url: the type
+    label upper-cased, unless it holds RELEASE or DATE or has 30+ characters; else the URL's type."""
     label = F.upper(F.col("label_text"))
     rejected = F.lit(False)
     for word in TYPE_REJECT:
         rejected = rejected | label.contains(word)
     rejected = rejected | (F.char_length(label) >= 30)
     use_label = F.col("has_label") & ~rejected
-    return (fields.join(urls, KEY)
-            .select(*KEY, F.when(use_label, label).otherwise(url_type("url")).alias("advisory_type"),
-                    F.when(use_label, F.lit("label")).otherwise(F.lit("url")).alias("source")))
+    return [F.when(use_label, label).otherwise(url_type("url")).alias("advisory_type"),
+            F.when(use_label, F.lit("label")).otherwise(F.lit("url")).alias("source")]
+
+
+def advisory_type(fields: DataFrame, urls: DataFrame) -> DataFrame:
+    """Type of each page. ``urls`` carries page_id, url."""
+    return fields.join(urls, KEY).select(*KEY, *type_columns())
 
 
 def strip_prefix(c: Column) -> Column:
@@ -133,15 +137,15 @@ def strip_prefix(c: Column) -> Column:
     return F.regexp_replace(c, LABEL_PREFIX_RE, "")
 
 
-def release_date(fields: DataFrame) -> DataFrame:
-    """Release date: label text, then div.date / span.date / time, then meta tags, then the first
-    English date in the first 1,000 characters of the main text. Returns original and ISO forms."""
+def date_columns() -> list[Column]:
+    """Release date from page-field columns: label text, then div.date / span.date / time, then
+    meta tags, then the first English date in the first 1,000 characters of the main text.
+    Columns: release_original, release_dt, release_iso, date_source."""
     label = F.regexp_extract(F.col("rd_parent_text"), LABEL_DATE_RE, 1)
     c1a = F.when(F.col("has_rd_label") & (label != ""), strip_ws(label))
-    c1b = F.coalesce(
-        F.when(F.col("has_div_date") & (strip_prefix(F.col("div_date_text")) != ""), strip_prefix(F.col("div_date_text"))),
-        F.when(F.col("has_span_date") & (strip_prefix(F.col("span_date_text")) != ""), strip_prefix(F.col("span_date_text"))),
-        F.when(F.col("has_time") & (strip_prefix(F.col("time_text")) != ""), strip_prefix(F.col("time_text"))))
+    c1b = F.coalesce(*[F.when(F.col(flag) & (strip_prefix(F.col(text)) != ""), strip_prefix(F.col(text)))
+                       for flag, text in [("has_div_date", "div_date_text"), ("has_span_date", "span_date_text"),
+                                          ("has_time", "time_text")]])
     c2 = F.when(F.col("meta_date") != "", F.col("meta_date"))
     early = F.regexp_extract(F.col("early_text"), EARLY_DATE_RE, 0)
     c3 = F.when(early != "", early)
@@ -150,8 +154,12 @@ def release_date(fields: DataFrame) -> DataFrame:
               .when(c2.isNotNull(), "meta").when(c3.isNotNull(), "text"))
     original = F.coalesce(strip_ws(found), F.lit(""))
     dt = normalize_date(original)
-    return fields.select(*KEY, original.alias("release_original"), dt.alias("release_dt"),
-                         iso_text(dt).alias("release_iso"), source.alias("date_source"))
+    return [original.alias("release_original"), dt.alias("release_dt"), iso_text(dt).alias("release_iso"),
+            source.alias("date_source")]
+
+
+def release_date(fields: DataFrame) -> DataFrame:
+    return fields.select(*KEY, *date_columns())
 
 
 def anchors(nodes: DataFrame) -> DataFrame:
@@ -215,29 +223,47 @@ def li_texts(nodes: DataFrame) -> DataFrame:
     return per_item.select(*KEY, "li_pos", "li_text", F.explode("a_list").alias("a_pos"))
 
 
-def cve_mentions(nodes: DataFrame, anchor_df: DataFrame) -> DataFrame:
+def cve_mentions(nodes: DataFrame) -> DataFrame:
     """CVE IDs of each page in page order: linked anchors first; text matches only when a page
-    links none. Columns: page_id, pos, cve_id, url, source, a_pos."""
+    links none. Columns: page_id, pos, cve_id, url, source, a_pos.
+
+    One linear pass: text tokens are grouped per anchor and per page scope, the groups are
+    gathered per page, and the chosen mentions are exploded and numbered inside the page
+    partition, so the node table is computed once.
+    """
+    is_a = (F.col("kind") == "open") & (F.col("tag") == "a")
+    n = nodes.withColumn("_own", F.when(is_a, F.col("pos")).otherwise(owner(is_a, KEY)))
+    text = F.col("kind") == "text"
+    groups = F.filter(F.array(
+        F.when(F.col("_own").isNotNull(), F.col("_own")),
+        F.when(text & F.col("in_scope"), F.lit(-1))), lambda g: g.isNotNull())
+    rows = n.select(*KEY, "pos", "kind", "in_scope", "a_href", "text", F.explode(groups).alias("grp"))
+    per_group = rows.groupBy(*KEY, "grp").agg(
+        F.max(F.when(F.col("pos") == F.col("grp"), F.col("in_scope"))).alias("a_in_scope"),
+        F.max(F.when(F.col("pos") == F.col("grp"), F.col("a_href"))).alias("href"),
+        _raw_when(text).alias("raw"))
+    anchor = F.col("grp") >= 0
     href = F.coalesce(F.col("href"), F.lit(""))
-    linked = anchor_df.filter(href.contains("cve.org") | href.contains("CVE-"))
+    linked_cond = anchor & F.col("a_in_scope") & (href.contains("cve.org") | href.contains("CVE-"))
     from_text = F.regexp_extract(F.col("raw"), CVE_RE, 0)
     from_href = F.regexp_extract(href, CVE_RE, 0)
-    linked = (linked.withColumn("cve_id", F.when(from_text != "", from_text).when(from_href != "", from_href))
-              .filter(F.col("cve_id").isNotNull())
-              .select(*KEY, "cve_id", F.col("href").alias("url"), F.lit("link").alias("source"),
-                      F.col("a_pos").alias("order1"), F.lit(0).alias("order2")))
-    text_pages = (nodes.filter(F.col("kind") == "text")
-                  .groupBy(*KEY).agg(_raw_when(F.col("in_scope")).alias("scope_text")))
-    texted = (text_pages.join(linked.select(*KEY).distinct(), KEY, "left_anti")
-              .select(*KEY, F.posexplode(F.regexp_extract_all("scope_text", F.lit(CVE_RE), 0)).alias("order2", "cve_id"))
-              .select(*KEY, "cve_id", F.concat(F.lit(CVE_RECORD_URL), F.col("cve_id")).alias("url"),
-                      F.lit("text").alias("source"), F.lit(0).alias("order1"), "order2"))
-    both = linked.unionByName(texted)
-    w_first = Window.partitionBy(*KEY, "cve_id").orderBy("order1", "order2")
-    kept = both.withColumn("_rn", F.row_number().over(w_first)).filter("_rn = 1")
-    w = Window.partitionBy(*KEY).orderBy("order1", "order2")
-    return kept.select(*KEY, F.row_number().over(w).cast("int").alias("pos"), "cve_id", "url", "source",
-                       F.col("order1").alias("a_pos"))
+    cve = F.when(from_text != "", from_text).when(from_href != "", from_href)
+    per_page = per_group.groupBy(*KEY).agg(
+        F.sort_array(F.collect_list(F.when(linked_cond & cve.isNotNull(),
+                                           F.struct(F.col("grp").alias("o"), cve.alias("id"), F.col("href").alias("u")))))
+        .alias("linked"),
+        F.max(F.when(F.col("grp") == -1, F.col("raw"))).alias("scope_text"))
+    texted = F.transform(F.regexp_extract_all(F.coalesce("scope_text", F.lit("")), F.lit(CVE_RE), 0),
+                         lambda x, i: F.struct(i.alias("o"), x.alias("id"), F.concat(F.lit(CVE_RECORD_URL), x).alias("u")))
+    chosen = F.when(F.size("linked") > 0, F.col("linked")).otherwise(texted)
+    source = F.when(F.size("linked") > 0, F.lit("link")).otherwise(F.lit("text"))
+    m = per_page.select(*KEY, source.alias("source"), F.explode(chosen).alias("m"))
+    w_first = Window.partitionBy(*KEY, F.col("m.id")).orderBy(F.col("m.o"))
+    kept = m.withColumn("_rn", F.row_number().over(w_first)).filter("_rn = 1")
+    w = Window.partitionBy(*KEY).orderBy(F.col("m.o"))
+    return kept.select(*KEY, F.row_number().over(w).cast("int").alias("pos"), F.col("m.id").alias("cve_id"),
+                       F.col("m.u").alias("url"), "source",
+                       F.when(F.col("source") == "link", F.col("m.o")).alias("a_pos"))
 
 
 def cve_descriptions(mentions: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -60,3 +60,31 @@ def test_made_up_edge_page(spark, scratch):
     assert extract.page_title(spark, scratch).collect()[0].title == "T &x"
     links = extract.page_links(spark, scratch).collect()
     assert [(r.text, r.url) for r in links] == [("Lé", ROOT + "/b")]
+
+
+def test_cve_mentions(spark, sf001, pages):
+    import re
+    pattern = re.compile(r"CVE-[0-9]{4}-[0-9]{4,}")
+    want = {}
+    for pid, h in pages.items():
+        _, scope = container(parse(h))
+        found, seen = [], set()
+        for a in scope.walk():
+            href = a.attrs.get("href") or ""
+            if a.tag != "a" or not ("cve.org" in href or "CVE-" in href):
+                continue
+            m = pattern.search("".join(a.texts())) or pattern.search(href)
+            if m and m.group(0) not in seen:
+                seen.add(m.group(0))
+                found.append((m.group(0), a.attrs.get("href"), "link"))
+        if not found:
+            for m in pattern.finditer("".join(scope.texts())):
+                if m.group(0) not in seen:
+                    seen.add(m.group(0))
+                    found.append((m.group(0), "https://www.cve.org/CVERecord?id=" + m.group(0), "text"))
+        if found:
+            want[pid] = [(i + 1,) + f for i, f in enumerate(found)]
+    got = {}
+    for r in extract.cve_mentions(spark, sf001).collect():
+        got.setdefault(r.page_id, []).append((r.pos, r.cve_id, r.url, r.source))
+    assert {k: sorted(v) for k, v in got.items()} == want

@@ -328,3 +328,105 @@ SELECT CAST(substr(cve_id, 5, 4) AS INTEGER) AS year, count(DISTINCT cve_id)::BI
        count(DISTINCT record_no)::BIGINT AS n_records, count(DISTINCT url)::BIGINT AS n_urls
 FROM ids WHERE regexp_full_match(cve_id, 'CVE-[0-9]{{4}}-[0-9]{{4,}}') GROUP BY 1
 """
+
+# Export compacted to one record per stripped URL, the greatest record_no winning.
+_DUCK_COMPACT = f"""compacted AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT * REPLACE ({_DUCK_STRIP.format(x="url")} AS url),
+           row_number() OVER (PARTITION BY {_DUCK_STRIP.format(x="url")} ORDER BY record_no DESC) AS rn
+    FROM export_rows WHERE url IS NOT NULL) WHERE rn = 1)"""
+_DUCK_REL = _DUCK_STRIP.format(x="release_date")
+
+CVES_PER_MONTH_SQL = f"""
+WITH {_DUCK_COMPACT},
+m AS (SELECT url, date_trunc('month', CAST({_DUCK_REL} AS DATE)) AS month, list_distinct({_DUCK_IDS}) AS ids
+      FROM compacted WHERE {_DUCK_VALID.format(x=_DUCK_REL)})
+SELECT CAST(month AS DATE) AS month, count(*)::BIGINT AS n_advisories, sum(len(ids))::BIGINT AS n_cves,
+       (SELECT count(DISTINCT x) FROM m m2, unnest(m2.ids) t(x) WHERE m2.month = m.month)::BIGINT AS n_distinct_cves
+FROM m GROUP BY month
+"""
+
+KEV_TIMELINE_SQL = f"""
+WITH {_DUCK_COMPACT},
+m AS (SELECT url, CAST(date_trunc('month', CAST({_DUCK_REL} AS DATE)) AS DATE) AS month, {_DUCK_IDS} AS ids,
+             (contains(lower(coalesce(body_text, '')), 'kev')
+              OR contains(lower(coalesce(body_text, '')), 'known exploited vulnerabilities')) AS kev
+      FROM compacted WHERE {_DUCK_VALID.format(x=_DUCK_REL)}),
+k AS (SELECT month, count(DISTINCT x)::BIGINT AS n FROM m, unnest(m.ids) t(x) WHERE kev GROUP BY month)
+SELECT m.month, count(*) FILTER (WHERE kev)::BIGINT AS n_kev_advisories,
+       coalesce(any_value(k.n), 0)::BIGINT AS n_kev_cves, count(*)::BIGINT AS n_advisories
+FROM m LEFT JOIN k ON m.month = k.month GROUP BY m.month HAVING count(*) FILTER (WHERE kev) > 0
+"""
+
+CVE_FIRST_SEEN_SQL = f"""
+WITH {_DUCK_COMPACT},
+ids AS (SELECT DISTINCT url, CASE WHEN {_DUCK_VALID.format(x=_DUCK_REL)} THEN CAST({_DUCK_REL} AS DATE) END AS rel,
+               x AS cve_id
+        FROM compacted, unnest({_DUCK_IDS}) t(x))
+SELECT cve_id, min(rel) AS first_release, max(rel) AS last_release,
+       arg_min(url, (rel, url)) FILTER (WHERE rel IS NOT NULL) AS first_url, count(*)::BIGINT AS n_advisories
+FROM ids GROUP BY cve_id
+"""
+
+CVE_PAIRS_SQL = f"""
+WITH {_DUCK_COMPACT},
+ids AS (SELECT DISTINCT url, x AS id FROM compacted, unnest({_DUCK_IDS}) t(x))
+SELECT a.id AS cve_a, b.id AS cve_b, count(*)::BIGINT AS n_advisories
+FROM ids a JOIN ids b ON a.url = b.url AND a.id < b.id GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+SECTION_QUALITY_SQL = f"""
+WITH {_DUCK_COMPACT}
+SELECT coalesce(upper({_DUCK_STRIP.format(x="advisory_type")}), '') AS advisory_type, count(*)::BIGINT AS n_records,
+       count(*) FILTER (WHERE coalesce({_DUCK_STRIP.format(x="title")}, '') = '')::BIGINT AS n_no_title,
+       count(*) FILTER (WHERE coalesce({_DUCK_REL}, '') = '')::BIGINT AS n_no_date,
+       count(*) FILTER (WHERE coalesce({_DUCK_REL}, '') <> ''
+                        AND NOT {_DUCK_VALID.format(x=_DUCK_REL)})::BIGINT AS n_bad_date,
+       avg(len({_DUCK_IDS}))::DOUBLE AS mean_cves, avg(coalesce(length(body_text), 0))::DOUBLE AS mean_body_chars
+FROM compacted GROUP BY 1
+"""
+
+EXPORT_COMPACTION_SQL = f"""
+SELECT url, record_no, title, advisory_type, release_date, cve_ids, cve_count, body_text, fetched_at, n_records FROM (
+  SELECT * REPLACE ({_DUCK_STRIP.format(x="url")} AS url),
+         row_number() OVER (PARTITION BY {_DUCK_STRIP.format(x="url")} ORDER BY record_no DESC) AS rn,
+         count(*) OVER (PARTITION BY {_DUCK_STRIP.format(x="url")})::BIGINT AS n_records
+  FROM export_rows WHERE url IS NOT NULL) WHERE rn = 1
+"""
+
+BODY_CVE_IDS_SQL = f"""
+SELECT DISTINCT record_no, x AS cve_id
+FROM export_rows, unnest(regexp_extract_all(coalesce(body_text, ''), 'CVE-[0-9]{{4}}-[0-9]{{4,}}')) t(x)
+WHERE NOT list_contains({_DUCK_IDS}, x)
+"""
+
+GOLDEN_RECORD_CHECK_SQL = f"""
+WITH rec AS (
+  SELECT * FROM (SELECT *, {_DUCK_STRIP.format(x="url")} AS k,
+                        row_number() OVER (PARTITION BY {_DUCK_STRIP.format(x="url")} ORDER BY record_no DESC) AS rn
+                 FROM export_rows WHERE url IS NOT NULL) WHERE rn = 1),
+j AS (SELECT g.*, r.k, coalesce(r.title, '') AS r_title, coalesce(r.advisory_type, '') AS r_type,
+             list_sort(list_distinct({_DUCK_IDS.replace("cve_ids", "r.cve_ids")})) AS r_ids,
+             coalesce(r.release_date, '') AS r_rel, coalesce(r.body_text, '') AS r_body
+      FROM golden_records g LEFT JOIN rec r ON r.k = g.url),
+rules AS (
+  SELECT expect_id, unnest(CASE WHEN k IS NULL THEN ['missing'] ELSE list_filter([
+    CASE WHEN title <> '' AND title <> r_title THEN 'title' END,
+    CASE WHEN advisory_type <> r_type THEN 'type' END,
+    CASE WHEN list_sort(list_distinct(cve_ids)) <> r_ids THEN 'cves' END,
+    CASE WHEN release_iso <> r_rel THEN 'release_iso' END,
+    CASE WHEN length(r_body) < min_body_chars THEN 'body_length' END,
+    CASE WHEN body_keyword IS NOT NULL AND NOT contains(lower(r_body), lower(body_keyword)) THEN 'body_keyword' END],
+    lambda x: x IS NOT NULL) END) AS rule FROM j)
+SELECT expect_id, rule FROM rules
+"""
+
+CVE_RECORDS_MISSING_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM cve_json),
+usable AS (SELECT cve_id FROM f WHERE CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(body)
+           AND json_type(body, '$.containers.cna.descriptions') = 'ARRAY' THEN TRUE ELSE FALSE END),
+cited AS (SELECT x AS cve_id, count(DISTINCT record_no)::BIGINT AS n_records
+          FROM export_rows, unnest({_DUCK_IDS}) t(x) GROUP BY 1)
+SELECT cve_id, n_records, cve_id IN (SELECT cve_id FROM cve_json) AS has_any_fetch
+FROM cited WHERE cve_id NOT IN (SELECT cve_id FROM usable)
+"""

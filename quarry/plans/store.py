@@ -207,3 +207,71 @@ SELECT content_hash, min(page_id) AS page_id, arg_min(url, page_id) AS url, arg_
        count(DISTINCT page_id)::BIGINT AS n_pages, count(DISTINCT url)::BIGINT AS n_urls
 FROM h GROUP BY content_hash
 """
+
+PAGE_STORE_LOAD_SQL = """
+WITH d AS (SELECT DISTINCT * FROM advisory_html WHERE html IS NOT NULL AND html <> '')
+SELECT page_id, url, substr(sha256(url), 1, 16) AS url_key, fetched_at, etag, last_modified,
+       sha256(html) AS content_hash
+FROM d
+"""
+
+PAGE_CHURN_SQL = """
+WITH d AS (SELECT DISTINCT page_id, url, fetched_at, html FROM advisory_html),
+g AS (SELECT url, html, lag(html) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS prev
+      FROM d WHERE html IS NOT NULL AND html <> ''),
+c AS (SELECT url, count(*) FILTER (WHERE prev IS NOT NULL AND prev <> html)::BIGINT AS n FROM g GROUP BY url)
+SELECT d.url, count(DISTINCT d.page_id)::BIGINT AS n_fetches,
+       count(DISTINCT CASE WHEN d.html <> '' THEN d.html END)::BIGINT AS n_contents,
+       coalesce(any_value(c.n), 0)::BIGINT AS n_changes,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
+       count(*) FILTER (WHERE d.html IS NULL OR d.html = '')::BIGINT AS n_bad
+FROM d LEFT JOIN c ON c.url = d.url GROUP BY d.url
+"""
+
+RESUME_PENDING_SQL = r"""
+WITH d AS (SELECT DISTINCT page_id, url, fetched_at FROM advisory_html WHERE html IS NOT NULL AND html <> ''),
+done AS (SELECT DISTINCT regexp_replace(url, '^\s+|\s+$', '', 'g') AS url FROM export_rows WHERE url IS NOT NULL)
+SELECT url, arg_max(page_id, (fetched_at, page_id)) AS latest_page_id, max(fetched_at) AS latest_fetched_at,
+       count(DISTINCT page_id)::BIGINT AS n_fetches
+FROM d WHERE url NOT IN (SELECT url FROM done) GROUP BY url
+"""
+
+URL_SECTION_TYPE_SQL = r"""
+WITH u AS (SELECT DISTINCT url FROM advisory_html),
+a AS (SELECT url, regexp_full_match(url, 'https://www\.advisories\.example/news-events/'
+                 || '(alerts|cybersecurity-advisories|ics-advisories)/[0-9]{4}/[0-9]{2}/[0-9]{2}/.+') AS allowed
+      FROM u)
+SELECT url, CASE WHEN contains(url, '/alerts/') THEN 'ALERT' WHEN contains(url, '/ics-advisories/') THEN 'ICS ADVISORY'
+                 ELSE 'ADVISORY' END AS url_type,
+       allowed,
+       CASE WHEN allowed THEN try_strptime(regexp_extract(url, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d')::DATE
+       END AS url_date
+FROM a
+"""
+
+# Usable CVE record fetches: status 200 and an array at containers.cna.descriptions.
+_DUCK_CVE_PARSED = """f AS (SELECT DISTINCT * FROM cve_json),
+parsed AS (SELECT *, CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(body)
+                          AND json_type(body, '$.containers.cna.descriptions') = 'ARRAY' THEN TRUE ELSE FALSE END AS usable
+           FROM f)"""
+
+CVE_RECORD_DESCRIPTIONS_SQL = f"""
+WITH {_DUCK_CVE_PARSED},
+u AS (SELECT cve_id, fetched_at, CAST(json_extract(body, '$.containers.cna.descriptions') AS JSON[]) AS d
+      FROM parsed WHERE usable),
+c AS (SELECT cve_id, fetched_at, len(d) AS n,
+             coalesce(list_filter(d, lambda e: starts_with(coalesce(e->>'lang', ''), 'en'))[1], d[1]) AS e FROM u)
+SELECT cve_id, fetched_at, e->>'lang' AS lang,
+       coalesce(regexp_replace(e->>'value', '^\\s+|\\s+$', '', 'g'), '') AS description, n::INTEGER AS n_descriptions
+FROM c
+"""
+
+CVE_JSON_QUARANTINE_SQL = """
+WITH f AS (SELECT DISTINCT * FROM cve_json)
+SELECT cve_id, fetched_at, http_status, reason FROM (
+  SELECT *, CASE WHEN http_status <> 200 THEN 'status' WHEN body IS NULL THEN 'null_body'
+                 WHEN NOT json_valid(body) THEN 'bad_json'
+                 WHEN coalesce(json_type(body, '$.containers.cna.descriptions'), '') <> 'ARRAY'
+                 THEN 'no_descriptions' END AS reason
+  FROM f) WHERE reason IS NOT NULL
+"""

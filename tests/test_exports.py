@@ -19,6 +19,21 @@ CASES = [
     (store.url_keys, store.URL_KEYS_SQL),
     (store.latest_page_per_url, store.LATEST_PAGE_PER_URL_SQL),
     (store.content_dedupe, store.CONTENT_DEDUPE_SQL),
+    (exports.cves_per_month, exports.CVES_PER_MONTH_SQL),
+    (exports.kev_timeline, exports.KEV_TIMELINE_SQL),
+    (exports.cve_first_seen, exports.CVE_FIRST_SEEN_SQL),
+    (exports.cve_pairs, exports.CVE_PAIRS_SQL),
+    (exports.section_quality, exports.SECTION_QUALITY_SQL),
+    (exports.export_compaction, exports.EXPORT_COMPACTION_SQL),
+    (exports.body_cve_ids, exports.BODY_CVE_IDS_SQL),
+    (exports.golden_record_check, exports.GOLDEN_RECORD_CHECK_SQL),
+    (exports.cve_records_missing, exports.CVE_RECORDS_MISSING_SQL),
+    (store.page_store_load, store.PAGE_STORE_LOAD_SQL),
+    (store.page_churn, store.PAGE_CHURN_SQL),
+    (store.resume_pending, store.RESUME_PENDING_SQL),
+    (store.url_section_type, store.URL_SECTION_TYPE_SQL),
+    (store.cve_record_descriptions, store.CVE_RECORD_DESCRIPTIONS_SQL),
+    (store.cve_json_quarantine, store.CVE_JSON_QUARANTINE_SQL),
 ]
 
 

@@ -220,6 +220,20 @@ def element_texts(nodes: DataFrame, keys: list[str], selections: dict[str, Colum
     return rows.groupBy(*keys, "sel", "start").agg(glued().alias("text"))
 
 
+def texts_by_start(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per page: a map from ``sel:start`` to the glued text of that element (one row per page,
+    bounded by the page's size), so one join on the page key attaches any number of fields."""
+    entry = F.struct(F.concat_ws(":", F.col("sel"), F.col("start").cast("string")), F.col("text"))
+    return texts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_texts"))
+
+
+def text_at(sel: str, start: Column) -> Column:
+    """Glued text of the ``sel`` element starting at ``start`` from the ``_texts`` map (null if
+    there is no such element or it has no text)."""
+    return F.when(start.isNotNull(),
+                  F.try_element_at(F.col("_texts"), F.concat_ws(":", F.lit(sel), start.cast("string"))))
+
+
 def dedupe_pages(pages: DataFrame, keys: list[str]) -> DataFrame:
     """One row per page key (rows equal in the key are copies). Map-side combine first, so a key
     repeated many times costs one row per task before the exchange."""

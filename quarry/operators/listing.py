@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import QUOTES_ROOT, SITE_ROOT, allowlisted, resolve_url
-from quarry.operators.html import element_texts, has_class, inside_any, owner, page_nodes
+from pyspark import StorageLevel
+
+from quarry.operators.html import (element_texts, has_class, inside_any, owner, page_nodes, text_at,
+                                   texts_by_start)
 
 LISTING_KEY = ["crawl_id", "section", "page_num"]
 LISTING = ["crawl_id", "section"]
 QUOTE_KEY = ["crawl_id", "page_num"]
 QUOTE_LISTING = ["crawl_id"]
 
-_UNB, _CUR, _UNF = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+_UNB, _CUR = Window.unboundedPreceding, Window.currentRow
 
 
 def usable(pages: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,9 +44,13 @@ def article() -> Column:
 
 
 def _next(flag: Column, keys: list[str], what: Column) -> Column:
-    """For every token: ``what`` of the first token at or after it selected by ``flag``."""
-    w = Window.partitionBy(*keys).orderBy("pos").rowsBetween(_CUR, _UNF)
-    return F.first(F.when(flag, what), ignorenulls=True).over(w)
+    """For every token: ``what`` of the first token at or after it selected by ``flag``.
+
+    A running frame in reverse document order (the latest selected token seen so far), so each
+    page is swept once; a frame reaching to the page end would be re-aggregated for every row.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col("pos").desc()).rowsBetween(_UNB, _CUR)
+    return F.last(F.when(flag, what), ignorenulls=True).over(w)
 
 
 def _in_card(nxt: str) -> Column:
@@ -128,7 +135,7 @@ def discovery(listing_pages: DataFrame):
     """Walk every listing. Returns (kept pages with n_new, has_next, stop; discovered URLs with
     first_page and seq)."""
     pages = usable(listing_pages, LISTING_KEY).select(*LISTING_KEY, "html")
-    nodes = page_nodes(pages, LISTING_KEY)
+    nodes = page_nodes(pages, LISTING_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     links = discovery_links(nodes)
     nxt = pager_next(nodes, LISTING_KEY)
     seen = first_seen(links)
@@ -154,7 +161,8 @@ def discovery(listing_pages: DataFrame):
 def listing_cards(listing_pages: DataFrame) -> DataFrame:
     """Card rows (title, date, summary, url) of the pages each listing walk keeps."""
     pages = usable(listing_pages, LISTING_KEY).select(*LISTING_KEY, "html")
-    nodes = page_nodes(pages, LISTING_KEY)
+    # The node table feeds card fields, texts, counts and pager links: built once.
+    nodes = page_nodes(pages, LISTING_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     counts = card_counts(nodes)
     k = LISTING_KEY
     pos_of = F.col("pos").alias("p")
@@ -170,14 +178,13 @@ def listing_cards(listing_pages: DataFrame) -> DataFrame:
              .select(*k, "card_pos", _in_card("_na").alias("a"), _in_card("_nt")["p"].alias("t"),
                      _in_card("_ns")["p"].alias("s"), _in_card("_np")["p"].alias("pp"), _in_card("_nb")["p"].alias("b"))
              .filter(F.col("a").isNotNull() & F.col("a")["h"].isNotNull()))
-    texts = element_texts(nodes, k, {"a": _open("a"), "time": _open("time"),
-                                     "span": _open("span") & has_class("date-display-single"),
-                                     "p": _open("p"), "body": _open("div") & has_class("field--name-body")})
-    def text_of(sel: str, col: str) -> DataFrame:
-        return texts.filter(F.col("sel") == sel).select(*k, F.col("start").alias(col), F.col("text").alias(f"{sel}_text"))
-    cards = cards.withColumn("a_pos", F.col("a")["p"])
-    for sel, col in [("a", "a_pos"), ("time", "t"), ("span", "s"), ("p", "pp"), ("body", "b")]:
-        cards = cards.join(text_of(sel, col), k + [col], "left")
+    texts = texts_by_start(element_texts(nodes, k, {
+        "a": _open("a"), "time": _open("time"), "span": _open("span") & has_class("date-display-single"),
+        "p": _open("p"), "body": _open("div") & has_class("field--name-body")}), k)
+    cards = cards.join(texts, k, "left").select(
+        "*", text_at("a", F.col("a")["p"]).alias("a_text"), text_at("time", F.col("t")).alias("time_text"),
+        text_at("span", F.col("s")).alias("span_text"), text_at("p", F.col("pp")).alias("p_text"),
+        text_at("body", F.col("b")).alias("body_text"))
     blank = F.lit("")
     date = F.when(F.col("t").isNotNull(), F.coalesce("time_text", blank)).when(
         F.col("s").isNotNull(), F.coalesce("span_text", blank)).otherwise(blank)
@@ -199,7 +206,7 @@ def quotes(quote_pages: DataFrame) -> DataFrame:
     """Quote rows (quote, author, tags, about link) of the pages each crawl walk keeps."""
     k = QUOTE_KEY
     pages = usable(quote_pages, k).select(*k, "html")
-    nodes = page_nodes(pages, k)
+    nodes = page_nodes(pages, k).persist(StorageLevel.MEMORY_AND_DISK)
     block = _open("div") & has_class("quote")
     text_el = _open("span") & has_class("text")
     author_el = _open("small") & has_class("author")
@@ -215,19 +222,17 @@ def quotes(quote_pages: DataFrame) -> DataFrame:
               .select(*k, F.col("pos").alias("block"), _in_card("_nt")["p"].alias("t"),
                       _in_card("_na")["p"].alias("au"), _in_card("_nab")["h"].alias("about_href"))
               .filter(F.col("t").isNotNull() & F.col("au").isNotNull()))
-    texts = element_texts(nodes, k, {"text": text_el, "author": author_el, "tag": tag_el})
-    def text_of(sel: str, col: str) -> DataFrame:
-        return texts.filter(F.col("sel") == sel).select(*k, F.col("start").alias(col), F.col("text").alias(f"{sel}_text"))
+    texts = texts_by_start(element_texts(nodes, k, {"text": text_el, "author": author_el, "tag": tag_el}), k)
     tags = (n.filter(tag_el & F.col("_in_tags") & F.col("_block").isNotNull())
             .select(*k, F.col("_block").alias("block"), F.col("pos").alias("tag_pos"))
-            .join(text_of("tag", "tag_pos"), k + ["tag_pos"], "left")
             .groupBy(*k, "block")
-            .agg(F.sort_array(F.collect_list(F.struct("tag_pos", F.coalesce("tag_text", F.lit("")).alias("tx"))))
-                 .alias("_tags")))
-    blocks = (blocks.join(text_of("text", "t"), k + ["t"], "left").join(text_of("author", "au"), k + ["au"], "left")
-              .join(tags, k + ["block"], "left"))
+            .agg(F.sort_array(F.collect_list("tag_pos")).alias("_tag_pos")))
+    blocks = (blocks.join(tags, k + ["block"], "left").join(texts, k, "left")
+              .select("*", text_at("text", F.col("t")).alias("text_text"),
+                      text_at("author", F.col("au")).alias("author_text"),
+                      F.transform("_tag_pos", lambda p: F.coalesce(text_at("tag", p), F.lit(""))).alias("_tags")))
     w = Window.partitionBy(*k).orderBy("block")
-    tag_list = F.coalesce(F.transform("_tags", lambda s: s["tx"]), F.array().cast("array<string>"))
+    tag_list = F.coalesce(F.col("_tags"), F.array().cast("array<string>"))
     rows = blocks.select(
         *k, F.row_number().over(w).cast("int").alias("quote_pos"),
         F.coalesce("text_text", F.lit("")).alias("quote"), F.coalesce("author_text", F.lit("")).alias("author"),

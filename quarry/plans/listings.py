@@ -1,6 +1,7 @@
 """Listing and quote jobs: card counts, pager links, discovery walks, frontier, exports."""
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +91,8 @@ def listing_card_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
 def listing_cards_export(spark: SparkSession, table_dir: str) -> DataFrame:
     """Card rows of the kept listing pages, written as CSV (fails on no rows) and returned."""
     out = run_folder(spark, "listing_cards")
-    rows = L.listing_cards(read_table(spark, table_dir, "listing_html")).checkpoint()
+    # Kept for the CSV write and the returned rows (one row per card, small next to the pages).
+    rows = L.listing_cards(read_table(spark, table_dir, "listing_html")).persist(StorageLevel.MEMORY_AND_DISK)
     sinks.write_csv_nonempty(rows.select("title", "date", "summary", "url"), out)
     return rows
 
@@ -105,7 +107,7 @@ def quotes_export(spark: SparkSession, table_dir: str) -> DataFrame:
         "crawl_id", "page_num", "quote_pos", "quote", "author",
         F.array_join("tag_list", ", ").alias("tags"), "author_about")
     out = run_folder(spark, "quotes")
-    rows = rows.checkpoint()
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     sinks.write_csv_nonempty(rows.select("quote", "author", "tags", "author_about"), out)
     return rows
 

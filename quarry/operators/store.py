@@ -9,6 +9,7 @@ Hot keys are expected (one URL can hold a large share of all fetches), so:
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,10 +131,12 @@ def heavy_hitters(df: DataFrame, col: str, share: float, error: float) -> DataFr
     schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("est", T.LongType()),
                            T.StructField("rows", T.LongType())])
     summaries = df.select(F.col(col).cast("string")).mapInPandas(_misra_gries(k), schema)
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    total = merged.filter(F.col("item").isNull()).select(F.col("rows").alias("n"))
-    return (merged.filter(F.col("item").isNotNull()).crossJoin(F.broadcast(total))
-            .filter(F.col("est") > (share - error) * F.col("n"))
+    # At most k + 1 rows per input task: kept for the row total and the threshold filter.
+    merged = (summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    total = merged.filter(F.col("item").isNull()).select("rows").first()
+    n = total[0] if total else 0
+    return (merged.filter(F.col("item").isNotNull() & (F.col("est") > F.lit((share - error) * n)))
             .select(F.col("item").alias(col), F.col("est").alias("est_fetches")))
 
 

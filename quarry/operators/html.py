@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -234,6 +235,18 @@ def text_at(sel: str, start: Column) -> Column:
                   F.try_element_at(F.col("_texts"), F.concat_ws(":", F.lit(sel), start.cast("string"))))
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` persisted and filled now, for node tables that several jobs branch from.
+
+    Plans built over a filled cache know its hash partitioning (the page key), so every per-page
+    window and aggregate on top of it runs without an exchange. Over a cache that is not filled
+    yet, the cached adaptive plan reports no partitioning and every branch re-shuffles its tokens.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def dedupe_pages(pages: DataFrame, keys: list[str]) -> DataFrame:
     """One row per page key (rows equal in the key are copies). Map-side combine first, so a key
     repeated many times costs one row per task before the exchange."""

@@ -13,10 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import QUOTES_ROOT, SITE_ROOT, allowlisted, resolve_url
-from pyspark import StorageLevel
-
-from quarry.operators.html import (element_texts, has_class, inside_any, owner, page_nodes, text_at,
-                                   texts_by_start)
+from quarry.operators.html import (element_texts, has_class, inside_any, materialized, owner, page_nodes,
+                                   text_at, texts_by_start)
 
 LISTING_KEY = ["crawl_id", "section", "page_num"]
 LISTING = ["crawl_id", "section"]
@@ -135,7 +133,7 @@ def discovery(listing_pages: DataFrame):
     """Walk every listing. Returns (kept pages with n_new, has_next, stop; discovered URLs with
     first_page and seq)."""
     pages = usable(listing_pages, LISTING_KEY).select(*LISTING_KEY, "html")
-    nodes = page_nodes(pages, LISTING_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = materialized(page_nodes(pages, LISTING_KEY))
     links = discovery_links(nodes)
     nxt = pager_next(nodes, LISTING_KEY)
     seen = first_seen(links)
@@ -162,7 +160,7 @@ def listing_cards(listing_pages: DataFrame) -> DataFrame:
     """Card rows (title, date, summary, url) of the pages each listing walk keeps."""
     pages = usable(listing_pages, LISTING_KEY).select(*LISTING_KEY, "html")
     # The node table feeds card fields, texts, counts and pager links: built once.
-    nodes = page_nodes(pages, LISTING_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = materialized(page_nodes(pages, LISTING_KEY))
     counts = card_counts(nodes)
     k = LISTING_KEY
     pos_of = F.col("pos").alias("p")
@@ -206,7 +204,7 @@ def quotes(quote_pages: DataFrame) -> DataFrame:
     """Quote rows (quote, author, tags, about link) of the pages each crawl walk keeps."""
     k = QUOTE_KEY
     pages = usable(quote_pages, k).select(*k, "html")
-    nodes = page_nodes(pages, k).persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = materialized(page_nodes(pages, k))
     block = _open("div") & has_class("quote")
     text_el = _open("span") & has_class("text")
     author_el = _open("small") & has_class("author")

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from quarry.functions.text import CVE_RE, iso_date, strip_ws
 from quarry.operators import cve as C
 from quarry.operators import export as E
+from quarry.plans.store import CVE_LOOKUP_CTE_SQL
 from quarry.session import run_folder
 from quarry.sources import sinks
 from quarry.sources.tables import EXPORT_COLUMNS, EXPORT_ROWS, read_table
@@ -261,11 +262,14 @@ def export_stale_records(spark: SparkSession, table_dir: str) -> DataFrame:
     after = F.col("fetched_at") > F.col("record_time")
     per = j.groupBy("url", "record_no").agg(
         F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("latest_page_id"),
-        F.countDistinct(F.when(after, F.col("page_id"))).alias("n_newer"),
+        F.count(F.when(after, F.lit(1))).alias("n_newer"),
         F.max(F.when(~after, F.struct("fetched_at", "page_id", "h")))["h"].alias("_base"),
-        F.collect_set(F.when(after, F.col("h"))).alias("_newer_h"))
+        F.min(F.when(after, F.col("h"))).alias("_newer_min"),
+        F.max(F.when(after, F.col("h"))).alias("_newer_max"))
+    # All newer contents equal the base exactly when their smallest and greatest hash both do;
+    # two bounded values per URL, however many times a hot URL was stored again.
     changed = F.when(F.col("_base").isNull(), F.lit(True)).otherwise(
-        F.size(F.array_remove(F.col("_newer_h"), F.col("_base"))) > 0)
+        (F.col("_newer_min") != F.col("_base")) | (F.col("_newer_max") != F.col("_base")))
     return (per.filter(F.col("n_newer") > 0)
             .select("url", "record_no", "latest_page_id", "n_newer", changed.alias("content_changed")))
 
@@ -430,3 +434,45 @@ cited AS (SELECT x AS cve_id, count(DISTINCT record_no)::BIGINT AS n_records
 SELECT cve_id, n_records, cve_id IN (SELECT cve_id FROM cve_json) AS has_any_fetch
 FROM cited WHERE cve_id NOT IN (SELECT cve_id FROM usable)
 """
+
+EXPORT_STALE_RECORDS_SQL = f"""
+WITH {_DUCK_COMPACT},
+rec AS (SELECT url, record_no, try_cast({_DUCK_STRIP.format(x="fetched_at")} AS TIMESTAMPTZ) AS record_time
+        FROM compacted),
+p AS (SELECT DISTINCT page_id, url, fetched_at, sha256(html) AS h
+      FROM advisory_html WHERE html IS NOT NULL AND html <> ''),
+j AS (SELECT p.*, rec.record_no, p.fetched_at > rec.record_time AS after
+      FROM p JOIN rec ON p.url = rec.url WHERE rec.record_time IS NOT NULL),
+per AS (SELECT url, record_no, arg_max(page_id, (fetched_at, page_id)) AS latest_page_id,
+               count(*) FILTER (WHERE after)::BIGINT AS n_newer,
+               arg_max(h, (fetched_at, page_id)) FILTER (WHERE NOT after) AS base
+        FROM j GROUP BY url, record_no),
+diff AS (SELECT j.url, bool_or(j.h <> per.base) AS changed FROM j JOIN per ON j.url = per.url
+         WHERE j.after GROUP BY j.url)
+SELECT per.url, record_no, latest_page_id, n_newer,
+       CASE WHEN base IS NULL THEN TRUE ELSE coalesce(diff.changed, FALSE) END AS content_changed
+FROM per LEFT JOIN diff ON per.url = diff.url WHERE n_newer > 0
+"""
+
+CVE_ENRICHMENT_SQL = f"""
+WITH {CVE_LOOKUP_CTE_SQL},
+r AS (SELECT record_no, {_DUCK_IDS} AS ids FROM export_rows),
+ids AS (SELECT record_no, unnest(ids) AS cve_id, unnest(range(1, len(ids) + 1)) AS pos FROM r)
+SELECT record_no, pos::INTEGER AS pos, cve_id, coalesce(description, '') AS cveorg_description,
+       description IS NOT NULL AS has_record
+FROM ids LEFT JOIN lookup USING (cve_id)
+"""
+
+SAMPLE_HEAD_SQL = f"""
+WITH head AS (SELECT * FROM export_rows ORDER BY record_no LIMIT 2),
+r AS (SELECT record_no, coalesce(title, '') AS title, {_DUCK_IDS}[1:2] AS ids,
+             string_split(coalesce(cve_descriptions, ''), ' | ') AS d FROM head),
+p AS (SELECT record_no, title, ids, d,
+             unnest(CASE WHEN len(ids) = 0 THEN [0] ELSE range(1, len(ids) + 1) END) AS pos FROM r),
+t AS (SELECT record_no, title, pos, CASE WHEN pos = 0 THEN '' ELSE ids[pos] END AS cve_id,
+             CASE WHEN pos = 0 THEN '' ELSE coalesce(d[pos], '') END AS piece FROM p)
+SELECT record_no, title, pos::INTEGER AS pos, cve_id,
+       (CASE WHEN pos > 0 AND starts_with(piece, cve_id || ': ') THEN substr(piece, length(cve_id) + 3)
+             ELSE piece END)[1:60] || '...' AS short_description
+FROM t
+"""

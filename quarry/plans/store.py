@@ -275,3 +275,51 @@ SELECT cve_id, fetched_at, http_status, reason FROM (
                  THEN 'no_descriptions' END AS reason
   FROM f) WHERE reason IS NOT NULL
 """
+
+# One row per (manifest, URL key) of the manifests whose json is an object.
+_DUCK_MANIFEST_ENTRIES = """entries AS (
+  SELECT manifest_id, written_at, kv.key AS url, kv.value->>'etag' AS etag,
+         kv.value->>'last_modified' AS last_modified, try_cast(kv.value->>'cached_at' AS TIMESTAMPTZ) AS cached_at
+  FROM (SELECT manifest_id, written_at,
+               unnest(map_entries(json_transform(json, '"MAP(VARCHAR, JSON)"'))) AS kv
+        FROM cache_manifest
+        WHERE CASE WHEN json_valid(json) THEN json_type(json) = 'OBJECT' ELSE FALSE END))"""
+
+MANIFEST_ENTRIES_SQL = f"""
+WITH {_DUCK_MANIFEST_ENTRIES}
+SELECT manifest_id, written_at, url, substr(sha256(url), 1, 16) AS url_key, etag, last_modified, cached_at
+FROM entries
+"""
+
+MANIFEST_LATEST_SQL = f"""
+WITH {_DUCK_MANIFEST_ENTRIES},
+r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY written_at DESC, manifest_id DESC) AS rn,
+             count(DISTINCT manifest_id) OVER (PARTITION BY url) AS n FROM entries)
+SELECT url, manifest_id, etag, last_modified, cached_at, n::BIGINT AS n_manifests FROM r WHERE rn = 1
+"""
+
+MANIFEST_PAGE_GAPS_SQL = f"""
+WITH {_DUCK_MANIFEST_ENTRIES},
+mu AS (SELECT DISTINCT url FROM entries),
+su AS (SELECT DISTINCT url FROM advisory_html WHERE html IS NOT NULL AND html <> '')
+SELECT url, 'no_page' AS gap FROM mu WHERE url NOT IN (SELECT url FROM su)
+UNION ALL
+SELECT url, 'no_manifest' AS gap FROM su WHERE url NOT IN (SELECT url FROM mu)
+"""
+
+# Per cve_id: the description of the latest usable fetch (same-time ties to the greatest body).
+CVE_LOOKUP_CTE_SQL = _DUCK_CVE_PARSED + r""",
+u AS (SELECT cve_id, fetched_at, body, CAST(json_extract(body, '$.containers.cna.descriptions') AS JSON[]) AS d
+      FROM parsed WHERE usable),
+l AS (SELECT *, row_number() OVER (PARTITION BY cve_id ORDER BY fetched_at DESC, body DESC) AS rn FROM u),
+lookup AS (
+  SELECT cve_id, fetched_at,
+         coalesce(regexp_replace(coalesce(list_filter(d, lambda e: starts_with(coalesce(e->>'lang', ''), 'en'))[1],
+                                          d[1])->>'value', '^\s+|\s+$', '', 'g'), '') AS description
+  FROM l WHERE rn = 1)"""
+
+CVE_LATEST_RECORDS_SQL = f"""
+WITH {CVE_LOOKUP_CTE_SQL},
+n AS (SELECT cve_id, count(*)::BIGINT AS n_fetches FROM f GROUP BY cve_id)
+SELECT cve_id, fetched_at, description, n_fetches FROM lookup JOIN n USING (cve_id)
+"""

@@ -28,12 +28,19 @@ CASES = [
     (exports.body_cve_ids, exports.BODY_CVE_IDS_SQL),
     (exports.golden_record_check, exports.GOLDEN_RECORD_CHECK_SQL),
     (exports.cve_records_missing, exports.CVE_RECORDS_MISSING_SQL),
+    (exports.export_stale_records, exports.EXPORT_STALE_RECORDS_SQL),
     (store.page_store_load, store.PAGE_STORE_LOAD_SQL),
     (store.page_churn, store.PAGE_CHURN_SQL),
     (store.resume_pending, store.RESUME_PENDING_SQL),
     (store.url_section_type, store.URL_SECTION_TYPE_SQL),
     (store.cve_record_descriptions, store.CVE_RECORD_DESCRIPTIONS_SQL),
     (store.cve_json_quarantine, store.CVE_JSON_QUARANTINE_SQL),
+    (store.cve_latest_records, store.CVE_LATEST_RECORDS_SQL),
+    (exports.cve_enrichment, exports.CVE_ENRICHMENT_SQL),
+    (exports.sample_head, exports.SAMPLE_HEAD_SQL),
+    (store.manifest_entries, store.MANIFEST_ENTRIES_SQL),
+    (store.manifest_latest, store.MANIFEST_LATEST_SQL),
+    (store.manifest_page_gaps, store.MANIFEST_PAGE_GAPS_SQL),
 ]
 
 
@@ -93,3 +100,55 @@ def test_quarantine_and_usable_split_every_fetch(spark, odd):
     assert parsed.count() == raw.count()
     reasons = {r.reason for r in parsed.select("reason").distinct().collect()}
     assert reasons <= {None, "status", "null_body", "bad_json", "no_descriptions"}
+
+
+def _export_rows(table_dir):
+    return pq.read_table(f"{table_dir}/export_rows.parquet").to_pylist()
+
+
+def _ids(text):
+    return [x.strip() for x in (text or "").split(",") if x.strip()]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_distinct_within_bounds(spark, request, which):
+    import datetime as dt
+    table_dir = request.getfixturevalue(which)
+    exact = {}
+    for r in _export_rows(table_dir):
+        rel = (r["release_date"] or "").strip()
+        try:
+            if len(rel) != 10:
+                raise ValueError
+            day = dt.date.fromisoformat(rel)
+        except ValueError:
+            continue
+        ids = _ids(r["cve_ids"])
+        if ids:
+            exact.setdefault(day.replace(day=1), set()).update(ids)
+    got = {r.month: r.approx_distinct_cves for r in exports.approx_distinct_cves_per_month(spark, table_dir).collect()}
+    assert set(got) == set(exact)
+    for month, ids in exact.items():
+        n = len(ids)
+        assert abs(got[month] - n) <= (0.05 * n if n >= 1000 else 10), month
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quantiles_within_rank_bounds(spark, request, which):
+    import math
+    table_dir = request.getfixturevalue(which)
+    groups = {}
+    for r in _export_rows(table_dir):
+        key = (r["advisory_type"] or "").strip().upper()
+        groups.setdefault(key, []).append(len(r["body_text"] or ""))
+    got = {r.advisory_type: r for r in exports.body_length_quantiles(spark, table_dir).collect()}
+    assert set(got) == set(groups)
+    for key, lengths in groups.items():
+        lengths.sort()
+        n = len(lengths)
+        assert got[key].n_rows == n
+        for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.99, "p99")]:
+            value = getattr(got[key], name)
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(lengths) if v == value]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (key, name)

@@ -52,8 +52,9 @@ def golden_record_check(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per failed expectation of the golden records against the latest exported record."""
     golden = read_table(spark, table_dir, "golden_records")
     export = _export(spark, table_dir)
-    # The expectation table is fixed and small: its URLs prune the export before compaction.
-    wanted = F.broadcast(golden.select(F.col("url").alias("_g")).distinct())
+    # The expectation URLs prune the export before compaction (a semi join; adaptive execution
+    # broadcasts them when their measured size is small, which an expectation table usually is).
+    wanted = golden.select(F.col("url").alias("_g")).distinct()
     subset = export.join(wanted, strip_ws("url") == F.col("_g"), "left_semi")
     rec = E.compact(subset).select(
         F.col("url").alias("r_url"), F.coalesce("title", F.lit("")).alias("r_title"),

@@ -88,12 +88,16 @@ def listing_card_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     return L.card_gaps(nodes)
 
 
+# Columns of the card export, in file order: where each card sits, then its four fields.
+CARD_COLUMNS = ["crawl_id", "section", "page_num", "card_pos", "title", "date", "summary", "url"]
+
+
 def listing_cards_export(spark: SparkSession, table_dir: str) -> DataFrame:
     """Card rows of the kept listing pages, written as CSV (fails on no rows) and returned."""
     out = run_folder(spark, "listing_cards")
     # Kept for the CSV write and the returned rows (one row per card, small next to the pages).
     rows = L.listing_cards(read_table(spark, table_dir, "listing_html")).persist(StorageLevel.MEMORY_AND_DISK)
-    sinks.write_csv_nonempty(rows.select("title", "date", "summary", "url"), out)
+    sinks.write_csv_nonempty(rows.select(*CARD_COLUMNS), out)
     return rows
 
 

@@ -77,3 +77,15 @@ def test_strip_ws_matches_python(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(strip_ws("v")).collect()]
     assert got == [v.strip() for v in values]
+
+
+def test_records_quality_summary_matches_records(spark, sf001):
+    recs = [r.asDict(recursive=True) for r in runs.advisory_records(spark, sf001).collect()]
+    got = runs.records_quality_summary(spark, sf001).collect()[0].asDict()
+    isos = [r["release_date"]["iso8601"] for r in recs if r["release_date"]["iso8601"]]
+    assert got["n_records"] == len(recs)
+    assert got["total_cves"] == sum(len(r["cves"]) for r in recs)
+    assert got["types"] == sorted({r["advisory_type"] or "" for r in recs})
+    assert (got["min_release_date"], got["max_release_date"]) == (min(isos), max(isos))
+    assert got["mean_body_chars"] == sum(len(r["body_text"]) for r in recs) // len(recs)
+    assert abs(got["mean_links"] - sum(len(r["outbound_links"]) for r in recs) / len(recs)) <= 0.05

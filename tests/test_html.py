@@ -88,3 +88,50 @@ def test_cve_mentions(spark, sf001, pages):
     for r in extract.cve_mentions(spark, sf001).collect():
         got.setdefault(r.page_id, []).append((r.pos, r.cve_id, r.url, r.source))
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def _url_type(url):
+    if "/alerts/" in url:
+        return "ALERT"
+    if "/ics-advisories/" in url:
+        return "ICS ADVISORY"
+    return "ADVISORY"
+
+
+def test_advisory_type(spark, sf001, pages):
+    urls = {r["page_id"]: r["url"] for r in
+            pq.read_table(f"{sf001}/advisory_html.parquet", columns=["page_id", "url"]).to_pylist()}
+    want = {}
+    for pid, h in pages.items():
+        _, scope = container(parse(h))
+        label = next((n for n in scope.walk()
+                      if {"alert-type", "advisory-type"} & set(n.classes()) or "type" in (n.attrs.get("class") or "")),
+                     None)
+        text = label.glued().upper() if label is not None else None
+        if text is not None and not ("RELEASE" in text or "DATE" in text or len(text) >= 30):
+            want[pid] = (text, "label")
+        else:
+            want[pid] = (_url_type(urls[pid]), "url")
+    got = {r.page_id: (r.advisory_type, r.source) for r in extract.advisory_type(spark, sf001).collect()}
+    assert got == want
+
+
+def test_outbound_links(spark, sf001, pages):
+    keywords = ["kev", "bod", "binding", "criteria", "guidance", "cve.org"]
+    want = {}
+    for pid, h in pages.items():
+        _, scope = container(parse(h))
+        kept, seen = [], set()
+        for a in scope.walk():
+            if a.tag != "a" or not a.attrs.get("href") or not a.glued():
+                continue
+            url = urljoin(ROOT, a.attrs["href"])
+            if any(k in url.lower() for k in keywords) and url not in seen:
+                seen.add(url)
+                kept.append((a.glued(), url))
+        if kept:
+            want[pid] = [(i + 1, t, u) for i, (t, u) in enumerate(kept)]
+    got = {}
+    for r in extract.outbound_links(spark, sf001).collect():
+        got.setdefault(r.page_id, []).append((r.pos, r.text, r.url))
+    assert {k: sorted(v) for k, v in got.items()} == want

@@ -151,3 +151,43 @@ def test_quote_rows(spark, sf001):
     got = {(r.crawl_id, r.page_num, r.quote_pos): (r.quote, r.author, r.tags, r.author_about)
            for r in listings.quotes_export(spark, sf001).collect()}
     assert got == rows
+
+
+def _cards(root):
+    return [n for n in root.walk() if (n.tag == "div" and "views-row" in n.classes()) or n.tag == "article"]
+
+
+def test_cards_per_page_and_next_links(spark, sf001, listing_pages):
+    want_counts, want_next = {}, {}
+    for key, html in listing_pages.items():
+        if html is None:
+            continue
+        root = parse(html)
+        views = sum(1 for n in root.walk() if n.tag == "div" and "views-row" in n.classes())
+        arts = sum(1 for n in root.walk() if n.tag == "article")
+        want_counts[key] = (views, arts, views if views > 0 else arts)
+        want_next[key] = _has_next(root, key[2])
+    got_counts = {(r.crawl_id, r.section, r.page_num): (r.n_views_rows, r.n_articles, r.cards)
+                  for r in listings.cards_per_page(spark, sf001).collect()}
+    got_next = {(r.crawl_id, r.section, r.page_num): r.has_next
+                for r in listings.listing_has_next(spark, sf001).collect()}
+    assert got_counts == want_counts
+    assert got_next == want_next
+
+
+def test_card_gaps(spark, sf001, listing_pages):
+    want = set()
+    for key, html in listing_pages.items():
+        if html is None:
+            continue
+        for pos, card in enumerate(_cards(parse(html)), start=1):
+            a = _first(card, lambda n: n.tag == "a")
+            if a is None:
+                want.add(key + (pos, "no_link"))
+            elif "href" not in a.attrs:
+                want.add(key + (pos, "no_href"))
+            elif not ALLOW.fullmatch(urljoin(ROOT, a.attrs["href"])):
+                want.add(key + (pos, "not_allowed"))
+    got = {(r.crawl_id, r.section, r.page_num, r.card_pos, r.problem)
+           for r in listings.listing_card_gaps(spark, sf001).collect()}
+    assert got == want

@@ -53,8 +53,9 @@ def pagination_prefix(spark: SparkSession, table_dir: str) -> DataFrame:
     return kept.select("crawl_id", "section", "page_num", "n_new", "stop")
 
 
-def cap_urls(spark: SparkSession, table_dir: str, n: int | None = 5) -> DataFrame:
-    """First ``n`` discovered URLs of each listing (0 or None: no cap), cut before any parsing."""
+def cap_urls(spark: SparkSession, table_dir: str, n: int | None = None) -> DataFrame:
+    """First ``n`` discovered URLs of each listing, cut before any advisory page is parsed.
+    0 or None (the default) means no cap, as for a run started without one."""
     _, found = _discovery(spark, table_dir)
     if n:
         found = found.filter(F.col("seq") <= n)

@@ -191,3 +191,32 @@ def test_card_gaps(spark, sf001, listing_pages):
     got = {(r.crawl_id, r.section, r.page_num, r.card_pos, r.problem)
            for r in listings.listing_card_gaps(spark, sf001).collect()}
     assert got == want
+
+
+def test_cap_keeps_first_urls_of_each_listing(spark, sf001):
+    found = {(r.crawl_id, r.section, r.seq): r.url for r in listings.discovered_urls(spark, sf001).collect()}
+    capped = {(r.crawl_id, r.section, r.seq): r.url for r in listings.cap_urls(spark, sf001, 3).collect()}
+    uncapped = {(r.crawl_id, r.section, r.seq): r.url for r in listings.cap_urls(spark, sf001).collect()}
+    assert capped == {k: v for k, v in found.items() if k[2] <= 3}
+    assert uncapped == found
+
+
+def test_frontier_against_stored_pages(spark, sf001):
+    found = [(r.crawl_id, r.section, r.seq, r.url) for r in listings.discovered_urls(spark, sf001).collect()]
+    pages = pq.read_table(f"{sf001}/advisory_html.parquet", columns=["page_id", "url", "fetched_at", "html"]).to_pylist()
+    latest = {}
+    for p in pages:
+        if p["html"]:
+            best = latest.get(p["url"])
+            if best is None or (p["fetched_at"], p["page_id"]) > (best["fetched_at"], best["page_id"]):
+                latest[p["url"]] = p
+    want_pages = {(c, s, q, u, latest[u]["page_id"]) for c, s, q, u in found if u in latest}
+    got_pages = {(r.crawl_id, r.section, r.seq, r.url, r.page_id)
+                 for r in listings.frontier_pages(spark, sf001).collect()}
+    assert got_pages == want_pages
+    listings_of = {}
+    for c, s, _, u in found:
+        listings_of.setdefault(u, set()).add((c, s))
+    want_missing = {(u, len(ls)) for u, ls in listings_of.items() if u not in latest}
+    got_missing = {(r.url, r.n_listings) for r in listings.frontier_missing(spark, sf001).collect()}
+    assert got_missing == want_missing

@@ -135,3 +135,52 @@ def test_outbound_links(spark, sf001, pages):
     for r in extract.outbound_links(spark, sf001).collect():
         got.setdefault(r.page_id, []).append((r.pos, r.text, r.url))
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def _boiler(n):
+    cls = n.attrs.get("class") or ""
+    return (n.tag in ("nav", "footer") or {"breadcrumb", "social-links", "return-to-top"} & set(n.classes())
+            or "survey" in cls or "feedback" in cls)
+
+
+def _under_boiler(n):
+    while n is not None:
+        if _boiler(n):
+            return True
+        n = n.parent
+    return False
+
+
+def _clean_texts(node):
+    for c in node.children:
+        if hasattr(c, "tag"):
+            if not _boiler(c):
+                yield from _clean_texts(c)
+        else:
+            yield c
+
+
+def test_paragraphs_and_body(spark, sf001, pages):
+    import re
+    bare_id = re.compile(r"CVE-[0-9]{4}-[0-9]{4,}")
+    want = {}
+    for pid, h in pages.items():
+        _, scope = container(parse(h))
+        kept = []
+        for p in scope.walk():
+            if p.tag != "p" or _under_boiler(p):
+                continue
+            pieces = list(_clean_texts(p))
+            text = "".join(t.strip() for t in pieces if t.strip())
+            raw = "".join(pieces)
+            if "this product is provided subject to" in raw.lower() or not text or bare_id.fullmatch(text):
+                continue
+            kept.append(text)
+        if kept:
+            want[pid] = kept
+    got = {}
+    for r in sorted(extract.paragraphs(spark, sf001).collect(), key=lambda r: (r.page_id, r.p_no)):
+        got.setdefault(r.page_id, []).append(r.text)
+    assert got == want
+    bodies = {r.page_id: r.body_text for r in extract.body_text(spark, sf001).collect()}
+    assert bodies == {pid: "\n\n".join(want.get(pid, [])) for pid in pages}

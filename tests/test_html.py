@@ -184,3 +184,75 @@ def test_paragraphs_and_body(spark, sf001, pages):
     assert got == want
     bodies = {r.page_id: r.body_text for r in extract.body_text(spark, sf001).collect()}
     assert bodies == {pid: "\n\n".join(want.get(pid, [])) for pid in pages}
+
+
+_MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
+           "October", "November", "December"]
+
+
+def _texts_with_parent(node):
+    for c in node.children:
+        if hasattr(c, "tag"):
+            yield from _texts_with_parent(c)
+        else:
+            yield c, node
+
+
+def _iso(text):
+    import datetime as dt
+    import re
+    t = re.sub(r"\s+", " ", text.strip())
+    m = re.fullmatch(r"(" + "|".join(_MONTHS) + r") ([0-9]{1,2}), ([0-9]{4})", t)
+    parts = None
+    if m:
+        parts = (int(m.group(3)), _MONTHS.index(m.group(1)) + 1, int(m.group(2)))
+    elif re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", t):
+        mo, d, y = t.split("/")
+        parts = (int(y), int(mo), int(d))
+    elif re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", t):
+        y, mo, d = t.split("-")
+        parts = (int(y), int(mo), int(d))
+    try:
+        return dt.date(*parts).isoformat() if parts else ""
+    except ValueError:
+        return ""
+
+
+def test_release_date(spark, sf001, pages):
+    import re
+    label_date = re.compile(r"(?:Release Date|Published|Date)\s*:?\s*([A-Za-z]+\s+[0-9]{1,2},?\s+[0-9]{4}"
+                            r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})", re.I)
+    prefix = re.compile(r"^(?:Release Date|Published|Date)\s*:?\s*", re.I)
+    early = re.compile(r"\b(?:" + "|".join(_MONTHS) + r")\s+[0-9]{1,2},?\s+[0-9]{4}\b")
+    want = {}
+    for pid, h in pages.items():
+        root = parse(h.replace("\r\n", "\n").replace("\r", "\n"))
+        _, scope = container(root)
+        found = None
+        first = next(((t, parent) for t, parent in _texts_with_parent(scope)
+                      if re.search("release date", t, re.I)), None)
+        if first is not None:
+            m = label_date.search(first[1].glued())
+            if m and m.group(1):
+                found = m.group(1).strip()
+        if found is None:
+            for pred in (lambda n: n.tag == "div" and "date" in n.classes(),
+                         lambda n: n.tag == "span" and "date" in n.classes(), lambda n: n.tag == "time"):
+                el = next((n for n in scope.walk() if pred(n)), None)
+                if el is not None and prefix.sub("", el.glued()):
+                    found = prefix.sub("", el.glued())
+                    break
+        if found is None:
+            meta = next((n for n in root.walk() if n.tag == "meta" and (
+                n.attrs.get("property") == "article:published_time"
+                or n.attrs.get("name") in ("date", "publish-date"))), None)
+            if meta is not None and meta.attrs.get("content"):
+                found = meta.attrs["content"]
+        if found is None:
+            m = early.search("".join(scope.texts())[:1000])
+            if m:
+                found = m.group(0)
+        original = (found or "").strip()
+        want[pid] = (original, _iso(original))
+    got = {r.page_id: (r.release_original, r.release_iso) for r in extract.release_date(spark, sf001).collect()}
+    assert got == want

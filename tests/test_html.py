@@ -256,3 +256,47 @@ def test_release_date(spark, sf001, pages):
         want[pid] = (original, _iso(original))
     got = {r.page_id: (r.release_original, r.release_iso) for r in extract.release_date(spark, sf001).collect()}
     assert got == want
+
+
+def _text_without_anchors(node):
+    for c in node.children:
+        if hasattr(c, "tag"):
+            if c.tag != "a":
+                yield from _text_without_anchors(c)
+        else:
+            yield c
+
+
+def test_cve_descriptions(spark, sf001, pages):
+    import re
+    pattern = re.compile(r"CVE-[0-9]{4}-[0-9]{4,}")
+    want = {}
+    for pid, h in pages.items():
+        _, scope = container(parse(h))
+        seen, rows = set(), []
+        for a in scope.walk():
+            href = a.attrs.get("href") or ""
+            if a.tag != "a" or not ("cve.org" in href or "CVE-" in href):
+                continue
+            m = pattern.search("".join(a.texts())) or pattern.search(href)
+            if not m or m.group(0) in seen:
+                continue
+            cve = m.group(0)
+            seen.add(cve)
+            li = a.parent
+            while li is not None and li.tag != "li":
+                li = li.parent
+            desc = ""
+            if li is not None:
+                text = "".join(t.strip() for t in _text_without_anchors(li) if t.strip())
+                desc = re.sub(re.escape(cve) + r"\s*[-–—:]?\s*", "", text).strip()
+            rows.append((cve, desc))
+        if rows:
+            want[pid] = rows
+    got = {}
+    for r in sorted(extract.cve_descriptions(spark, sf001).collect(), key=lambda r: (r.page_id, r.pos)):
+        if r.source == "link":
+            got.setdefault(r.page_id, []).append((r.cve_id, r.description))
+        else:
+            assert r.description == ""
+    assert got == want

@@ -89,3 +89,32 @@ def test_records_quality_summary_matches_records(spark, sf001):
     assert (got["min_release_date"], got["max_release_date"]) == (min(isos), max(isos))
     assert got["mean_body_chars"] == sum(len(r["body_text"]) for r in recs) // len(recs)
     assert abs(got["mean_links"] - sum(len(r["outbound_links"]) for r in recs) / len(recs)) <= 0.05
+
+
+def test_quarantine_and_drift_follow_page_fields(spark, sf001):
+    from quarry.plans import extract
+    titles = {r.page_id: r.has_h1 for r in extract.page_title(spark, sf001).collect()}
+    dates = {r.page_id: r.release_original for r in extract.release_date(spark, sf001).collect()}
+    types = {r.page_id: r.advisory_type for r in extract.advisory_type(spark, sf001).collect()}
+    rows = pq.read_table(f"{sf001}/advisory_html.parquet", columns=["page_id", "html"]).to_pylist()
+    want = {}
+    for r in rows:
+        if r["html"] is None:
+            want[r["page_id"]] = "no_html"
+        elif r["html"] == "":
+            want[r["page_id"]] = "empty_html"
+    for pid in titles:
+        reasons = [x for x, bad in (("no_title", not titles[pid]), ("no_date", dates[pid] == "")) if bad]
+        if reasons:
+            want[pid] = ", ".join(reasons)
+    got = {r.page_id: r.reasons for r in runs.advisory_extract_quarantine(spark, sf001).collect()}
+    assert got == want
+    drift = {}
+    for pid, t in types.items():
+        d = drift.setdefault(t, [0, 0, 0])
+        d[0] += 1
+        d[1] += not titles[pid]
+        d[2] += dates[pid] == ""
+    got_drift = {r.advisory_type: (r.n_pages, r.n_no_title, r.n_no_date, r.no_title_rate, r.no_date_rate)
+                 for r in extract.template_drift(spark, sf001).collect()}
+    assert got_drift == {t: (n, a, b, a / n, b / n) for t, (n, a, b) in drift.items()}

@@ -59,3 +59,25 @@ def test_fetch_daily_stream_matches_batch_counts(spark, sf001, scratch):
             d[2].add(r["page_id"])
     want = {(k, len(a), len(b), len(c)) for k, (a, b, c) in days.items()}
     assert got == want
+
+
+def test_cve_lookup_stream_keeps_newest_under_late_and_replayed_input(spark, sf001, scratch):
+    from quarry.operators import cve as C
+    from quarry.sources.tables import read_table
+    src = f"{scratch}/in"
+    table = pq.read_table(f"{sf001}/cve_json.parquet")
+    # newest fetches first, so every later batch brings older fetches of the same IDs
+    table = table.sort_by([("fetched_at", "descending")])
+    os.makedirs(src, exist_ok=True)
+    size = -(-table.num_rows // 4)
+    for i in range(4):
+        pq.write_table(table.slice(i * size, size), f"{src}/part-{i:03d}.parquet")
+    lookup, chk = f"{scratch}/lookup", f"{scratch}/chk"
+    ST.cve_lookup_stream(spark, src, lookup, chk, files_per_batch=1)
+    # restart with a replay of the first (newest) part under a new name
+    pq.write_table(table.slice(0, size), f"{src}/part-900.parquet")
+    ST.cve_lookup_stream(spark, src, lookup, chk, files_per_batch=1)
+    got = {(r.cve_id, r.fetched_at, r.description) for r in S.read_store(spark, lookup).collect()}
+    want = {(r.cve_id, r.fetched_at, r.description)
+            for r in C.latest_records(read_table(spark, sf001, "cve_json")).collect()}
+    assert got == want

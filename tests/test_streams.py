@@ -81,3 +81,18 @@ def test_cve_lookup_stream_keeps_newest_under_late_and_replayed_input(spark, sf0
     want = {(r.cve_id, r.fetched_at, r.description)
             for r in C.latest_records(read_table(spark, sf001, "cve_json")).collect()}
     assert got == want
+
+
+def test_ingest_stream_writes_each_pending_content_once(spark, sf001, scratch):
+    import hashlib
+    src = f"{scratch}/in"
+    _split(f"{sf001}/advisory_html.parquet", src, 3)
+    out, chk = f"{scratch}/records", f"{scratch}/chk"
+    ST.ingest_stream(spark, src, sf001, out, chk, files_per_batch=1)
+    ST.ingest_stream(spark, src, sf001, out, chk, files_per_batch=1)
+    done = {r["url"].strip() for r in pq.read_table(f"{sf001}/export_rows.parquet", columns=["url"]).to_pylist()
+            if r["url"] is not None}
+    pages = pq.read_table(f"{sf001}/advisory_html.parquet", columns=["url", "html"]).to_pylist()
+    want = {hashlib.sha256(p["html"].encode()).hexdigest() for p in pages if p["html"] and p["url"] not in done}
+    got = [r.content_hash for r in spark.read.parquet(out).select("content_hash").collect()]
+    assert len(got) == len(set(got)) and set(got) == want

@@ -152,3 +152,15 @@ def test_quantiles_within_rank_bounds(spark, request, which):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(lengths) if v == value]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (key, name)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_nested_json_round_trip(spark, request, which):
+    table_dir = request.getfixturevalue(which)
+    from quarry.operators import export as E
+    written = {r.record_no: r.asDict(recursive=True)
+               for r in E.nested_records(read_table(spark, table_dir, "export_rows")).collect()}
+    back = {r.record_no: r.asDict(recursive=True) for r in exports.export_nested_json(spark, table_dir).collect()}
+    assert back == written
+    for rec in _export_rows(table_dir):
+        assert [c["id"] for c in written[rec["record_no"]]["cves"]] == _ids(rec["cve_ids"])

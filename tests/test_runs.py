@@ -118,3 +118,10 @@ def test_quarantine_and_drift_follow_page_fields(spark, sf001):
     got_drift = {r.advisory_type: (r.n_pages, r.n_no_title, r.n_no_date, r.no_title_rate, r.no_date_rate)
                  for r in extract.template_drift(spark, sf001).collect()}
     assert got_drift == {t: (n, a, b, a / n, b / n) for t, (n, a, b) in drift.items()}
+
+
+def test_single_url_equals_its_flat_row(spark, sf001):
+    flat = {r.url: r.asDict() for r in runs.advisory_flat(spark, sf001).collect()}
+    url = sorted(flat)[len(flat) // 2]
+    got = [r.asDict() for r in runs.advisory_single_url(spark, sf001, url).collect()]
+    assert got == [flat[url]]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected
-from quarry.llm.words import NOT_SPACE, Words, map_texts, mix, quoted, slices, written
+from quarry.llm.words import NOT_SPACE, Words, map_texts, mix, quoted, sized, slices, written
 
 SHINGLE = 5
 #: Coordinates of a signature. Sets of similarity 0.75 agree in 48 on average and in fewer than
@@ -24,8 +24,6 @@ COVER = 8
 #: Longest part of a posting list, and most documents of a block whose sets meet in one task.
 PART = 4096
 BLOCK = 1024
-#: Largest table of ids that is sent to every task; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
 
 _rng = np.random.default_rng(5)
 _FACTORS = _rng.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -211,10 +209,6 @@ def _block_shingles(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs), np.concatenate(keys)
 
 
-def _sized(rows: DataFrame, n: int) -> DataFrame:
-    return F.broadcast(rows) if n <= BROADCAST_ROWS else rows
-
-
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_shingles` and `component_id`.
 
@@ -240,7 +234,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     parts = F.ceil(F.col("size") / BLOCK)
     part = F.pmod(F.xxhash64("id"), parts)
-    texts = own.join(_sized(members.withColumnRenamed("node", "id"), members.count()), "id").dropDuplicates(["id"])
+    texts = own.join(sized(members.withColumnRenamed("node", "id")), "id").dropDuplicates(["id"])
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: F.xxhash64("root", F.least(part, other), F.greatest(part, other)))
     blocks = texts.select("id", "text", F.explode(pairs).alias("block")).repartition("block").sortWithinPartitions("block", "id")
     links = connected(blocks.mapInArrow(_confirm, "u long, v long"))
@@ -261,9 +255,8 @@ def remove_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     extra = written(found.groupBy("__id").agg(F.min("component_id").alias("c"), F.count("component_id").alias("n")).where("__id <> c or n > 1"), "extra-documents")
     twice = extra.where("__id = c").select("__id")
     own = F.col(quoted(doc_id)).cast("long")
-    n = extra.count()
-    once = docs.join(_sized(extra.select("__id"), n), own == F.col("__id"), "left_anti")
-    repeated = docs.join(_sized(twice, n), own == F.col("__id"), "left_semi").dropDuplicates([doc_id])
+    once = docs.join(sized(extra.select("__id")), own == F.col("__id"), "left_anti")
+    repeated = docs.join(sized(twice), own == F.col("__id"), "left_semi").dropDuplicates([doc_id])
     return once.union(repeated)
 
 

@@ -158,6 +158,11 @@ def filter_texts(docs: DataFrame, text: str, judge: Callable[[DataFrame, str], D
     return judged.select(*(F.col(new).alias(c) for c, new in names.items()))
 
 
+def sized(rows: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """A narrow table for the small side of a join: sent to every task if it has at most `limit` rows."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def written(rows: DataFrame, name: str) -> DataFrame:
     """The same rows, read back from a table in the shared checkpoint folder: later steps never redo this one."""
     path = run_folder(rows.sparkSession, name)

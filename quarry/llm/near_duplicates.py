@@ -105,9 +105,9 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 
 
 def _link_lists(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Link the documents of each posting list that differ in at most `radius` coordinates.
+    """Connect the documents of each posting list that differ in at most `radius` coordinates.
 
-    The result are links `u`, `v`, and with `v` null the heads of lists that were split in parts. By the
+    The result are links `u`, `v`, fewer than the list has documents, and with `v` null the heads of lists that were split in parts. By the
     triangle inequality, a document covered by a head needs no comparison of its own if all that
     are within `radius` + COVER of the head are linked with the head.
     """
@@ -129,17 +129,22 @@ def _link_lists(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 if size == 2 and not split[begin] or size == 1 and not split[begin]:
                     continue
                 own, leaders = signs[begin : begin + size], np.empty((size, COORDINATES), np.uint8)
-                lead: list[int] = []
+                lead, tree = np.empty(size, np.int64), np.empty(size, np.int64)
+                n = 0
                 for row in range(size):
-                    apart = (leaders[: len(lead)] != own[row]).sum(axis=1)
+                    apart = (leaders[:n] != own[row]).sum(axis=1)
                     near = np.flatnonzero(apart <= radius + COVER)
-                    u.append(np.full(len(near), ids[begin + row]))
-                    v.append(ids[begin + np.array(lead, np.int64)[near]])
+                    # One link to each group of heads that are linked already, and they are one group.
+                    trees, which = np.unique(tree[near], return_index=True)
+                    u.append(np.full(len(trees), ids[begin + row]))
+                    v.append(ids[begin + lead[near[which]]])
+                    if len(trees) > 1:
+                        tree[:n][np.isin(tree[:n], trees)] = trees[0]
                     if not len(near) or apart.min() > COVER:
-                        leaders[len(lead)] = own[row]
-                        lead.append(row)
+                        leaders[n], lead[n], tree[n] = own[row], row, trees[0] if len(trees) else row
+                        n += 1
                 if split[begin]:
-                    heads.append(begin + np.array(lead, np.int64))
+                    heads.append(begin + lead[:n])
             head = np.concatenate([np.zeros(0, np.int64), *heads])
             left, right = np.concatenate([*u, ids[head]]), np.concatenate([*v, ids[head]])
             is_head = np.arange(len(left)) >= len(left) - len(head)

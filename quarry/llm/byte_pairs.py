@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import suppress
 
 import duckdb
 import numpy as np
@@ -24,8 +24,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: recursive query keeps the rows of all its steps.
 LEG = 48
 #: Bytes of new words that one query contracts, and encoded words that a task remembers.
-QUERY_BYTES = 200_000
-MEMORY_WORDS = 150_000
+QUERY_BYTES = 600_000
+MEMORY_WORDS = 500_000
 
 # Every split of a piece in two other pieces is a merge, ranked by the piece's id.
 _MERGES = """
@@ -38,14 +38,19 @@ join pieces r on r.piece = substr(p.piece, p.cut + 1)
 # Rows are the symbols of a word, each with the place and id of the one after it. A step finds each
 # word's best pair: the least rank, then the leftmost place. The pair's right row takes the merged id,
 # its left row goes, and the row before now leads to the right one. Words without a pair are done.
+# A pair is compared as one number: 20 bits of rank, 32 of place, and 11 of how far its right row is,
+# which is at most the length of a piece.
 _CONTRACT = f"""
 with recursive step(word, place, id, next_place, next_id, leg, done) as (
   select word, place, id, next_place, next_id, 0, false from symbols
   union all
-  (with best as (
-     select word, min(struct_pack(rank := merged, place := place, next_place := next_place)) as b
+  (with lowest as (
+     select word, min((merged::bigint << 43) + (place::bigint << 11) + next_place - place) as p
      from step join merges on pair = id::bigint * 4294967296 + next_id
-     where not done and leg < {LEG} group by word)
+     where not done and leg < {LEG} group by word),
+   best as (
+     select word, struct_pack(rank := (p >> 43)::int, place := ((p >> 11) & 4294967295)::int, next_place := (((p >> 11) & 4294967295) + (p & 2047))::int) as b
+     from lowest)
    select s.word, s.place,
      case when s.place = b.next_place then b.rank else s.id end,
      case when s.next_place = b.place then b.next_place else s.next_place end,
@@ -72,7 +77,7 @@ class BytePairs:
         with duckdb.connect(config={"threads": 1}) as connection:
             connection.register("pieces", self.pieces)
             self.merges = connection.sql(_MERGES).to_arrow_table()
-        self._connection, self._known = None, {}
+        self._connection, self._known, self._whole = None, {}, {}
 
     @classmethod
     def read(cls, path: str) -> BytePairs:
@@ -81,7 +86,7 @@ class BytePairs:
             return cls({base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)})
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_connection": None, "_known": {}}
+        return self.__dict__ | {"_connection": None, "_known": {}, "_whole": {}}
 
     @property
     def connection(self) -> duckdb.DuckDBPyConnection:
@@ -91,7 +96,11 @@ class BytePairs:
                 self._connection.register("given", getattr(self, name))
                 self._connection.execute(f"create table {name} as from given")
                 self._connection.unregister("given")
-            self._known = {piece.encode("latin-1"): np.int32(i).tobytes() for i, piece in zip(self.pieces["id"].to_pylist(), self.pieces["piece"].to_pylist(), strict=True)}
+            # Pieces that are whole characters need no query.
+            for number, piece in zip(self.pieces["id"].to_pylist(), self.pieces["piece"].to_pylist(), strict=True):
+                with suppress(UnicodeDecodeError):
+                    self._whole[piece.encode("latin-1").decode()] = np.int32(number).tobytes()
+            self._known = dict(self._whole)
         return self._connection
 
     def _contract(self, words: list[bytes]) -> list[bytes]:
@@ -120,33 +129,36 @@ class BytePairs:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each whole text; null counts as empty."""
-        pattern, double = regex.compile(PATTERN), re.compile(r"\s ")
-        _ = self.connection
-        split = []
-        for text in texts.to_pylist():
-            # A single space always begins a new match, so texts without wider gaps can be cut there
-            # and every distinct part needs the pattern only once.
-            first, *rest = (text or "").split(" ") if not double.search(text or "") else ("",)
-            split.append([first, *(" " + part for part in rest)] if rest or first else pattern.findall(text or ""))
-        remembered = self._parts(set().union(*split), pattern)
-        joined = [b"".join(map(remembered.__getitem__, parts)) for parts in split]
+        pattern, _ = regex.compile(PATTERN), self.connection
+        texts = [text or "" for text in texts.to_pylist()]
+        # A single space always begins a new match, so a text can be cut there, and every distinct part
+        # needs the pattern only once. Texts with wider gaps are matched as a whole.
+        split = [[first, *[" " + part for part in rest]] for first, *rest in (text.split(" ") for text in texts)]
+        wide = {part for part in set().union(*split) if part[-1:].isspace()}
+        if wide:
+            split = [parts if wide.isdisjoint(parts) else pattern.findall(text) for parts, text in zip(split, texts, strict=True)]
+        self._learn(set().union(*split), pattern)
+        joined = [b"".join(map(self._known.__getitem__, parts)) for parts in split]
         offsets = np.cumsum([0, *map(len, joined)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(joined), np.int32)))
 
-    def _parts(self, parts: Iterable[str], pattern: regex.Pattern) -> dict[str, bytes]:
-        matches = {part: [m.encode() for m in pattern.findall(part)] for part in parts}
-        new = list({m for found in matches.values() for m in found if m not in self._known})
-        if len(self._known) + len(new) > MEMORY_WORDS + len(self.pieces):
-            needed = {m for found in matches.values() for m in found}
-            self._known = {m: ids for i, (m, ids) in enumerate(self._known.items()) if i < len(self.pieces) or m in needed}
+    def _learn(self, parts: set[str], pattern: regex.Pattern) -> None:
+        """Make sure that the ids of all these parts of texts are known."""
+        if len(self._known) > MEMORY_WORDS:
+            self._known = {part: ids for part, ids in self._known.items() if part in parts or part in self._whole}
+        known = self._known
+        matches = {part: [part] if part.isalpha() or part[:1] == " " and part[1:].isalpha() else pattern.findall(part) for part in parts if part not in known}
+        new = list({match for found in matches.values() for match in found if match not in known})
+        encoded = [match.encode() for match in new]
         begin = size = 0
-        for end, word in enumerate(new, 1):
+        for end, word in enumerate(encoded, 1):
             size += len(word)
             if size >= QUERY_BYTES or end == len(new):
-                self._known.update(zip(new[begin:end], self._contract(new[begin:end]), strict=True))
+                known.update(zip(new[begin:end], self._contract(encoded[begin:end]), strict=True))
                 begin, size = end, 0
-        known = self._known
-        return {part: known[found[0]] if len(found) == 1 else b"".join([known[m] for m in found]) for part, found in matches.items()}
+        for part, found in matches.items():
+            if part not in known:
+                known[part] = b"".join([known[match] for match in found])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""

@@ -54,8 +54,9 @@ def _attr(attrs: Column, name: str) -> Column:
 
 def page_tokens(pages: DataFrame, keys: list[str], html: str = "html") -> DataFrame:
     """Ordered tokens of each page: keys, pos, kind (open/close/text), tag, void, attributes, text."""
-    t = pages.select(*keys, F.posexplode(F.regexp_extract_all(F.col(html), F.lit(TOKEN_RE), 0))
-                     .alias("pos", "raw"))
+    # An empty text ends every page, so that one of only comments or scripts still has a token.
+    raw_tokens = F.concat(F.regexp_extract_all(F.col(html), F.lit(TOKEN_RE), 0), F.array(F.lit("")))
+    t = pages.select(*keys, F.posexplode(raw_tokens).alias("pos", "raw"))
     raw = F.col("raw")
     kind = (F.when(raw.rlike(r"(?is)^<(?:!|\?|script\b|style\b)"), F.lit("skip"))
             .when(raw.rlike(r"^</[A-Za-z]"), F.lit("close"))

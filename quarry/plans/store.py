@@ -41,8 +41,10 @@ def page_store_load(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def latest_page_per_url(spark: SparkSession, table_dir: str) -> DataFrame:
     """Last write per exact URL (greatest fetched_at, then page_id), null html included."""
-    pages = _pages(spark, table_dir).dropDuplicates(["page_id"]).select(
-        "url", "page_id", "fetched_at", "etag", "last_modified", content_hash("html").alias("html_sha256"))
+    # Hashed before the dedupe, so that no html is shuffled.
+    pages = _pages(spark, table_dir).select(
+        "url", "page_id", "fetched_at", "etag", "last_modified", content_hash("html").alias("html_sha256"),
+    ).dropDuplicates(["page_id"])
     latest = S.latest_by_key(pages, ["url"], ["fetched_at", "page_id"], ["etag", "last_modified", "html_sha256"],
                              count_as="n_versions")
     return latest.select("url", "page_id", "fetched_at", "etag", "last_modified", "html_sha256", "n_versions")
@@ -74,8 +76,9 @@ def page_store_merge(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def content_dedupe(spark: SparkSession, table_dir: str) -> DataFrame:
     """One stored page per distinct content: the smallest page_id wins; pages and URLs sharing it."""
-    pages = (_pages(spark, table_dir).filter(_has_html()).dropDuplicates(["page_id"])
-             .select("page_id", "url", "fetched_at", content_hash("html").alias("content_hash")))
+    pages = (_pages(spark, table_dir).filter(_has_html())
+             .select("page_id", "url", "fetched_at", content_hash("html").alias("content_hash"))
+             .dropDuplicates(["page_id"]))
     return (pages.groupBy("content_hash")
             .agg(F.min(F.struct("page_id", "url", "fetched_at")).alias("_k"),
                  F.count(F.lit(1)).alias("n_pages"), F.countDistinct("url").alias("n_urls"))
@@ -86,8 +89,9 @@ def content_dedupe(spark: SparkSession, table_dir: str) -> DataFrame:
 def page_churn(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per URL: fetches, distinct contents, content changes between consecutive fetches, first and
     last fetch time, and fetches without html."""
-    pages = _pages(spark, table_dir).dropDuplicates(["page_id"]).select(
-        "url", "page_id", "fetched_at", F.when(_has_html(), content_hash("html")).alias("h"))
+    pages = _pages(spark, table_dir).select(
+        "url", "page_id", "fetched_at", F.when(_has_html(), content_hash("html")).alias("h"),
+    ).dropDuplicates(["page_id"])
     stats = pages.groupBy("url").agg(
         F.count(F.lit(1)).alias("n_fetches"), F.countDistinct("h").alias("n_contents"),
         F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"),

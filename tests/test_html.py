@@ -4,6 +4,7 @@ from urllib.parse import urljoin
 import pyarrow.parquet as pq
 import pytest
 
+from quarry.operators import advisory as A
 from quarry.plans import extract
 from tests.html_reference import container, parse
 
@@ -300,3 +301,10 @@ def test_cve_descriptions(spark, sf001, pages):
         else:
             assert r.description == ""
     assert got == want
+
+
+def test_page_without_elements_or_text_has_a_row(spark):
+    # made-up pages: a comment only, a script only
+    pages = spark.createDataFrame([(1, "<!-- moved -->"), (2, "<script>x()</script>")], "page_id long, html string")
+    fields = A.page_fields(A.advisory_nodes(pages)).collect()
+    assert sorted((r.page_id, r.container, r.title, r.has_h1) for r in fields) == [(1, "page", "", False), (2, "page", "", False)]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
+import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 
@@ -23,9 +25,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Merges that one recursive query makes in a word. Longer words go on in the next query, because a
 #: recursive query keeps the rows of all its steps.
 LEG = 48
-#: Bytes of new words that one query contracts, and encoded words that a task remembers.
+#: Bytes of new words that one query contracts, encoded words that a worker process remembers, and tokens
+#: that one query decodes.
 QUERY_BYTES = 600_000
 MEMORY_WORDS = 500_000
+DECODED_TOKENS = 500_000
 
 # Every split of a piece in two other pieces is a merge, ranked by the piece's id.
 _MERGES = """
@@ -67,8 +71,11 @@ select doc, string_agg(piece, '' order by place) as text from symbols join piece
 """
 
 
+_in_process: dict[str, BytePairs] = {}  # at most one
+
+
 class BytePairs:
-    """A vocabulary, and one in-process DuckDB connection per task process that applies it."""
+    """A vocabulary, and one in-process DuckDB connection per worker process that applies it."""
 
     def __init__(self, ranks: dict[bytes, int]):
         # Each byte becomes the character of the same number, so that pieces are text for SQL.
@@ -77,6 +84,7 @@ class BytePairs:
         with duckdb.connect(config={"threads": 1}) as connection:
             connection.register("pieces", self.pieces)
             self.merges = connection.sql(_MERGES).to_arrow_table()
+        self.key = uuid.uuid4().hex
         self._connection, self._known, self._whole = None, {}, {}
 
     @classmethod
@@ -88,6 +96,13 @@ class BytePairs:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_connection": None, "_known": {}, "_whole": {}}
 
+    def of_process(self) -> BytePairs:
+        """This vocabulary as an earlier task of the same job left it in this process, with the words it knows."""
+        if self.key not in _in_process:
+            _in_process.clear()
+            _in_process[self.key] = self
+        return _in_process[self.key]
+
     @property
     def connection(self) -> duckdb.DuckDBPyConnection:
         if self._connection is None:
@@ -147,7 +162,8 @@ class BytePairs:
         if len(self._known) > MEMORY_WORDS:
             self._known = {part: ids for part, ids in self._known.items() if part in parts or part in self._whole}
         known = self._known
-        matches = {part: [part] if part.isalpha() or part[:1] == " " and part[1:].isalpha() else pattern.findall(part) for part in parts if part not in known}
+        unknown = parts.difference(known)
+        matches = {part: [part] if part.isalpha() or part[:1] == " " and part[1:].isalpha() else pattern.findall(part) for part in unknown}
         new = list({match for found in matches.values() for match in found if match not in known})
         encoded = [match.encode() for match in new]
         begin = size = 0
@@ -163,11 +179,14 @@ class BytePairs:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
         sizes = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
-        flat = ids.flatten().to_numpy(zero_copy_only=False)
-        rows = pa.table({"doc": np.repeat(np.arange(len(ids), dtype=np.int32), sizes), "place": np.arange(len(flat), dtype=np.int32), "id": flat.astype(np.int32)})
-        self.connection.register("symbols", rows)
-        found = dict(self.connection.execute(_DECODE).fetchall())
-        return pa.array([found.get(i, "").encode("latin-1") for i in range(len(ids))], pa.binary())
+        flat = ids.flatten()
+        rows = pa.table({"doc": np.repeat(np.arange(len(ids), dtype=np.int32), sizes), "place": np.arange(len(flat)), "id": flat})
+        decoded: list[list[bytes]] = [[] for _ in range(len(ids))]
+        for begin in range(0, len(flat), DECODED_TOKENS):
+            self.connection.register("symbols", rows.slice(begin, DECODED_TOKENS))
+            for doc, text in self.connection.execute(_DECODE).fetchall():
+                decoded[doc].append(text.encode("latin-1"))
+        return pa.array([b"".join(parts) for parts in decoded], pa.binary())
 
 
 def encode(docs: DataFrame, vocabulary: BytePairs, keep: list[str] | None = None, text: str = "text") -> DataFrame:
@@ -178,7 +197,7 @@ def encode(docs: DataFrame, vocabulary: BytePairs, keep: list[str] | None = None
     the columns `keep` (all by default); one named `ids` gives way. Rows stay where they are.
     """
     keep = docs.columns if keep is None else keep
-    return map_texts(docs, keep, text, "ids array<int>", lambda texts: [vocabulary.encode(texts)])
+    return map_texts(docs, keep, text, "ids array<int>", lambda texts: [vocabulary.of_process().encode(texts)])
 
 
 def decode(rows: DataFrame, vocabulary: BytePairs) -> DataFrame:
@@ -188,22 +207,29 @@ def decode(rows: DataFrame, vocabulary: BytePairs) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = np.cumsum(pc.list_value_length(batch.column(columns.index("ids"))).fill_null(0).to_numpy(zero_copy_only=False))
-            begin = 0
-            while begin < batch.num_rows:
-                end = max(begin + 1, int(np.searchsorted(lengths, (lengths[begin - 1] if begin else 0) + 500_000, side="right")))
-                piece = batch.slice(begin, end - begin)
-                yield pa.RecordBatch.from_arrays([*piece.columns, vocabulary.decode(piece.column(columns.index("ids")))], names=[*columns, "decoded"])
-                begin = end
+            decoded = vocabulary.of_process().decode(batch.column(columns.index("ids")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*columns, "decoded"])
 
     return own.mapInArrow(run, T.StructType([*own.schema, T.StructField("decoded", T.BinaryType())]))
 
 
+def digests(docs: DataFrame, vocabulary: BytePairs, keep: list[str], text: str = "text") -> DataFrame:
+    """The columns `keep`, the number and digest of each text's tokens, and the digest of what they decode to.
+
+    One pass encodes and decodes each text, so that only digests leave the tasks.
+    """
+
+    def run(texts: pa.Array) -> list[pa.Array]:
+        own = vocabulary.of_process()
+        ids = own.encode(texts)
+        listed = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, ids.values.cast(pa.string())), ",")
+        hashed = [pa.array([hashlib.sha256(value.as_buffer() or b"").hexdigest() for value in values]) for values in (listed, own.decode(ids))]
+        return [pc.list_value_length(ids).cast(pa.int64()), *hashed]
+
+    return map_texts(docs, keep, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", run)
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of what they decode to."""
     vocabulary = BytePairs.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), vocabulary, keep=["doc_id"])
-    return decode(encoded, vocabulary).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return digests(spark.read.parquet(f"{sf_dir}/documents.parquet"), vocabulary, keep=["doc_id"])

@@ -18,7 +18,9 @@ tokens: containment tests are running maxima and "latest start" sweeps in docume
 """
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -236,6 +238,23 @@ def text_at(sel: str, start: Column) -> Column:
                   F.try_element_at(F.col("_texts"), F.concat_ws(":", F.lit(sel), start.cast("string"))))
 
 
+_filled: ContextVar[list[DataFrame] | None] = ContextVar("filled", default=None)
+
+
+@contextmanager
+def caches_released() -> Iterator[None]:
+    """Free, at the end of the block, the tables that ``materialized`` filled inside it. For jobs
+    that write their result, so that nothing is read from those tables afterwards."""
+    filled: list[DataFrame] = []
+    token = _filled.set(filled)
+    try:
+        yield
+    finally:
+        _filled.reset(token)
+        for df in filled:
+            df.unpersist()
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` persisted and filled now, for node tables that several jobs branch from.
 
@@ -244,15 +263,7 @@ def materialized(df: DataFrame) -> DataFrame:
     yet, the cached adaptive plan reports no partitioning and every branch re-shuffles its tokens.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if (filled := _filled.get()) is not None:
+        filled.append(df)
     df.count()
     return df
-
-
-def dedupe_pages(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per page key (rows equal in the key are copies). Map-side combine first, so a key
-    repeated many times costs one row per task before the exchange."""
-    return pages.dropDuplicates(keys)
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), dfs)

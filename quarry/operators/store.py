@@ -4,21 +4,22 @@ Hot keys are expected (one URL can hold a large share of all fetches), so:
   * "latest per key" is a grouped max of a struct, combined map-side;
   * ordered per-key work (changes between consecutive fetches) is split by a range exchange
     into bounded slices and stitched at the slice borders, never run as one window per key;
-  * upserts rewrite only the hash buckets a batch touches.
+  * upserts rewrite only the hash buckets a batch touches, as a new version of the store.
 """
 from __future__ import annotations
 
+import json
+import re
+
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.text import url_key
-from quarry.session import checkpoint_base
-
-# Buckets of a keyed store table; a batch rewrites only the buckets its keys fall in.
+# Buckets of a new keyed store whose first merge names no number.
 STORE_BUCKETS = 64
+_VERSION = re.compile(r"(merge|state)-(\d+)")
 
 
 def latest_by_key(df: DataFrame, key: list[str], order: list[str], payload: list[str],
@@ -47,36 +48,76 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def bucket_of(key_col: str, buckets: int = STORE_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
+def _names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder; none if there is no such folder."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
+def _store_state(spark: SparkSession, store: str) -> tuple[int, dict | None]:
+    """The last version number in use, and the state that the newest completed merge left."""
+    found = [m.groups() for m in map(_VERSION.fullmatch, _names_in(spark, store)) if m]
+    last = max((int(n) for _, n in found), default=0)
+    for n in sorted((int(n) for kind, n in found if kind == "state"), reverse=True):
+        if path_exists(spark, f"{store}/state-{n}/_SUCCESS"):
+            return last, json.loads(spark.read.text(f"{store}/state-{n}", wholetext=True).first()[0])
+    return last, None
+
+
+def _read_buckets(spark: SparkSession, store: str, state: dict, buckets: list[str]) -> DataFrame:
+    schema = T.StructType.fromJson(state["schema"])
+    if not buckets:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{store}/merge-{state['merges'][b]}/bucket={b}" for b in buckets))
 
 
 def merge_into_store(spark: SparkSession, batch: DataFrame, store: str, key: str,
-                     order: list[str], payload: list[str], buckets: int = STORE_BUCKETS) -> None:
-    """Upsert ``batch`` into the Parquet table at ``store``: per key the row with the greatest
+                     order: list[str], payload: list[str], buckets: int | None = None) -> None:
+    """Upsert ``batch`` into the keyed store at ``store``: per key the row with the greatest
     ``order`` tuple wins, so merging is order-independent and replaying a batch is a no-op.
 
-    Only the buckets the batch touches are read, merged and rewritten (dynamic partition
-    overwrite). The merged rows are checkpointed first, so the rewrite never reads the files it
-    replaces.
+    Only the buckets the batch touches are read and merged. They are written to a new folder
+    ``merge-N``; a small ``state-N`` written after it names the folder that holds each bucket now. A
+    merge that is cut short at any point therefore leaves the store as it was, and readers never see
+    half of one. Superseded folders stay, for readers that still use them. One writer at a time.
+
+    The store remembers its number of buckets. Naming another one moves all rows to the new buckets,
+    for a store that has outgrown them.
     """
-    b = batch.withColumn("bucket", bucket_of(key, buckets)).select(key, *order, *payload, "bucket")
-    touched = [r[0] for r in b.select("bucket").distinct().collect()]
-    if not touched:
+    last, state = _store_state(spark, store)
+    rows = batch.select(key, *order, *payload)
+    current = state or {"buckets": buckets or STORE_BUCKETS, "schema": rows.schema.jsonValue(), "merges": {}}
+    buckets = buckets or current["buckets"]
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("bucket")
+    moved = buckets != current["buckets"]
+    touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
+    if state and not touched and not moved:
         return
-    parts = [b]
-    if path_exists(spark, store):
-        old = spark.read.parquet(store).filter(F.col("bucket").isin(touched))
-        parts.append(old.select(key, *order, *payload, "bucket"))
-    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    checkpoint_base(spark)
-    merged = latest_by_key(union, [key, "bucket"], order, payload).checkpoint()
-    (merged.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(store))
+    merges = dict(current["merges"])
+    if touched or moved:
+        old = list(merges) if moved else [b for b in touched if b in merges]
+        if old:
+            rows = rows.unionByName(_read_buckets(spark, store, current, old))
+        merged = latest_by_key(rows.select("*", bucket), [key, "bucket"], order, payload)
+        folder = f"{store}/merge-{last + 1}"
+        merged.repartition(buckets, "bucket").write.partitionBy("bucket").parquet(folder)
+        if moved:
+            merges = {}
+            touched = [name.removeprefix("bucket=") for name in _names_in(spark, folder) if name.startswith("bucket=")]
+        merges |= dict.fromkeys(touched, last + 1)
+    after = json.dumps(current | {"buckets": buckets, "merges": merges})
+    spark.range(1, numPartitions=1).select(F.lit(after).alias("value")).write.text(f"{store}/state-{last + 1}")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).drop("bucket")
+    """The rows of a keyed store after its newest completed merge."""
+    _, state = _store_state(spark, store)
+    if state is None:
+        raise FileNotFoundError(f"no completed merge in {store}")
+    return _read_buckets(spark, store, state, list(state["merges"]))
 
 
 def count_changes(df: DataFrame, key: str, order: list[str], value: str, slices: int | None = None) -> DataFrame:
@@ -138,7 +179,3 @@ def heavy_hitters(df: DataFrame, col: str, share: float, error: float) -> DataFr
     n = total[0] if total else 0
     return (merged.filter(F.col("item").isNotNull() & (F.col("est") > F.lit((share - error) * n)))
             .select(F.col("item").alias(col), F.col("est").alias("est_fetches")))
-
-
-def store_key(url_col: str = "url"):
-    return url_key(url_col)

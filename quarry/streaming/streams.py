@@ -5,9 +5,9 @@ batches), keeps its progress in a checkpoint, and can be stopped and restarted a
 
 * content dedupe: ``dropDuplicates`` on the content hash, state kept in the checkpoint, file sink
   (exactly-once through the sink's commit log);
-* latest page per URL, CVE lookup: ``foreachBatch`` upserts into a bucketed keyed table; a
-  greater (fetched_at, tie-break) tuple wins, so late older rows never replace newer ones and a
-  replayed batch changes nothing;
+* latest page per URL, CVE lookup: ``foreachBatch`` upserts into a keyed store; a greater
+  (fetched_at, tie-break) tuple wins, so late older rows never replace newer ones and a replayed
+  batch changes nothing, also after a merge that was cut short;
 * fetch-day counts: ``foreachBatch`` appends the batch's rows to a log under its batch id
   (a replay overwrites the same folder) and recounts only the days the batch touched;
 * ingest: ``foreachBatch`` runs the batch extraction on each batch of new pages, skips exported
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.text import content_hash
 from quarry.operators import cve as C
 from quarry.operators import store as S
+from quarry.operators.html import caches_released
 from quarry.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -146,11 +147,13 @@ def ingest_stream(spark: SparkSession, pages_path: str, table_dir: str, out: str
         first = fresh.groupBy("content_hash").agg(F.min("page_id").alias("page_id"))
         fresh = fresh.join(first, ["content_hash", "page_id"], "left_semi")
         if S.path_exists(spark_, out):
-            written = spark_.read.parquet(out).filter(F.col("batch_id") < batch_id).select("content_hash")
+            written = (spark_.read.schema("content_hash string, batch_id int").parquet(out)
+                       .filter(F.col("batch_id") < batch_id).select("content_hash"))
             fresh = fresh.join(written, "content_hash", "left_anti")
         lookup = C.latest_records(read_table(spark_, table_dir, "cve_json"))
-        recs = records(fresh.select("page_id", "url", "html", "fetched_at"), lookup)
-        flat = recs.select("page_id", "content_hash", *flat_columns())
-        flat.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        with caches_released():
+            recs = records(fresh.select("page_id", "url", "html", "fetched_at"), lookup)
+            flat = recs.select("page_id", "content_hash", *flat_columns())
+            flat.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return _run(pages.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint))

@@ -1,5 +1,7 @@
 """Keyed upserts, change counts and heavy hitters against exact brute-force answers."""
+import os
 import random
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -22,6 +24,35 @@ def test_merge_does_not_depend_on_batches_or_reruns(spark, sf001, scratch):
     assert a == b and len(a) == rows.select("url_key").distinct().count()
 
 
+def test_store_outlives_merges_cut_short_and_can_change_its_buckets(spark, scratch):
+    # made-up fetches: key, time, content
+    store, columns = f"{scratch}/store", "k string, t int, h string"
+
+    def merge(rows, **options):
+        S.merge_into_store(spark, spark.createDataFrame(rows, columns), store, "k", ["t"], ["h"], **options)
+
+    def held():
+        return {tuple(r) for r in S.read_store(spark, store).collect()}
+
+    os.makedirs(f"{store}/merge-1/_temporary/0")  # a first merge that wrote no data
+    merge([], buckets=4)
+    assert held() == set()
+    merge([("a", 1, "x"), ("b", 5, "y"), (None, 1, "n")])
+    before = held()
+    assert before == {("a", 1, "x"), ("b", 5, "y"), (None, 1, "n")}
+    # a later merge that wrote its rows, but ended before it named them as current
+    newest = max(int(name.split("-")[1]) for name in os.listdir(store))
+    shutil.copytree(f"{store}/merge-{newest}", f"{store}/merge-{newest + 1}")
+    os.makedirs(f"{store}/state-{newest + 1}/_temporary")
+    assert held() == before
+    merge([("a", 2, "z"), ("b", 4, "late")])
+    merge([("a", 2, "z"), ("b", 4, "late")])
+    assert held() == {("a", 2, "z"), ("b", 5, "y"), (None, 1, "n")}
+    merge([("c", 1, "w")], buckets=7)
+    merge([("c", 0, "v"), ("d", 1, "u")])
+    assert held() == {("a", 2, "z"), ("b", 5, "y"), (None, 1, "n"), ("c", 1, "w"), ("d", 1, "u")}
+
+
 def test_count_changes_with_a_hot_key_split_over_slices(spark):
     rnd = random.Random(7)
     rows = [("hot", t, rnd.choice("ab")) for t in range(400)]  # made-up fetch sequence

@@ -88,8 +88,11 @@ def test_ingest_stream_writes_each_pending_content_once(spark, sf001, scratch):
     src = f"{scratch}/in"
     _split(f"{sf001}/advisory_html.parquet", src, 3)
     out, chk = f"{scratch}/records", f"{scratch}/chk"
+    os.makedirs(f"{out}/batch_id=0/_temporary")  # a first batch that was cut short
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     ST.ingest_stream(spark, src, sf001, out, chk, files_per_batch=1)
     ST.ingest_stream(spark, src, sf001, out, chk, files_per_batch=1)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
     done = {r["url"].strip() for r in pq.read_table(f"{sf001}/export_rows.parquet", columns=["url"]).to_pylist()
             if r["url"] is not None}
     pages = pq.read_table(f"{sf001}/advisory_html.parquet", columns=["url", "html"]).to_pylist()

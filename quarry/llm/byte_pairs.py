@@ -66,8 +66,10 @@ with recursive step(word, place, id, next_place, next_id, leg, done) as (
 select word, place, id, next_place, next_id, done from step where done or leg = {LEG} order by word, place
 """
 
+# One sort serves all documents: the connection has a single thread, which adds up rows as they come.
 _DECODE = """
-select doc, string_agg(piece, '' order by place) as text from symbols join pieces using (id) group by doc
+select doc, string_agg(piece, '') as text
+from (select doc, piece from symbols join pieces using (id) order by place) group by doc
 """
 
 

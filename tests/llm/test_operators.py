@@ -53,8 +53,8 @@ def test_tokens_equal_tiktoken_and_decode_to_the_text(docs, empty, vocabulary):
     texts = {row.doc_id: row.text or "" for row in docs.collect()}
     for row in byte_pairs.digests(docs, pairs, keep=["doc_id"]).collect():
         ids = expected.encode_ordinary(texts[row.doc_id])
-        assert row.n_tokens == len(ids) and row.ids_sha256 == sha256(",".join(map(str, ids)).encode()).hexdigest()
-        assert row.decoded_sha256 == sha256(texts[row.doc_id].encode()).hexdigest()
+        assert row.n_tokens == len(ids) and row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
 def test_shards_have_gapless_slots_and_even_bytes(spark, empty):

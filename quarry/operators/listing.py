@@ -106,14 +106,17 @@ def card_gaps(nodes: DataFrame) -> DataFrame:
     return cards.select(*LISTING_KEY, "card_pos", problem.alias("problem")).filter(F.col("problem").isNotNull())
 
 
-def walk(pages: DataFrame, listing: list[str], stop: Column, start: int) -> DataFrame:
+def walk(pages: DataFrame, listing: list[str], stop: Column, start: int, max_pages: int | None = None) -> DataFrame:
     """Pages a walk keeps: consecutive page numbers from ``start`` while no earlier kept page
-    met ``stop``; the stopping page itself is kept. ``pages`` has one row per usable page."""
+    met ``stop``; the stopping page itself is kept. ``pages`` has one row per usable page.
+
+    ``max_pages`` ends a walk after that many pages. The first page is always read, also with 0."""
+    within = F.lit(True) if max_pages is None else F.col("_rn") <= max(max_pages, 1)
     w = Window.partitionBy(*listing).orderBy("page_num")
     earlier = F.max(stop.cast("int")).over(w.rowsBetween(_UNB, -1))
     return (pages.withColumn("_rn", F.row_number().over(w))
             .withColumn("_earlier_stop", F.coalesce(earlier, F.lit(0)))
-            .filter((F.col("page_num") == F.col("_rn") - 1 + start) & (F.col("_earlier_stop") == 0))
+            .filter((F.col("page_num") == F.col("_rn") - 1 + start) & (F.col("_earlier_stop") == 0) & within)
             .drop("_rn", "_earlier_stop"))
 
 
@@ -129,9 +132,9 @@ def first_seen(links: DataFrame) -> DataFrame:
             .select(*LISTING, "url", F.col("_f.page_num").alias("first_page"), F.col("_f.card_pos").alias("first_card")))
 
 
-def discovery(listing_pages: DataFrame):
-    """Walk every listing. Returns (kept pages with n_new, has_next, stop; discovered URLs with
-    first_page and seq)."""
+def discovery(listing_pages: DataFrame, max_pages: int | None = None):
+    """Walk every listing, up to ``max_pages`` pages each. Returns (kept pages with n_new, has_next,
+    stop; discovered URLs with first_page and seq)."""
     pages = usable(listing_pages, LISTING_KEY).select(*LISTING_KEY, "html")
     nodes = materialized(page_nodes(pages, LISTING_KEY))
     links = discovery_links(nodes)
@@ -143,9 +146,11 @@ def discovery(listing_pages: DataFrame):
                .select(*LISTING_KEY, F.coalesce("n_new", F.lit(0)).alias("n_new"),
                        F.coalesce("has_next", F.lit(False)).alias("has_next")))
     stop = (F.col("n_new") == 0) | ~F.col("has_next")
-    kept = mark_last(walk(summary, LISTING, stop, 0), LISTING)
+    kept = mark_last(walk(summary, LISTING, stop, 0, max_pages), LISTING)
+    capped = F.lit(False) if max_pages is None else F.col("page_num") + 1 >= max_pages
     reason = (F.when(~F.col("is_last"), F.lit("")).when(F.col("n_new") == 0, F.lit("no_new_url"))
-              .when(~F.col("has_next"), F.lit("no_next")).otherwise(F.lit("gap")))
+              .when(~F.col("has_next"), F.lit("no_next"))
+              .when(capped, F.lit("page_cap")).otherwise(F.lit("gap")))
     kept = kept.withColumn("stop", reason)
     # seq = URLs first seen on earlier kept pages + rank of the card within its page.
     w_pages = Window.partitionBy(*LISTING).orderBy("page_num").rowsBetween(_UNB, -1)
@@ -156,7 +161,7 @@ def discovery(listing_pages: DataFrame):
     return kept, found.select(*LISTING, "url", "first_page", "seq")
 
 
-def listing_cards(listing_pages: DataFrame) -> DataFrame:
+def listing_cards(listing_pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Card rows (title, date, summary, url) of the pages each listing walk keeps."""
     pages = usable(listing_pages, LISTING_KEY).select(*LISTING_KEY, "html")
     # The node table feeds card fields, texts, counts and pager links: built once.
@@ -196,11 +201,11 @@ def listing_cards(listing_pages: DataFrame) -> DataFrame:
     summary_pages = (pages.select(*k).join(pager_next(nodes, k), k, "left").join(per_page, k, "left")
                      .select(*k, F.coalesce("_rows", F.lit(0)).alias("_rows"),
                              F.coalesce("has_next", F.lit(False)).alias("has_next")))
-    kept = walk(summary_pages, LISTING, (F.col("_rows") == 0) | ~F.col("has_next"), 0).select(*k)
+    kept = walk(summary_pages, LISTING, (F.col("_rows") == 0) | ~F.col("has_next"), 0, max_pages).select(*k)
     return rows.join(kept, k, "left_semi")
 
 
-def quotes(quote_pages: DataFrame) -> DataFrame:
+def quotes(quote_pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Quote rows (quote, author, tags, about link) of the pages each crawl walk keeps."""
     k = QUOTE_KEY
     pages = usable(quote_pages, k).select(*k, "html")
@@ -241,5 +246,5 @@ def quotes(quote_pages: DataFrame) -> DataFrame:
     summary_pages = (pages.select(*k).join(quote_next(nodes, k), k, "left").join(per_page, k, "left")
                      .select(*k, F.coalesce("_rows", F.lit(0)).alias("_rows"),
                              F.coalesce("has_next", F.lit(False)).alias("has_next")))
-    kept = walk(summary_pages, QUOTE_LISTING, (F.col("_rows") == 0) | ~F.col("has_next"), 1).select(*k)
+    kept = walk(summary_pages, QUOTE_LISTING, (F.col("_rows") == 0) | ~F.col("has_next"), 1, max_pages).select(*k)
     return rows.join(kept, k, "left_semi")

@@ -173,18 +173,17 @@ def cve_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pairs of CVEs cited together by at least two advisories.
 
     Only IDs cited by two or more records can form such a pair, so records are first reduced to
-    those IDs; pairs are then generated per record from its sorted distinct list.
+    those IDs; pairs are then generated from its sorted distinct list, the partners of one ID at a
+    time, so that no row ever holds all pairs of a record.
     """
     rec = E.compact(_export(spark, table_dir)).select("url", F.array_distinct(E.ids()).alias("ids"))
     per = rec.select("url", F.explode("ids").alias("cve_id"))
     shared = per.groupBy("cve_id").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2").select("cve_id")
     kept = (per.join(shared, "cve_id", "left_semi").groupBy("url")
             .agg(F.array_sort(F.collect_list("cve_id")).alias("ids")).filter(F.size("ids") >= 2))
-    idx = F.sequence(F.lit(1), F.size("ids"))
-    pairs = F.flatten(F.transform(idx, lambda i: F.transform(
-        F.slice("ids", i + 1, F.size("ids")), lambda b: F.struct(F.element_at("ids", i).alias("a"), b.alias("b")))))
-    exploded = kept.select(F.explode(pairs).alias("p"))
-    return (exploded.groupBy(F.col("p.a").alias("cve_a"), F.col("p.b").alias("cve_b"))
+    firsts = kept.select("ids", F.posexplode("ids").alias("_i", "cve_a"))
+    pairs = firsts.select("cve_a", F.explode(F.slice("ids", F.col("_i") + 2, F.size("ids"))).alias("cve_b"))
+    return (pairs.groupBy("cve_a", "cve_b")
             .agg(F.count(F.lit(1)).alias("n_advisories")).filter("n_advisories >= 2"))
 
 
@@ -249,6 +248,10 @@ def export_orphans(spark: SparkSession, table_dir: str) -> DataFrame:
     return urls.join(stored, "url", "left_anti")
 
 
+# Parts that the fetches of one URL are compared in: a URL stored very often isn't left to one task.
+FETCH_PARTS = 32
+
+
 def export_stale_records(spark: SparkSession, table_dir: str) -> DataFrame:
     """Exported records whose page was stored again after the record was made."""
     from quarry.functions.text import content_hash, parse_iso_timestamp
@@ -259,14 +262,20 @@ def export_stale_records(spark: SparkSession, table_dir: str) -> DataFrame:
              .filter(F.col("html").isNotNull() & (F.col("html") != ""))
              .dropDuplicates(["page_id"])
              .select("url", "page_id", "fetched_at", content_hash("html").alias("h")))
-    j = pages.join(rec, "url")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(FETCH_PARTS - 1))).alias("_part")
+    j = (pages.withColumn("_part", F.pmod(F.xxhash64("page_id"), F.lit(FETCH_PARTS)).cast("int"))
+         .join(rec.select("*", parts), ["url", "_part"]))
     after = F.col("fetched_at") > F.col("record_time")
-    per = j.groupBy("url", "record_no").agg(
-        F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("latest_page_id"),
+    per_part = j.groupBy("url", "_part", "record_no").agg(
+        F.max(F.struct("fetched_at", "page_id")).alias("_latest"),
         F.count(F.when(after, F.lit(1))).alias("n_newer"),
-        F.max(F.when(~after, F.struct("fetched_at", "page_id", "h")))["h"].alias("_base"),
+        F.max(F.when(~after, F.struct("fetched_at", "page_id", "h"))).alias("_base"),
         F.min(F.when(after, F.col("h"))).alias("_newer_min"),
         F.max(F.when(after, F.col("h"))).alias("_newer_max"))
+    per = per_part.groupBy("url", "record_no").agg(
+        F.max("_latest")["page_id"].alias("latest_page_id"), F.sum("n_newer").alias("n_newer"),
+        F.max("_base")["h"].alias("_base"), F.min("_newer_min").alias("_newer_min"),
+        F.max("_newer_max").alias("_newer_max"))
     # All newer contents equal the base exactly when their smallest and greatest hash both do;
     # two bounded values per URL, however many times a hot URL was stored again.
     changed = F.when(F.col("_base").isNull(), F.lit(True)).otherwise(

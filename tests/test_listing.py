@@ -1,11 +1,14 @@
 """Listing walks, card rows and quote rows against a brute-force walk over html.parser trees."""
 import re
+from collections import Counter
 from urllib.parse import urljoin
 
 import pyarrow.parquet as pq
 import pytest
 
+from quarry.operators import listing as L
 from quarry.plans import listings
+from quarry.sources.tables import read_table
 from tests.html_reference import parse
 
 ROOT = "https://www.advisories.example"
@@ -220,3 +223,17 @@ def test_frontier_against_stored_pages(spark, sf001):
     want_missing = {(u, len(ls)) for u, ls in listings_of.items() if u not in latest}
     got_missing = {(r.url, r.n_listings) for r in listings.frontier_missing(spark, sf001).collect()}
     assert got_missing == want_missing
+
+
+@pytest.mark.parametrize("cap", [0, 1, 3])
+def test_walks_end_at_the_page_cap(spark, sf001, cap):
+    listing, quote = (read_table(spark, sf001, name) for name in ("listing_html", "quote_html"))
+    pages = max(cap, 1)  # the first page is always read
+    for walk, table, last in ((L.listing_cards, listing, pages - 1), (L.quotes, quote, pages)):
+        full = walk(table)
+        want = Counter(map(str, full.filter(full.page_num <= last).collect()))
+        assert want and Counter(map(str, walk(table, max_pages=cap).collect())) == want
+    found = L.discovery(listing)[1]
+    kept, capped = L.discovery(listing, max_pages=cap)
+    assert {tuple(r) for r in capped.collect()} == {tuple(r) for r in found.filter(found.first_page < pages).collect()}
+    assert {r.stop for r in kept.filter(kept.page_num == pages - 1).collect()} >= {"page_cap"}

@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 
@@ -25,10 +24,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Merges that one recursive query makes in a word. Longer words go on in the next query, because a
 #: recursive query keeps the rows of all its steps.
 LEG = 48
-#: Bytes of new words that one query contracts, encoded words that a worker process remembers, and tokens
+#: Bytes of new words that one query contracts, encoded words that a task remembers, and tokens
 #: that one query decodes.
 QUERY_BYTES = 600_000
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 250_000
 DECODED_TOKENS = 500_000
 
 # Every split of a piece in two other pieces is a merge, ranked by the piece's id.
@@ -73,11 +72,8 @@ from (select doc, piece from symbols join pieces using (id) order by place) grou
 """
 
 
-_in_process: dict[str, BytePairs] = {}  # at most one
-
-
 class BytePairs:
-    """A vocabulary, and one in-process DuckDB connection per worker process that applies it."""
+    """A vocabulary, and one in-process DuckDB connection per task that applies it."""
 
     def __init__(self, ranks: dict[bytes, int]):
         # Each byte becomes the character of the same number, so that pieces are text for SQL.
@@ -86,7 +82,6 @@ class BytePairs:
         with duckdb.connect(config={"threads": 1}) as connection:
             connection.register("pieces", self.pieces)
             self.merges = connection.sql(_MERGES).to_arrow_table()
-        self.key = uuid.uuid4().hex
         self._connection, self._known, self._whole = None, {}, {}
 
     @classmethod
@@ -98,13 +93,6 @@ class BytePairs:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_connection": None, "_known": {}, "_whole": {}}
 
-    def of_process(self) -> BytePairs:
-        """This vocabulary as an earlier task of the same job left it in this process, with the words it knows."""
-        if self.key not in _in_process:
-            _in_process.clear()
-            _in_process[self.key] = self
-        return _in_process[self.key]
-
     @property
     def connection(self) -> duckdb.DuckDBPyConnection:
         if self._connection is None:
@@ -199,7 +187,7 @@ def encode(docs: DataFrame, vocabulary: BytePairs, keep: list[str] | None = None
     the columns `keep` (all by default); one named `ids` gives way. Rows stay where they are.
     """
     keep = docs.columns if keep is None else keep
-    return map_texts(docs, keep, text, "ids array<int>", lambda texts: [vocabulary.of_process().encode(texts)])
+    return map_texts(docs, keep, text, "ids array<int>", lambda texts: [vocabulary.encode(texts)])
 
 
 def decode(rows: DataFrame, vocabulary: BytePairs) -> DataFrame:
@@ -209,7 +197,7 @@ def decode(rows: DataFrame, vocabulary: BytePairs) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = vocabulary.of_process().decode(batch.column(columns.index("ids")))
+            decoded = vocabulary.decode(batch.column(columns.index("ids")))
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*columns, "decoded"])
 
     return own.mapInArrow(run, T.StructType([*own.schema, T.StructField("decoded", T.BinaryType())]))
@@ -222,10 +210,9 @@ def digests(docs: DataFrame, vocabulary: BytePairs, keep: list[str], text: str =
     """
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        own = vocabulary.of_process()
-        ids = own.encode(texts)
+        ids = vocabulary.encode(texts)
         listed = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, ids.values.cast(pa.string())), ",")
-        hashed = [pa.array([hashlib.sha256(value.as_buffer() or b"").hexdigest() for value in values]) for values in (listed, own.decode(ids))]
+        hashed = [pa.array([hashlib.sha256(value.as_buffer() or b"").hexdigest() for value in values]) for values in (listed, vocabulary.decode(ids))]
         return [pc.list_value_length(ids).cast(pa.int64()), *hashed]
 
     return map_texts(docs, keep, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", run)

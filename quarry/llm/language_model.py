@@ -1,4 +1,4 @@
-"""Scores of a backoff n-gram model, read off an automaton with failure arcs."""
+"""Scores of a backoff n-gram model, kept as tables of arcs and backoff weights."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import NOT_SPACE, Words, map_texts, per_document, slices, written
+from quarry.llm.words import NOT_SPACE, Words, map_texts, mix, per_document, slices, written
 
 #: Key of the token that ends every text.
 END = np.int64(1)
@@ -17,11 +17,11 @@ END = np.int64(1)
 SMOOTHING = 0.1
 #: Taken from each n-gram's count, for words that were not seen after its context.
 DISCOUNT = 0.75
-#: Words with at least 1 / COMMON of all tokens go to every task, so there are COMMON of them at most
-#: (and far fewer in any language). All rarer words are joined by a shuffle.
-COMMON = 5_000_000
-#: N-grams with at least 1 / STATES of all tokens are in the automaton: at most STATES of each length.
-STATES = 500_000
+#: Pairs and triples of words are learned if they occur so often, whatever the size of the input.
+LEAST = 2
+#: Weights of words and n-grams with at least 1 / COMMON of all tokens go to every task, so there are COMMON
+#: of each length at most. All rarer ones are joined by a shuffle.
+COMMON = 1_000_000
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -31,9 +31,18 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.doc, ends, np.arange(words.n_docs)), np.insert(words.key.view(np.int64), ends, END)
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    keys, counts = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["gram", "n"])
+def _linked(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Keys of n-grams, from the keys of each one without its last and without its first word."""
+    return mix(context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + shorter.view(np.uint64)).view(np.int64)
+
+
+def _ngrams(docs: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Document, key, context and shorter n-gram of all pairs, then of all triples."""
+    for length in (2, 3):
+        context, shorter = keys[:-1], keys[1:]
+        keys = _linked(context, shorter)
+        inside = docs[length - 1 :] == docs[: len(keys)]
+        yield docs[: len(keys)][inside], keys[inside], context[inside], shorter[inside]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -41,129 +50,94 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            yield _counted(_tokens(piece.column(0))[1])
+            keys, counts = np.unique(_tokens(piece.column(0))[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["gram", "n"])
 
     return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _count_ngrams(docs: DataFrame, words: np.ndarray, least: float) -> dict[int, pa.Table]:
-    """Pairs and triples that occur at least `least` times; all of their words must, too, so only such are read.
-
-    A gram is its words' numbers (from 1) in 20 bits each, the last one lowest.
-    """
+def count_ngrams(docs: DataFrame) -> DataFrame:
+    """All pairs and triples (`length`) that occur at least LEAST times: `gram`, `context`, `shorter` and `n`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            docs_, keys = _tokens(piece.column(0))
-            numbers = _numbers(words, keys) + 1
-            same = docs_[1:] == docs_[:-1]
-            two = same & (numbers[1:] > 0) & (numbers[:-1] > 0)
-            pairs = (numbers[:-1] << 20) + numbers[1:]
-            three = two[1:] & two[:-1]
-            yield _counted(np.concatenate([pairs[two], ((numbers[:-2] << 40) + pairs[1:])[three]]))
-
-    grams = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    found = grams.toArrow()
-    triple = found["gram"].to_numpy() >= 1 << 40
-    return {2: found.filter(pa.array(~triple)), 3: found.filter(pa.array(triple))}
+            for length, (_, keys, context, shorter) in enumerate(_ngrams(*_tokens(piece.column(0))), 2):
+                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                columns = [np.full(len(first), length, np.int8), context[first], shorter[first], counts]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["length", "context", "shorter", "n"])
 
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("gram", pa.array(_linked(batch["context"].to_numpy(), batch["shorter"].to_numpy())))
 
-def _numbers(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Place of each key among the sorted words, or -1."""
-    if not len(words):
-        return np.full(len(keys), -1, np.int64)
-    at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-    return np.where(words[at] == keys, at, -1)
+    schema = "length byte, context long, shorter long, n long"
+    counted = docs.select("text").mapInArrow(count, schema).groupBy("length", "context", "shorter").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= LEAST).mapInArrow(name, f"{schema}, gram long")
 
 
-class Automaton:
-    """States are the contexts that n-grams follow: none, one word or two.
+def _arcs(grams: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """N-grams of one length as arcs, and the backoff weights of their contexts.
 
-    A state has arcs for the words seen after it, each with a log-probability and the next state. For
-    any other word, its failure arc leads to the shorter context and costs the backoff weight.
+    `lower` has `gram`, `n` and `chance` of everything one word shorter. An arc's `gain` is how much its
+    log-probability exceeds that of the failure path, which backs off to the shorter context.
     """
+    seen = lower.select(F.col("gram").alias("context"), F.col("n").alias("seen"))
+    less = lower.select(F.col("gram").alias("shorter"), F.col("chance").alias("less"))
+    chance = (F.col("n") - DISCOUNT) / F.col("seen")
+    arcs = written(grams.join(seen, "context").join(less, "shorter").select("gram", "context", "n", "seen", "less", chance.alias("chance")), "arcs")
+    left = [F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("chance", "less")]
+    backoff = written(arcs.groupBy("context").agg(F.max("seen").alias("n"), F.log10(left[0] / left[1]).alias("gain")), "backoff-weights")
+    gain = F.log10(F.col("chance") / F.col("less")) - F.col("b.gain")
+    arcs = arcs.join(backoff.select("context", F.struct("gain").alias("b")), "context").select("gram", "n", "chance", gain.alias("gain"))
+    return arcs, backoff.select(F.col("context").alias("gram"), "n", "gain")
+
+
+def learn_weights(train: DataFrame, counts: DataFrame, total: float) -> DataFrame:
+    """What each word, pair and triple adds to the log-probability of a text, wherever it occurs.
+
+    A text's failure path takes each word for itself and pays the backoff weight of every context. Each
+    n-gram that was learned adds the gain of its arc over that path, so the order of summing is free.
+    `base` is a word's part without context, compared to an unseen word's.
+    """
+    grams = written(count_ngrams(train), "ngram-counts")
+    words = counts.withColumn("chance", (F.col("n") + SMOOTHING) / F.lit(total))
+    pairs, after_one = _arcs(grams.where("length = 2"), words)
+    triples, after_two = _arcs(grams.where("length = 3"), pairs)
+    base = F.log10((F.col("n") + SMOOTHING) / SMOOTHING)
+    rows = counts.select("gram", "n", F.lit(1).alias("known"), base.alias("base"), base.alias("gain"))
+    for part in (pairs, after_one, triples, after_two):
+        rows = rows.union(part.select("gram", "n", F.lit(0), F.lit(0.0), "gain"))
+    return rows.groupBy("gram").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "gain")))
+
+
+class CommonWeights:
+    """The weights that every task has, and the sums over texts that they give."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: float, grams: dict[int, dict[int, int]]):
-        """`words` in order with their `counts`; `grams` by length, packed as in `_count_ngrams` from places in `words`."""
-        self.words = words
-        self.chance = (counts + SMOOTHING) / total
-        self.cost = np.log10(self.chance)
-        contexts = {0: 0} | {gram >> 20: 0 for size in grams.values() for gram in size}
-        state = {context: number for number, context in enumerate(contexts)}
-        self.arcs: list[dict[int, tuple[float, int]]] = [{} for _ in state]
-        self.failure, self.backoff = [0] * len(state), [0.0] * len(state)
-        mask = (1 << 20) - 1
-
-        def after(gram: int) -> int:
-            """The state of the longest context that a text ending in this gram is in."""
-            return next((state[g] for g in (gram & (1 << 40) - 1, gram & mask) if g in state), 0)
-
-        def probability(context: int, word: int) -> float:
-            scale = 1.0
-            while context:
-                if context in state:
-                    if found := self.arcs[state[context]].get(word - 1):
-                        return scale * 10 ** found[0]
-                    scale *= 10 ** self.backoff[state[context]]
-                context = context & mask if context > mask else 0
-            return scale * float(self.chance[word - 1])
-
-        for size in sorted(grams):
-            followers: dict[int, list[tuple[int, int]]] = {}
-            for gram, n in grams[size].items():
-                followers.setdefault(gram >> 20, []).append((gram, n))
-            for context, found in followers.items():
-                seen = int(counts[context - 1]) if size == 2 else grams[2][context]
-                shorter = context & mask if size == 3 else 0
-                arcs, kept, lower = {}, 0.0, 0.0
-                for gram, n in found:
-                    chance = (n - DISCOUNT) / seen
-                    arcs[(gram & mask) - 1] = (float(np.log10(chance)), after(gram))
-                    kept += chance
-                    lower += probability(shorter, gram & mask)
-                number = state[context]
-                self.arcs[number] = arcs
-                self.failure[number] = state.get(shorter, 0)
-                self.backoff[number] = float(np.log10(max(1 - kept, 1e-9) / max(1 - lower, 1e-9)))
-        self.start = [0] * len(words)
-        for context, number in state.items():
-            if 0 < context <= mask:
-                self.start[context - 1] = number
-
-    def score(self, numbers: list[int], costs: list[float]) -> float:
-        """Log-probability of a text's words, given by number with the cost of each without context.
-
-        A word that is not common (-1) leads to the empty context; its cost is 0 here.
-        """
-        arcs, failure, backoff, start = self.arcs, self.failure, self.backoff, self.start
-        total, state = 0.0, 0
-        for word, cost in zip(numbers, costs, strict=True):
-            while state:
-                if found := arcs[state].get(word):
-                    total += found[0]
-                    state = found[1]
-                    break
-                total += backoff[state]
-                state = failure[state]
-            else:
-                total += cost
-                state = start[word] if word >= 0 else 0
-        return total
+    def __init__(self, table: pa.Table, unseen: float):
+        table = table.sort_by("gram")
+        self.grams, self.known, self.base, self.gain = (table[c].to_numpy() for c in ("gram", "known", "base", "gain"))
+        self.unseen = unseen
 
     def annotate(self, texts: pa.Array) -> list[pa.Array]:
+        """Tokens, known tokens, both scores, and the words and n-grams that are not common."""
         docs, keys = _tokens(texts)
         n = len(texts)
-        numbers = _numbers(self.words, keys)
-        common = numbers >= 0
-        costs = np.where(common, self.cost[numbers] if len(self.words) else 0.0, 0.0)
-        ends = np.cumsum(np.bincount(docs, minlength=n))
-        all_numbers, all_costs = numbers.tolist(), costs.tolist()
-        scores = [self.score(all_numbers[a:b], all_costs[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
-        rare_docs, rare = docs[~common], keys[~common]
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(rare_docs, minlength=n))]).astype(np.int32)
+        tokens = np.bincount(docs, minlength=n)
+        parts = [(docs, keys), *((own, grams) for own, grams, _, _ in _ngrams(docs, keys))]
+        docs, keys = (np.concatenate(x) for x in zip(*parts, strict=True))
+        found = np.zeros(len(keys), bool)
+        at = np.zeros(len(keys), np.int64)
+        if len(self.grams):
+            at = np.minimum(np.searchsorted(self.grams, keys), len(self.grams) - 1)
+            found = self.grams[at] == keys
+        at, own = at[found], docs[found]
+        known, base, gain = (np.bincount(own, x[at], minlength=n) for x in (self.known, self.base, self.gain))
+        rest = np.flatnonzero(~found)
+        rest = rest[np.argsort(docs[rest], kind="stable")]
+        offsets = np.concatenate([[0], np.cumsum(per_document(docs[rest], None, n))]).astype(np.int32)
         return [
-            pa.array(per_document(docs, None, n)), pa.array(per_document(docs[common], None, n)), pa.array(np.bincount(docs, costs, minlength=n)),
-            pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare)),
+            pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base + tokens * self.unseen), pa.array(gain + tokens * self.unseen),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[rest])),
         ]
 
 
@@ -176,48 +150,31 @@ def score_texts(docs: DataFrame, train: DataFrame, keep: list[str] | None = None
     backing off to the same single tokens). Null and empty texts are a single end. Repeated rows are
     scored each; own columns with the names of new ones give way. Without training texts all tokens are unknown.
 
-    Word counts cover all of `train` and stay distributed: only common words and n-grams, whose number has
-    a fixed bound, are sent to the tasks. What other words add is looked up by a join.
+    The model has every word, and every pair and triple that occurs twice, so it grows with `train`. It stays
+    distributed: only the weights of common ones, whose number has a fixed bound, are sent to the tasks. What
+    all others add is looked up by a join.
     """
     counts = written(count_words(train), "word-counts")
     size, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     total = size + SMOOTHING * (distinct + 1)
-    common = counts.where(F.col("n") >= size / COMMON).toArrow().sort_by("gram")
-    words, seen = common["gram"].to_numpy(), common["n"].to_numpy()
-    frequent = np.flatnonzero(seen >= max(2, size / STATES))
-    grams = _count_ngrams(train, words[frequent], max(2, size / STATES)) if len(frequent) else {}
-    packed = {length: dict(zip(table["gram"].to_pylist(), table["n"].to_pylist(), strict=True)) for length, table in grams.items()}
-    model = Automaton(words[frequent], seen[frequent], total, packed)
-    model = _with_words(model, words, seen, frequent, total)
+    weights = written(learn_weights(train, counts, total), "weights")
+    is_common = F.col("n") >= size / COMMON
+    model = CommonWeights(weights.where(is_common).drop("n").toArrow(), float(np.log10(SMOOTHING / total)))
 
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "__row")
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
     rows = docs.withColumn("__row", F.monotonically_increasing_id())
     added = "n_tokens long, __known long, __base double, __score double, __rare array<long>"
     scored = written(map_texts(rows, [*keep, "__row"], text, added, model.annotate), "scored-texts")
-    rare = scored.select("__row", F.explode("__rare").alias("gram")).groupBy("__row", "gram").agg(F.count("*").alias("times"))
-    rare = rare.join(counts, "gram", "left")
-    cost = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / F.lit(total)) * F.col("times")
-    rest = rare.groupBy("__row").agg(F.sum(cost).alias("__cost"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("__more"))
-    cost, more = F.coalesce("__cost", F.lit(0.0)), F.coalesce("__more", F.lit(0))
+    rare = scored.select("__row", F.explode("__rare").alias("gram")).join(weights.where(~is_common), "gram")
+    rest = rare.groupBy("__row").agg(*(F.sum(c).alias(f"__more_{c}") for c in ("known", "base", "gain")))
+    known, base, gain = (F.coalesce(f"__more_{c}", F.lit(0)) for c in ("known", "base", "gain"))
     return scored.join(rest, "__row", "left").select(
-        *(F.col(f"`{c}`") for c in keep), "n_tokens", (F.col("__known") + more).alias("n_known"), F.lit(size).cast("long").alias("train_tokens"),
-        (F.col("__base") + cost).alias("base_score"), (F.col("__score") + cost).alias("score"),
+        *(F.col(f"`{c}`") for c in keep), "n_tokens", (F.col("__known") + known).alias("n_known"), F.lit(size).cast("long").alias("train_tokens"),
+        (F.col("__base") + base).alias("base_score"), (F.col("__score") + gain).alias("score"),
     )
 
 
-def _with_words(model: Automaton, words: np.ndarray, seen: np.ndarray, frequent: np.ndarray, total: float) -> Automaton:
-    """The automaton with all common words, renumbered by their place among these."""
-    start = [0] * len(words)
-    for place, state in zip(frequent.tolist(), model.start, strict=True):
-        start[place] = state
-    places = frequent.tolist()
-    model.arcs = [{places[word]: arc for word, arc in arcs.items()} for arcs in model.arcs]
-    model.words, model.start = words, start
-    model.cost = np.log10((seen + SMOOTHING) / total)
-    return model
-
-
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How probable every document is; documents whose id hashes to 0 modulo 10 are held out of training."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))

@@ -148,6 +148,35 @@ def test_base_scores_count_every_word(docs, empty, monkeypatch, common):
     assert language_model.score_texts(docs, empty).count() == len(TEXTS)
 
 
+@pytest.mark.parametrize("common", [1, 5_000_000])
+def test_scores_use_every_ngram_that_occurs_twice(spark, monkeypatch, common):
+    """Against a direct evaluation; the made-up pairs and triples are far rarer than 1 / 500,000 of all tokens."""
+    import math
+
+    monkeypatch.setattr(language_model, "COMMON", common)
+    rare = ["blue cats sing loud", "blue cats sing low", "blue cats sing loud", "old cats sing", "blue dogs", "blue dogs"]
+    train = spark.createDataFrame([(text,) for text in rare], "text string").union(spark.range(12).selectExpr("repeat('la ', 200000)"))
+    tokens = [[*text.split(), None] for text in rare] + [["la"] * 200_000 + [None]] * 12
+    counts = [Counter(tuple(own[i : i + n]) for own in tokens for i in range(len(own) - n + 1)) for n in (1, 2, 3)]
+    size = sum(counts[0].values())
+    learned = {gram: n for found in counts[1:] for gram, n in found.items() if n >= 2}
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[0][gram] + 0.1) / (size + 0.1 * (len(counts[0]) + 1))
+        seen = counts[len(gram) - 2][gram[:-1]]
+        if gram in learned:
+            return (learned[gram] - 0.75) / seen
+        after = [g for g in learned if len(g) == len(gram) and g[:-1] == gram[:-1]]
+        left = (1 - sum(chance(g) for g in after)) / (1 - sum(chance(g[1:]) for g in after)) if after else 1
+        return left * chance(gram[1:])
+
+    texts = ["blue cats sing loud", "blue cats bark", "old dogs", "cats sing low low", "new", ""]
+    for row in language_model.score_texts(spark.createDataFrame([(text,) for text in texts], "text string"), train).collect():
+        own = [*row.text.split(), None]
+        assert row.score == pytest.approx(sum(math.log10(chance(tuple(own[max(0, i - 2) : i + 1]))) for i in range(len(own))))
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     long = "<p>café</p>" * 200
     rows = [(1, "http://a.example/\r\nx", long), (2, "http://b.example", long), (3, None, "short"), (4, "u", "short"), (5, "u", None), (None, "u", long)]

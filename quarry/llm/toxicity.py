@@ -12,37 +12,62 @@ from pyspark.sql import functions as F
 
 from quarry.llm.words import ALPHANUMERIC, Words, filter_texts, map_texts, slices, written
 
-#: A word counts by its first letters, so that the forms of one word share their evidence.
-STEM_CHARACTERS = 4
+#: Scripts written without spaces: first and last code point, and how many characters in a row count as a word.
+UNSPACED = [
+    (0x0E00, 0x0EFF, 4), (0x1000, 0x109F, 4), (0x1780, 0x17FF, 4),  # Thai and Lao, Burmese, Khmer
+    (0x3040, 0x30FF, 2), (0x3400, 0x4DBF, 2), (0x4E00, 0x9FFF, 2), (0xF900, 0xFAFF, 2), (0x20000, 0x3FFFF, 2),  # kana, Han
+]
 #: Score of a word that says nothing; two toxic words join in one passage if few of these lie between.
 GAP = 0.05
 _PASSAGE = pa.struct([("word", pa.int32()), ("words", pa.int32()), ("score", pa.float64())])
 
 
-def _stems(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The lower-cased texts' words and a signed 64-bit key of each word's stem."""
+#: The same by a character's first two bytes in UTF-8; 0 for scripts with spaces.
+_CHARACTERS = np.zeros(1 << 16, np.int64)
+for _first, _last, _length in UNSPACED:
+    for _point in range(_first, _last, 64):
+        _CHARACTERS[int.from_bytes(chr(_point).encode()[:2])] = _length
+
+
+def _cut_unspaced(words: Words) -> None:
+    """Replace each run of a script without spaces by its overlapping character n-grams, or itself if it is shorter."""
+    start = np.flatnonzero((words.data & 0xC0) != 0x80)
+    end = np.append(start[1:], len(words.data))
+    length = _CHARACTERS[words.data[start].astype(np.int64) << 8 | words.data[np.minimum(start + 1, len(words.data) - 1)]]
+    if not length.any():
+        return
+    word = np.searchsorted(words.start, start, side="right") - 1
+    inside = (word >= 0) & (start < words.end[word])
+    start, end, length, word = start[inside], end[inside], length[inside], word[inside]
+    begins = np.append(True, (np.diff(length) != 0) | (np.diff(word) != 0))
+    last = np.append(np.flatnonzero(begins)[1:], len(start))[np.cumsum(begins) - 1] - 1
+    to = np.where(length > 0, np.arange(len(start)) + length - 1, last)
+    chosen = np.flatnonzero(begins | (length > 0) & (to <= last))
+    words.start, words.end, words.doc = start[chosen], end[np.minimum(to, last)[chosen]], words.doc[word[chosen]]
+
+
+def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The lower-cased texts' words and a signed 64-bit key of each; see UNSPACED for what counts as a word."""
     words = Words(pc.utf8_lower(texts.cast(pa.string())), ALPHANUMERIC, lower=False)
-    begins = (words.data & 0xC0) != 0x80
-    characters = np.append(np.flatnonzero(begins), np.full(STEM_CHARACTERS, len(words.data)))
-    before = np.concatenate([[0], np.cumsum(begins)])[words.start]
-    end = np.minimum(words.end, characters[np.minimum(before + STEM_CHARACTERS, len(characters) - 1)])
-    return words, words.span_keys(words.start, end).view(np.int64)
+    if len(words):
+        _cut_unspaced(words)
+    return words, words.key.view(np.int64)
 
 
 class ToxicityModel:
-    """Scores of toxic stems, with the labelled sample they were learned from."""
+    """Scores of toxic words, with the labelled sample they were learned from."""
 
-    def __init__(self, stems: np.ndarray, scores: np.ndarray):
-        by = np.argsort(stems)
-        self.stems, self.scores = stems[by], scores[by]
+    def __init__(self, terms: np.ndarray, scores: np.ndarray):
+        by = np.argsort(terms)
+        self.terms, self.scores = terms[by], scores[by]
 
     def passages(self, texts: pa.Array) -> list[pa.Array]:
         """Words of each text, and its maximal segments of positive total score, in text order."""
-        words, keys = _stems(texts)
+        words, keys = _terms(texts)
         found = np.zeros(0, np.int64)
-        if len(self.stems):
-            at = np.minimum(np.searchsorted(self.stems, keys), len(self.stems) - 1)
-            found = np.flatnonzero(self.stems[at] == keys)
+        if len(self.terms):
+            at = np.minimum(np.searchsorted(self.terms, keys), len(self.terms) - 1)
+            found = np.flatnonzero(self.terms[at] == keys)
         rows, sizes = [], np.zeros(words.n_docs, np.int64)
         if len(found):
             docs = words.doc[found]
@@ -93,40 +118,40 @@ def _labelled(labels: DataFrame, sample: int) -> tuple[np.ndarray, np.ndarray]:
     return ids[by], toxic[by]
 
 
-def _stem_counts(docs: DataFrame, ids: np.ndarray, toxic: np.ndarray) -> DataFrame:
-    """How many documents have each stem: of all, of the clean and of the toxic labelled ones."""
-    schema = "stem long, n long, clean long, toxic long"
+def _term_counts(docs: DataFrame, ids: np.ndarray, toxic: np.ndarray) -> DataFrame:
+    """How many documents have each word: of all, of the clean and of the toxic labelled ones."""
+    schema = "term long, n long, clean long, toxic long"
 
     def count(batches):
         for piece in slices(batches, "text"):
-            words, keys = _stems(piece.column(1))
+            words, keys = _terms(piece.column(1))
             own = piece.column(0).cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False)
             label = np.full(len(own), -1)
             if len(ids):
                 at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
                 label = np.where(ids[at] == own, toxic[at], -1)
-            # A document counts once for each of its stems, however often it repeats them.
+            # A document counts once for each of its words, however often it repeats them.
             by = np.lexsort((keys, words.doc))
             once = by[np.append(True, (np.diff(keys[by]) != 0) | (np.diff(words.doc[by]) != 0))[: len(by)]]
-            stems, which = np.unique(keys[once], return_inverse=True)
+            terms, which = np.unique(keys[once], return_inverse=True)
             kinds = label[words.doc[once]]
-            counts = [np.bincount(which[chosen], minlength=len(stems)).astype(np.int64) for chosen in (slice(None), kinds == 0, kinds == 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (stems, *counts)], names=["stem", "n", "clean", "toxic"])
+            counts = [np.bincount(which[chosen], minlength=len(terms)).astype(np.int64) for chosen in (slice(None), kinds == 0, kinds == 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (terms, *counts)], names=["term", "n", "clean", "toxic"])
 
     rows = docs.select("doc_id", "text").mapInArrow(count, schema)
-    return rows.groupBy("stem").agg(*(F.sum(c).alias(c) for c in ("n", "clean", "toxic")))
+    return rows.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("n", "clean", "toxic")))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 50_000, prior_words: float = 5_000.0, certainty: float = 1.64, margin: float = 2.0, max_stems: int = 200_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 50_000, prior_words: float = 5_000.0, certainty: float = 1.64, margin: float = 2.0, max_terms: int = 200_000) -> ToxicityModel:
     """Learn which words mark toxic documents.
 
-    A stem's log-odds compare its rate in toxic and in clean labelled documents, both with a Dirichlet
+    A word's log-odds compare its rate in toxic and in clean labelled documents, both with a Dirichlet
     prior of `prior_words` words spread as in all documents. What counts is the lower bound: log-odds
     minus `certainty` standard deviations, and minus `margin`, so that words which toxic documents
-    merely use a little more often don't add up. Stems above 0 make up the model, the `max_stems`
+    merely use a little more often don't add up. Words above 0 make up the model, the `max_terms`
     highest at most. Labels come from at most `sample` documents; the prior counts every document.
     """
-    counts = written(_stem_counts(docs, *_labelled(labels, sample)), "stem-counts")
+    counts = written(_term_counts(docs, *_labelled(labels, sample)), "term-counts")
     n, clean, toxic = (x or 0 for x in counts.agg(F.sum("n"), F.sum("clean"), F.sum("toxic")).first())
     if not (clean and toxic):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0))
@@ -136,9 +161,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 50_000, pri
         return F.log((F.col(column) + prior) / (total + prior_words - F.col(column) - prior))
 
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    scored = counts.select("stem", (odds("toxic", toxic) - odds("clean", clean) - certainty * spread - margin).alias("score"))
-    best = scored.where("score > 0").orderBy(F.desc("score"), "stem").limit(max_stems).toArrow()
-    return ToxicityModel(best["stem"].to_numpy(), best["score"].to_numpy())
+    scored = counts.select("term", (odds("toxic", toxic) - odds("clean", clean) - certainty * spread - margin).alias("score"))
+    best = scored.where("score > 0").orderBy(F.desc("score"), "term").limit(max_terms).toArrow()
+    return ToxicityModel(best["term"].to_numpy(), best["score"].to_numpy())
 
 
 def find_passages(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None, text: str = "text") -> DataFrame:

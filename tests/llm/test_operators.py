@@ -223,3 +223,12 @@ def test_toxic_passages(spark, docs, empty):
     assert all((row.score >= 0.3) == (row.doc_id % 5 == 0) for row in found)
     assert toxicity.remove_toxic(docs, data, labels).count() == len(TEXTS)
     assert {row.score < 0.3 for row in toxicity.score_toxicity(docs, empty, labels.where("false")).collect()} == {True}
+
+
+@pytest.mark.parametrize(("insult", "harmless"), [(" grumblefish", " grumbled"), ("的一是不蠢鱼了人", "的一是不在我了人"), ("กขคงปลาโง่", "กขคงจฉชซ")])
+def test_toxic_words_count_whole(spark, insult, harmless):
+    """Made-up insults that begin like harmless words, or stand inside a run without spaces."""
+    rows = [(i, " ".join(f"{(i * k) % 4999}" for k in range(200)) + " " + (insult if i % 5 == 0 else harmless)) for i in range(400)]
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = data.selectExpr("doc_id", "cast(doc_id % 5 = 0 as int) as toxic").where("doc_id < 300")
+    assert all((row.score >= 0.3) == (row.doc_id % 5 == 0) for row in toxicity.score_toxicity(data, data, labels).collect())

@@ -55,21 +55,26 @@ def host_links(pages: DataFrame) -> DataFrame:
     return counted.join(totals, "source").select("source", "target", (F.col("n") / F.col("all")).alias("weight"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 12, rounds_per_table: int = 4) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, rounds_per_table: int = 4) -> DataFrame:
     """Personalised PageRank of each `kind`: `kind`, `host`, `rank`, from seeds of the same columns.
 
     `links` has `kind`, `source`, `target` and `weight`. Each round passes `damping` of every rank along
     its links and tops the seeds up with the rest. Ranks are summed per task before they are shuffled.
-    Every few rounds are written, so that plans stay short and a lost executor costs little.
+    Every few rounds are written, so that plans stay short and a lost executor costs little. It ends when
+    the ranks have changed since the last table by at most `tolerance` of the seeds' total.
     """
     base = seeds.select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank"))
-    ranks = seeds
-    for number in range(1, rounds + 1):
-        passed = links.join(ranks.withColumnRenamed("host", "source"), ["kind", "source"])
-        passed = passed.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("weight") * damping).alias("rank"))
-        ranks = passed.union(base).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if number % rounds_per_table == 0 or number == rounds:
-            ranks = written(ranks, "host-ranks")
+    total = seeds.agg(F.sum("rank")).first()[0] or 0.0
+    ranks, change = seeds, total
+    while change > tolerance * total:
+        before = ranks.select("kind", "host", (-F.col("rank")).alias("rank"))
+        for _ in range(rounds_per_table):
+            passed = links.join(ranks.withColumnRenamed("host", "source"), ["kind", "source"])
+            passed = passed.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("weight") * damping).alias("rank"))
+            ranks = passed.union(base).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = written(ranks, "host-ranks")
+        moved = ranks.union(before).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        change = moved.agg(F.sum(F.abs("rank"))).first()[0] or 0.0
     return ranks
 
 

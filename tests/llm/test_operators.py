@@ -117,6 +117,13 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert url_trust.judge_urls(pages.where("false"), rules).count() == 0
 
 
+def test_trust_spreads_until_it_settles(spark):
+    links = spark.range(30).selectExpr("'trust' as kind", "concat('h', id) as source", "concat('h', id + 1) as target", "1.0D as weight")
+    seeds = spark.createDataFrame([("trust", "h0", 1.0)], "kind string, host string, rank double")
+    found = {row.host: row.rank for row in url_trust.propagate(links, seeds).collect()}
+    assert found == {f"h{i}": pytest.approx(0.15 * 0.85**i, abs=2e-4) for i in range(31)}
+
+
 def test_repeated_parts_of_texts(docs, empty):
     for row in repetition.measure_repetition(docs).collect():
         words = SPACES.findall(row.text or "")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import (CVE_RE, CVE_RECORD_URL, MONTHS, WS, normalize_date, iso_text,
                                    resolve_url, strip_ws, url_type)
 from quarry.operators.html import (glued, has_class, inside_any, is_elem, owner, page_nodes,
-                                   raw_joined, with_scope)
+                                   raw_joined, read_nodes, with_scope, written_nodes)
 
 KEY = ["page_id"]
 
@@ -29,16 +29,29 @@ META_DATE_PROPERTIES = ["article:published_time"]
 META_DATE_NAMES = ["date", "publish-date"]
 
 
+def with_html(stored: DataFrame) -> DataFrame:
+    """Stored fetches whose html is neither null nor empty."""
+    return stored.filter(F.col("html").isNotNull() & (F.col("html") != ""))
+
+
 def usable_pages(advisory_html: DataFrame) -> DataFrame:
     """Stored fetches with html, one row per page_id (copies of a page_id collapse map-side)."""
-    return (advisory_html.filter(F.col("html").isNotNull() & (F.col("html") != ""))
-            .dropDuplicates(KEY))
+    return with_html(advisory_html).dropDuplicates(KEY)
 
 
 def advisory_nodes(pages: DataFrame) -> DataFrame:
     """Node table of the advisory pages with the main scope and the text piece of each token."""
-    nodes = with_scope(page_nodes(pages, KEY), KEY)
-    return nodes.withColumn("piece", strip_ws(F.col("text")))
+    return scoped(page_nodes(pages, KEY))
+
+
+def scoped(nodes: DataFrame) -> DataFrame:
+    """Page nodes with what the functions below need besides: the main scope and each text without edge blanks."""
+    return with_scope(nodes, KEY).withColumn("piece", strip_ws(F.col("text")))
+
+
+def stored_nodes(pages: DataFrame) -> DataFrame:
+    """The node table of the pages, taken apart once and written: for jobs that read it more than once."""
+    return scoped(read_nodes(written_nodes(pages, KEY), KEY))
 
 
 def _in_scope_open(flag: Column) -> Column:
@@ -199,17 +212,17 @@ def li_texts(nodes: DataFrame) -> DataFrame:
     """Each anchor's nearest list item and that item's glued text (nested lists included, the
     text of all anchors left out): one row per (page_id, a_pos) of an anchor inside an item.
 
-    A text token at list depth d belongs to the open item at every level 1..d, and an anchor to
-    the open item of its own depth; items of one level do not nest, so each level is one ordered
+    A text token inside d nested items belongs to the open item at every level 1..d, and an anchor to
+    the innermost one; items of one level do not nest, so each level is one ordered
     sweep and one grouped pass, without pairing anchors with items.
     """
     is_a = (F.col("kind") == "open") & (F.col("tag") == "a")
     is_li = (F.col("kind") == "open") & (F.col("tag") == "li")
     n = nodes.withColumn("_in_a", inside_any(is_a, KEY))
     text = (F.col("kind") == "text") & ~F.col("_in_a")
-    rows = n.filter((is_li | is_a | text) & (F.col("list_depth") > 0))
-    rows = rows.withColumn("_lvl", F.when(text, F.sequence(F.lit(1), F.col("list_depth")))
-                           .otherwise(F.array(F.col("list_depth"))))
+    rows = n.filter((is_li | is_a | text) & (F.col("item_depth") > 0))
+    rows = rows.withColumn("_lvl", F.when(text, F.sequence(F.lit(1), F.col("item_depth")))
+                           .otherwise(F.array(F.col("item_depth"))))
     rows = rows.select(*KEY, "pos", "kind", "tag", "end", "piece", F.explode("_lvl").alias("lvl"))
     w = Window.partitionBy(*KEY, "lvl").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     item = (F.col("kind") == "open") & (F.col("tag") == "li")
@@ -309,5 +322,4 @@ def body_text(paras: DataFrame) -> DataFrame:
 
 def extract_nodes(advisory_html: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Usable pages and their node table."""
-    pages = usable_pages(advisory_html)
-    return pages, advisory_nodes(pages.select(*KEY, "html"))
+    return usable_pages(advisory_html), advisory_nodes(with_html(advisory_html).select(*KEY, "html"))

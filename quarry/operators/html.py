@@ -1,32 +1,29 @@
-"""HTML as tables: tokens, element spans, content scope and element text, with built-in functions.
+"""HTML as tables: tokens, element spans, content scope and element text.
 
 A page is one row. ``page_tokens`` splits it with one regular expression into ordered tokens
 (open tag, close tag, text; comments, script, style and declarations are dropped as whole
-tokens). ``page_nodes`` adds, for every open tag, the position of the token where the element
-ends, using only window functions over the page:
-
-* ordinary elements pair an open with the next close of the same tag at the same nesting level
-  (``lead`` over ``(page, tag, level)``);
-* ``li`` ends at the next ``li`` event of its own list level, or where its list closes;
-* ``p`` ends at the next ``p`` open or close, or where its parent ends;
-* an element never closed ends where its parent ends (parent = innermost paired element).
-
-The page key columns are the window partition. Pages are deduplicated (a hash aggregate) before
-tokenising, and Spark keeps that hash partitioning through ``posexplode``, so every window here
-and every per-page aggregate afterwards runs without another exchange. Nothing builds pairs of
-tokens: containment tests are running maxima and "latest start" sweeps in document order.
+tokens). Where each element ends depends on everything that is open around it, which no join or
+window states for crossed, missing and stray end tags. So one short function walks over each page's
+tag names with a stack, in batches inside the tasks; everything else is built-in functions.
+
+The page key columns are the window partition. Nothing builds pairs of tokens: containment tests are
+running maxima and "latest start" sweeps in document order.
 """
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.text import WS, decode_entities, strip_ws
+from quarry.session import run_folder
 
 # One token per match: comment | script | style | declaration | tag (quoted values may hold '>') | text.
 TOKEN_RE = "|".join([
@@ -43,6 +40,13 @@ ATTR_VALUE_RE = r"(?s)^[^=]*=\s*(?:\"([^\"]*)\"|'([^']*)'|(.*))$"
 # Elements without content.
 VOID_TAGS = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"]
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Start tags that end an open paragraph.
+BLOCKS = frozenset(["address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer",
+                    "form", "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul",
+                    *HEADINGS])
+# What is known of each token's place on its page.
+PLACE = ["pos", "end", "parent", "item_depth"]
 # Attributes the extraction jobs read.
 ATTRS = ["id", "class", "href", "name", "property", "content"]
 
@@ -51,92 +55,161 @@ _CUR = Window.currentRow
 
 
 def _attr(attrs: Column, name: str) -> Column:
-    return F.get(F.filter(attrs, lambda a: a["n"] == name), 0)["v"]
+    return F.get(F.filter(attrs, lambda a: a["name"] == name), 0)["value"]
+
+
+def _tag_names(raw: Column) -> Column:
+    """For each token the name of its tag: 'b' or '/b', 'b/' if it closes itself, '' for text, null for the rest."""
+    def name(t: Column) -> Column:
+        tag = F.lower(F.regexp_extract(t, r"^<(/?[A-Za-z][^\s/>]*)", 1))
+        skipped = t.rlike(r"(?is)^<(?:!|\?|script\b|style\b)")
+        return F.when(skipped, F.lit(None)).when((tag != "") & t.endswith("/>"), F.concat(tag, F.lit("/"))).otherwise(tag)
+    return F.transform(raw, name)
+
+
+def place_elements(tags: list[str | None]) -> tuple[list, list, list, list]:
+    """Where the elements and texts of one page stand, by keeping the open elements in a stack.
+
+    ``tags`` are the tag names of the page's tokens. An end tag closes the latest open element of its
+    name with everything inside it, and is ignored if there is none. ``BLOCKS`` end an open ``p``; ``p``,
+    ``li`` and ``table`` end an open heading; ``li`` ends the open item of its own list.
+
+    Elements and texts are numbered together from 1, other tokens have nulls. Returned for each token: its
+    number, the first number beyond its element (its own for an element without content), the number of
+    the innermost element around it (0 if none), and how many list items are open, its own included.
+    """
+    numbers, ends, parents, items = ([None] * len(tags) for _ in range(4))
+    around: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
+    count = 0
+
+    def close(names: Collection[str], within: Collection[str] = ()) -> None:
+        if any(opened[n] for n in names):
+            for i in range(len(around) - 1, -1, -1):
+                if around[i][0] in within:
+                    return
+                if around[i][0] in names:
+                    for name, start in around[i:]:
+                        ends[start] = count + 1
+                        opened[name] -= 1
+                    del around[i:]
+                    return
+
+    for at, tag in enumerate(tags):
+        if tag is None:
+            continue
+        name = tag.strip("/")
+        if tag[:1] == "/":
+            close((name,))
+            continue
+        if name in BLOCKS:
+            close(("p",))
+        if name in ("p", "li", "table"):
+            close(HEADINGS)
+        if name == "li":
+            close(("li",), within=("ul", "ol"))
+        count += 1
+        numbers[at], parents[at] = count, numbers[around[-1][1]] if around else 0
+        if name and (tag[-1] == "/" or name in VOID_TAGS):
+            ends[at] = count
+        elif name:
+            around.append((name, at))
+            opened[name] += 1
+        items[at] = opened["li"]
+    for _, start in around:
+        ends[start] = count + 1
+    return numbers, ends, parents, items
+
+
+@F.pandas_udf(T.StructType([T.StructField(n, T.ArrayType(T.IntegerType())) for n in PLACE]))
+def _places(tags: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([place_elements(list(page)) for page in tags], columns=PLACE)
 
 
 def page_tokens(pages: DataFrame, keys: list[str], html: str = "html") -> DataFrame:
-    """Ordered tokens of each page: keys, pos, kind (open/close/text), tag, void, attributes, text."""
-    # An empty text ends every page, so that one of only comments or scripts still has a token.
-    raw_tokens = F.concat(F.regexp_extract_all(F.col(html), F.lit(TOKEN_RE), 0), F.array(F.lit("")))
-    t = pages.select(*keys, F.posexplode(raw_tokens).alias("pos", "raw"))
-    raw = F.col("raw")
-    kind = (F.when(raw.rlike(r"(?is)^<(?:!|\?|script\b|style\b)"), F.lit("skip"))
-            .when(raw.rlike(r"^</[A-Za-z]"), F.lit("close"))
-            .when(raw.rlike(r"^<[A-Za-z]"), F.lit("open"))
-            .otherwise(F.lit("text")))
-    t = t.withColumn("kind", kind).filter(F.col("kind") != "skip")
-    tag = F.when(F.col("kind") != "text", F.lower(F.regexp_extract(raw, r"^</?([A-Za-z][^\s/>]*)", 1)))
-    t = t.withColumn("tag", tag)
-    is_open = F.col("kind") == "open"
+    """Elements and texts of each page: keys, raw token, tag ('' for text), pos, end, parent and item_depth.
+
+    Rows alike in ``keys`` are copies of one page.
+    """
+    # An empty text ends every page, so that one of only comments or scripts still has a row.
+    raw = F.concat(F.regexp_extract_all(F.col(html), F.lit(TOKEN_RE), 0), F.array(F.lit("")))
+    split = pages.select(*keys, raw.alias("raw"))
+    split = split.select(*keys, "raw", _tag_names(F.col("raw")).alias("tag"))
+    placed = split.select(*keys, "raw", "tag", _places("tag").alias("_at"))
+    names = ["raw", "tag", *PLACE]
+    # Pages are dealt out by key once, as arrays; Spark keeps that through the explode, so no window or
+    # aggregate over a page's tokens moves them again. Python steps don't keep it, so this comes after.
+    rows = placed.select(*keys, "raw", "tag", "_at.*").dropDuplicates(keys)
+    rows = rows.select(*keys, F.explode(F.arrays_zip(*names)).alias("t"))
+    return rows.filter(F.col("t.pos").isNotNull()).select(*keys, *[F.col("t")[n].alias(n) for n in names])
+
+
+def attributes(raw: Column) -> Column:
+    """Attributes of an open tag in written order: ``name`` in lower case, and ``value`` as written ('' without one)."""
     body = F.regexp_replace(F.regexp_replace(raw, r"^<[A-Za-z][^\s/>]*", ""), r"/?>$", "")
-    pairs = F.transform(
+    return F.transform(
         F.regexp_extract_all(body, F.lit(ATTR_RE), 0),
         lambda a: F.struct(
-            F.lower(F.regexp_extract(a, r"^([^\s=]+)", 1)).alias("n"),
+            F.lower(F.regexp_extract(a, r"^([^\s=]+)", 1)).alias("name"),
             F.when(a.rlike("="), F.concat(F.regexp_extract(a, ATTR_VALUE_RE, 1),
                                           F.regexp_extract(a, ATTR_VALUE_RE, 2),
                                           F.regexp_extract(a, ATTR_VALUE_RE, 3)))
-            .otherwise(F.lit("")).alias("v")))
-    wanted = F.filter(pairs, lambda a: a["n"].isin(*ATTRS))
-    decoded = F.transform(wanted, lambda a: F.struct(a["n"].alias("n"), decode_entities(a["v"]).alias("v")))
-    t = t.withColumn("attrs", F.when(is_open, decoded))
-    void = is_open & (F.col("tag").isin(*VOID_TAGS) | raw.endswith("/>"))
-    text = F.when(F.col("kind") == "text", decode_entities(F.regexp_replace(raw, "\r\n?", "\n")))
-    return t.select(
-        *keys, F.col("pos").cast("int").alias("pos"), "kind", "tag",
-        F.coalesce(void, F.lit(False)).alias("void"),
-        *[_attr(F.col("attrs"), a).alias("a_" + a) for a in ATTRS],
-        text.alias("text"))
+            .otherwise(F.lit("")).alias("value")))
+
+
+def _decoded(attrs: Column) -> Column:
+    return F.transform(attrs, lambda a: F.struct(a["name"].alias("name"), decode_entities(a["value"]).alias("value")))
 
 
 def page_nodes(pages: DataFrame, keys: list[str], html: str = "html") -> DataFrame:
-    """Tokens plus ``end``: for each open tag, the position of the token where its element ends."""
+    """Elements and texts of each page in document order, with the attributes that jobs read.
+
+    ``pos`` counts both from 1. An element holds what stands after its own ``pos`` and before its ``end``.
+    """
+    t = page_tokens(pages, keys, html)
+    is_open = F.col("tag") != ""
+    attrs = _decoded(F.filter(attributes(F.col("raw")), lambda a: a["name"].isin(*ATTRS)))
+    t = t.withColumn("attrs", F.when(is_open, attrs))
+    t = t.select(*keys, "pos", F.when(is_open, F.lit("open")).otherwise(F.lit("text")).alias("kind"),
+                 F.when(is_open, F.regexp_replace("tag", "/$", "")).alias("tag"), "end",
+                 *[_attr(F.col("attrs"), a).alias("a_" + a) for a in ATTRS],
+                 F.when(~is_open, decode_entities(F.regexp_replace("raw", "\r\n?", "\n"))).alias("text"), "item_depth")
+    return t.select(*keys, "pos", "kind", "tag", F.col("end").eqNullSafe(F.col("pos")).alias("void"), "end",
+                    *["a_" + a for a in ATTRS], class_tokens(F.col("a_class")).alias("classes"), "text", "item_depth")
+
+
+def written_nodes(pages: DataFrame, keys: list[str], html: str = "html") -> DataFrame:
+    """Every page taken apart once, into a new table that later jobs read instead of the html.
+
+    Columns: keys, pos, parent, tag, attributes, text, end, item_depth. The table is stored in buckets by
+    ``keys``, sorted by page and position, so that jobs read a page's nodes together without moving them.
+    A text is kept with its white space, entities decoded; of a repeated attribute only the first is kept.
+    """
+    spark = pages.sparkSession
     t = page_tokens(pages, keys, html)
-    kind, tag, pos = F.col("kind"), F.col("tag"), F.col("pos")
-    is_open, is_close = kind == "open", kind == "close"
-    generic = tag.isNotNull() & ~tag.isin("p", "li", *VOID_TAGS) & ~F.col("void")
-
-    w_tag = Window.partitionBy(*keys, "tag").orderBy("pos")
-    t = t.withColumn("_lvl", F.sum(F.when(generic & is_open, 1).when(generic & is_close, -1).otherwise(0))
-                     .over(w_tag.rowsBetween(_UNB, _CUR)))
-    t = t.withColumn("_p_next", F.when((tag == "p") & is_open, F.lead("pos").over(w_tag)))
-    t = t.withColumn("_pkey", F.when(generic & is_open, F.col("_lvl"))
-                     .when(generic & is_close, F.col("_lvl") + 1))
-    w_pair = Window.partitionBy(*keys, "tag", "_pkey").orderBy("pos")
-    t = (t.withColumn("_nk", F.lead("kind").over(w_pair))
-         .withColumn("_np", F.lead("pos").over(w_pair))
-         .withColumn("_pk", F.lag("kind").over(w_pair)))
-    gend = F.when(generic & is_open & (F.col("_nk") == "close"), F.col("_np"))
-    t = t.withColumn("_gend", gend)
-    mclose = generic & is_close & (F.col("_pk") == "open")
-    is_list = tag.isin("ul", "ol")
-    w_doc = Window.partitionBy(*keys).orderBy("pos").rowsBetween(_UNB, _CUR)
-    t = (t.withColumn("_gdepth", F.sum(F.when(F.col("_gend").isNotNull(), 1).when(mclose, -1).otherwise(0))
-                      .over(w_doc))
-         .withColumn("_ldepth", F.sum(F.when(is_list & F.col("_gend").isNotNull(), 1)
-                                      .when(is_list & mclose, -1).otherwise(0)).over(w_doc))
-         .withColumn("_mclose", mclose)
-         .withColumn("_page_end", F.max("pos").over(Window.partitionBy(*keys)) + 1))
-    consumer = is_open & ~F.col("void") & F.col("_gend").isNull()
-    t = t.withColumn("_dkey", F.when(is_open & (F.col("_gend").isNotNull() | consumer), F.col("_gdepth")))
-    w_d = Window.partitionBy(*keys, "_dkey").orderBy("pos").rowsBetween(_UNB, _CUR)
-    t = t.withColumn("_parent_end", F.when(consumer, F.last("_gend", ignorenulls=True).over(w_d)))
-    li_key = (F.when((tag == "li") & (is_open | is_close), F.col("_ldepth"))
-              .when(is_list & F.col("_mclose"), F.col("_ldepth") + 1))
-    t = t.withColumn("_likey", li_key)
-    w_li = Window.partitionBy(*keys, "_likey").orderBy("pos")
-    t = t.withColumn("_li_next", F.when((tag == "li") & is_open, F.lead("pos").over(w_li)))
-    parent_end = F.coalesce(F.col("_parent_end"), F.col("_page_end"))
-    end = (F.when(is_open & F.col("void"), pos)
-           .when(is_open & F.col("_gend").isNotNull(), F.col("_gend"))
-           .when(is_open & (tag == "p"), F.least(F.col("_p_next"), parent_end))
-           .when(is_open & (tag == "li"), F.least(F.col("_li_next"), parent_end))
-           .when(is_open, parent_end))
-    cls_tokens = F.when(F.col("a_class").isNotNull(),
-                        F.filter(F.split(strip_ws("a_class"), WS + "+"), lambda x: x != ""))
-    return t.select(*keys, "pos", "kind", "tag", "void", end.alias("end"),
-                    *["a_" + a for a in ATTRS], cls_tokens.alias("classes"), "text",
-                    F.col("_ldepth").alias("list_depth"))
+    is_open = F.col("tag") != ""
+    first = F.filter(attributes(F.col("raw")), lambda a, i: F.array_position(
+        F.transform(attributes(F.col("raw")), lambda b: b["name"]), a["name"]) == i + 1)
+    rows = t.select(*keys, "pos", "parent", F.when(is_open, F.regexp_replace("tag", "/$", "")).alias("tag"),
+                    F.when(is_open, _decoded(first)).alias("attributes"),
+                    F.when(~is_open, decode_entities(F.col("raw"))).alias("text"), "end", "item_depth")
+    path = run_folder(spark, "page_nodes")
+    name = "page_nodes_" + path.rsplit("-", 1)[-1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.write.bucketBy(buckets, *keys).sortBy(*keys, "pos").format("parquet").option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
+def read_nodes(table: DataFrame, keys: list[str]) -> DataFrame:
+    """The nodes of a table that ``written_nodes`` made, in the form of ``page_nodes``."""
+    t = table.select("*", *[_attr(F.col("attributes"), a).alias("a_" + a) for a in ATTRS])
+    return t.select(*keys, "pos", F.when(F.col("tag").isNull(), F.lit("text")).otherwise(F.lit("open")).alias("kind"), "tag",
+                    F.col("end").eqNullSafe(F.col("pos")).alias("void"), "end", *["a_" + a for a in ATTRS],
+                    class_tokens(F.col("a_class")).alias("classes"), F.regexp_replace("text", "\r\n?", "\n").alias("text"), "item_depth")
+
+
+def class_tokens(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.filter(F.split(strip_ws(value), WS + "+"), lambda x: x != ""))
 
 
 def has_class(name: str) -> Column:

@@ -17,6 +17,12 @@ ADVISORY_HTML = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+ODD_MARKUP_HTML = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("html", T.StringType()),
+])
+
 LISTING_HTML = T.StructType([
     T.StructField("crawl_id", T.LongType()),
     T.StructField("section", T.StringType()),
@@ -81,6 +87,7 @@ GOLDEN_RECORDS = T.StructType([
 
 SCHEMAS = {
     "advisory_html": ADVISORY_HTML,
+    "odd_markup_html": ODD_MARKUP_HTML,
     "listing_html": LISTING_HTML,
     "quote_html": QUOTE_HTML,
     "cve_json": CVE_JSON,

@@ -24,6 +24,7 @@ def odd(data_dir) -> str:
 def spark():
     builder = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
@@ -34,6 +35,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def caches_freed(request):
+    """Jobs may leave filled caches behind, as their results are read later; no test keeps those of another."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -1,13 +1,16 @@
 """A small tree builder on Python's html.parser, used as a brute-force reference in tests.
 
 It applies the same element rules as the Spark model: void elements have no content, an
-unclosed p ends at the next p, an unclosed li at the next li of its list, and a close tag
-closes every element opened after its matching open.
+unclosed p ends at the next block, an unclosed heading at the next p, li or table, an unclosed li
+at the next li of its list, and a close tag closes every element opened after its matching open.
 """
 from html.parser import HTMLParser
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
+HEADINGS = ["h1", "h2", "h3", "h4", "h5", "h6"]
+BLOCKS = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form",
+          "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul", *HEADINGS}
 
 
 class Node:
@@ -48,10 +51,12 @@ class Builder(HTMLParser):
         first = {}
         for k, v in attrs:
             first.setdefault(k, v if v is not None else "")
-        if tag == "p":
-            self._close_open("p", stop={"#root"})
+        if tag in BLOCKS:
+            self._close_open({"p"}, stop={"#root"})
+        if tag in ("p", "li", "table"):
+            self._close_open(set(HEADINGS), stop={"#root"})
         if tag == "li":
-            self._close_open("li", stop={"ul", "ol", "#root"})
+            self._close_open({"li"}, stop={"ul", "ol", "#root"})
         node = Node(tag, first, self.stack[-1])
         self.stack[-1].children.append(node)
         if tag not in VOID:
@@ -61,11 +66,11 @@ class Builder(HTMLParser):
         node = Node(tag, dict((k, v or "") for k, v in attrs), self.stack[-1])
         self.stack[-1].children.append(node)
 
-    def _close_open(self, tag, stop):
+    def _close_open(self, tags, stop):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag in stop:
                 return
-            if self.stack[i].tag == tag:
+            if self.stack[i].tag in tags:
                 del self.stack[i:]
                 return
 

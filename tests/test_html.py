@@ -1,10 +1,12 @@
 """The Spark HTML model against a brute-force tree built with Python's html.parser."""
+import re
 from urllib.parse import urljoin
 
 import pyarrow.parquet as pq
 import pytest
 
 from quarry.operators import advisory as A
+from quarry.operators.html import read_nodes, written_nodes
 from quarry.plans import extract
 from tests.html_reference import container, parse
 
@@ -64,7 +66,6 @@ def test_made_up_edge_page(spark, scratch):
 
 
 def test_cve_mentions(spark, sf001, pages):
-    import re
     pattern = re.compile(r"CVE-[0-9]{4}-[0-9]{4,}")
     want = {}
     for pid, h in pages.items():
@@ -99,20 +100,20 @@ def _url_type(url):
     return "ADVISORY"
 
 
+def _type(html, url):
+    _, scope = container(parse(html))
+    label = next((n for n in scope.walk()
+                  if {"alert-type", "advisory-type"} & set(n.classes()) or "type" in (n.attrs.get("class") or "")), None)
+    text = label.glued().upper() if label is not None else None
+    if text is not None and not ("RELEASE" in text or "DATE" in text or len(text) >= 30):
+        return text, "label"
+    return _url_type(url), "url"
+
+
 def test_advisory_type(spark, sf001, pages):
     urls = {r["page_id"]: r["url"] for r in
             pq.read_table(f"{sf001}/advisory_html.parquet", columns=["page_id", "url"]).to_pylist()}
-    want = {}
-    for pid, h in pages.items():
-        _, scope = container(parse(h))
-        label = next((n for n in scope.walk()
-                      if {"alert-type", "advisory-type"} & set(n.classes()) or "type" in (n.attrs.get("class") or "")),
-                     None)
-        text = label.glued().upper() if label is not None else None
-        if text is not None and not ("RELEASE" in text or "DATE" in text or len(text) >= 30):
-            want[pid] = (text, "label")
-        else:
-            want[pid] = (_url_type(urls[pid]), "url")
+    want = {pid: _type(h, urls[pid]) for pid, h in pages.items()}
     got = {r.page_id: (r.advisory_type, r.source) for r in extract.advisory_type(spark, sf001).collect()}
     assert got == want
 
@@ -162,7 +163,6 @@ def _clean_texts(node):
 
 
 def test_paragraphs_and_body(spark, sf001, pages):
-    import re
     bare_id = re.compile(r"CVE-[0-9]{4}-[0-9]{4,}")
     want = {}
     for pid, h in pages.items():
@@ -201,7 +201,6 @@ def _texts_with_parent(node):
 
 def _iso(text):
     import datetime as dt
-    import re
     t = re.sub(r"\s+", " ", text.strip())
     m = re.fullmatch(r"(" + "|".join(_MONTHS) + r") ([0-9]{1,2}), ([0-9]{4})", t)
     parts = None
@@ -219,46 +218,94 @@ def _iso(text):
         return ""
 
 
-def test_release_date(spark, sf001, pages):
-    import re
+def _found_date(html):
     label_date = re.compile(r"(?:Release Date|Published|Date)\s*:?\s*([A-Za-z]+\s+[0-9]{1,2},?\s+[0-9]{4}"
                             r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})", re.I)
     prefix = re.compile(r"^(?:Release Date|Published|Date)\s*:?\s*", re.I)
     early = re.compile(r"\b(?:" + "|".join(_MONTHS) + r")\s+[0-9]{1,2},?\s+[0-9]{4}\b")
-    want = {}
-    for pid, h in pages.items():
-        root = parse(h.replace("\r\n", "\n").replace("\r", "\n"))
-        _, scope = container(root)
-        found = None
-        first = next(((t, parent) for t, parent in _texts_with_parent(scope)
-                      if re.search("release date", t, re.I)), None)
-        if first is not None:
-            m = label_date.search(first[1].glued())
-            if m and m.group(1):
-                found = m.group(1).strip()
-        if found is None:
-            for pred in (lambda n: n.tag == "div" and "date" in n.classes(),
-                         lambda n: n.tag == "span" and "date" in n.classes(), lambda n: n.tag == "time"):
-                el = next((n for n in scope.walk() if pred(n)), None)
-                if el is not None and prefix.sub("", el.glued()):
-                    found = prefix.sub("", el.glued())
-                    break
-        if found is None:
-            meta = next((n for n in root.walk() if n.tag == "meta" and (
-                n.attrs.get("property") == "article:published_time"
-                or n.attrs.get("name") in ("date", "publish-date"))), None)
-            if meta is not None and meta.attrs.get("content"):
-                found = meta.attrs["content"]
-        if found is None:
-            m = early.search("".join(scope.texts())[:1000])
-            if m:
-                found = m.group(0)
-        original = (found or "").strip()
-        want[pid] = (original, _iso(original))
+    root = parse(html.replace("\r\n", "\n").replace("\r", "\n"))
+    _, scope = container(root)
+    first = next(((t, parent) for t, parent in _texts_with_parent(scope) if re.search("release date", t, re.I)), None)
+    if first is not None:
+        m = label_date.search(first[1].glued())
+        if m and m.group(1):
+            return m.group(1).strip()
+    for pred in (lambda n: n.tag == "div" and "date" in n.classes(),
+                 lambda n: n.tag == "span" and "date" in n.classes(), lambda n: n.tag == "time"):
+        el = next((n for n in scope.walk() if pred(n)), None)
+        if el is not None and prefix.sub("", el.glued()):
+            return prefix.sub("", el.glued()).strip()
+    meta = next((n for n in root.walk() if n.tag == "meta" and (
+        n.attrs.get("property") == "article:published_time" or n.attrs.get("name") in ("date", "publish-date"))), None)
+    if meta is not None and meta.attrs.get("content"):
+        return meta.attrs["content"].strip()
+    m = early.search("".join(scope.texts())[:1000])
+    return m.group(0).strip() if m else ""
+
+
+def test_release_date(spark, sf001, pages):
+    want = {pid: (_found_date(h), _iso(_found_date(h))) for pid, h in pages.items()}
     got = {r.page_id: (r.release_original, r.release_iso) for r in extract.release_date(spark, sf001).collect()}
     assert got == want
 
 
+def _title(html):
+    _, scope = container(parse(html))
+    return next((n.glued() for n in scope.walk() if n.tag == "h1"), "")
+
+
+def test_fields_of_pages_with_unbalanced_tags(spark, sf001):
+    rows = pq.read_table(f"{sf001}/odd_markup_html.parquet").to_pylist()
+    rows = [r for r in rows if r["html"]]
+    want = {r["page_id"]: (_title(r["html"]), _type(r["html"], r["url"])[0], _found_date(r["html"]), _iso(_found_date(r["html"])))
+            for r in rows}
+    got = {r.page_id: tuple(r)[1:] for r in extract.page_fields_odd_markup(spark, sf001).collect()}
+    assert got == want
+    assert len({title for title, *_ in want.values()}) > len(want) / 3
+
+
+@pytest.mark.parametrize("clean, odd", [
+    ("<h1>One</h1><p>x</p>", "</p></main></ul><h1>One</h2></i></h1></h1><p>x</p>"),
+    ("<main><div class=type>Alert</div><h1>One</h1></main><h1>Two</h1>", "<main><div class=type>Alert</div><h1>One</main><h1>Two"),
+    ("<ul><li><h1>One</h1><p>a</p></li><li>b</li></ul>", "<ul><li><h1>One<p>a<li>b</ul></li>"),
+    ("<h1><b>One</b></h1><p>July 1, 2024</p>", "<h1><b>One</h1></b><p>July 1, 2024"),
+])
+def test_faulty_end_tags_change_no_field(spark, clean, odd):
+    # made-up pages: the same content with balanced and with missing, stray or crossed end tags
+    pages = spark.createDataFrame([(1, clean), (2, odd)], "page_id long, html string")
+    one, two = (tuple(r)[1:] for r in A.page_fields(A.advisory_nodes(pages)).orderBy("page_id").collect())
+    assert one == two
+
+
+def test_node_table_holds_the_tree_and_is_read_without_moving_rows(spark, pages, sf001):
+    def numbered(node, parent, rows):
+        for child in node.children:
+            rows.append((len(rows) + 1, parent, getattr(child, "tag", None), None if hasattr(child, "tag") else child))
+            if hasattr(child, "tag"):
+                numbered(child, len(rows), rows)
+        return rows
+
+    stored = spark.createDataFrame([(i, h) for i, h in pages.items()][:300], "page_id long, html string")
+    table = written_nodes(stored, ["page_id"])
+    got = {}
+    for r in table.filter("text is null or text != ''").orderBy("page_id", "pos").collect():
+        got.setdefault(r.page_id, []).append((r.pos, r.parent, r.tag, r.text))
+    assert got == {i: numbered(parse(re.sub("(?i)<!doctype[^>]*>", "", pages[i])), 0, []) for i in got} and len(got) == 300
+    scoped = A.scoped(read_nodes(table, ["page_id"]))
+    for found in (A.paragraphs(scoped), A.page_fields(scoped)):
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    texts = {(r.page_id, r.p_no): r.text for r in A.paragraphs(scoped).collect()}
+    assert texts == {(r.page_id, r.p_no): r.text for r in A.paragraphs(A.advisory_nodes(stored)).collect()}
+
+
+def test_attributes_in_written_order(spark):
+    # made-up tag: no value, entities, other case, a repeated name
+    stored = spark.createDataFrame([(1, "<a HREF='/x?a&amp;b' hidden id=k href=no>t &lt; 1 < 2</a>")], "page_id long, html string")
+    first, text = written_nodes(stored, ["page_id"]).filter("parent = 1 or pos = 1").orderBy("pos").collect()
+    assert [tuple(a) for a in first.attributes] == [("href", "/x?a&b"), ("hidden", ""), ("id", "k")]
+    assert text.text == "t < 1 < 2"
+
+
 def _text_without_anchors(node):
     for c in node.children:
         if hasattr(c, "tag"):
@@ -269,7 +316,6 @@ def _text_without_anchors(node):
 
 
 def test_cve_descriptions(spark, sf001, pages):
-    import re
     pattern = re.compile(r"CVE-[0-9]{4}-[0-9]{4,}")
     want = {}
     for pid, h in pages.items():

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import strip_ws
 
 DESCRIPTIONS_PATH = "$.containers.cna.descriptions"
+AFFECTED_PATH = "$.containers.cna.affected"
 
 
 def parse_records(cve_json: DataFrame) -> DataFrame:
@@ -70,3 +71,16 @@ def fetch_status(cve_json: DataFrame) -> DataFrame:
     """Per cve_id: whether any fetch is usable (every ID with any fetch row appears)."""
     p = parse_records(cve_json)
     return p.groupBy("cve_id").agg(F.max(F.col("reason").isNull()).alias("has_usable"))
+
+
+def vendors(cve_json: DataFrame) -> DataFrame:
+    """Each CVE with each vendor (stripped, lower case) that its latest record with a list of affected products names."""
+    body = F.try_parse_json("body")
+    affected = F.try_variant_get(body, AFFECTED_PATH, "array<variant>")
+    latest = (cve_json.filter(F.col("http_status") == 200).withColumn("_affected", affected.isNotNull())
+              .filter("_affected").groupBy("cve_id").agg(F.max(F.struct("fetched_at", "body"))["body"].alias("body")))
+    entries = latest.select("cve_id", F.explode(affected).alias("_entry"))
+    vendor = F.try_variant_get("_entry", "$.vendor", "variant")
+    named = entries.filter(F.schema_of_variant(vendor) == "STRING").select(
+        "cve_id", F.lower(strip_ws(F.try_variant_get("_entry", "$.vendor", "string"))).alias("vendor"))
+    return named.filter(F.col("vendor") != "").distinct()

@@ -248,3 +248,16 @@ def quotes(quote_pages: DataFrame, max_pages: int | None = None) -> DataFrame:
                              F.coalesce("has_next", F.lit(False)).alias("has_next")))
     kept = walk(summary_pages, QUOTE_LISTING, (F.col("_rows") == 0) | ~F.col("has_next"), 1, max_pages).select(*k)
     return rows.join(kept, k, "left_semi")
+
+
+def watch(found: DataFrame, times: DataFrame) -> DataFrame:
+    """Presence of discovered URLs (crawl_id, section, url) over each section's crawls, ordered by ``times``
+    (crawl_id, section, at) and then by crawl_id. Grouped minima and maxima, so no URL's crawls are gathered."""
+    crawl = F.struct("at", "crawl_id")
+    seen = found.select(*LISTING, "url").distinct().join(times, LISTING)
+    latest = seen.groupBy("section").agg(F.max(crawl).alias("latest"))
+    per_url = seen.groupBy("section", "url").agg(F.min(crawl).alias("first"), F.max(crawl).alias("last"), F.count(F.lit(1)).alias("n_crawls"))
+    return per_url.join(latest, "section").select(
+        "section", "url", F.col("first.crawl_id").alias("first_crawl_id"), F.col("first.at").alias("first_seen_at"),
+        F.col("last.crawl_id").alias("last_crawl_id"), F.col("last.at").alias("last_seen_at"), "n_crawls",
+        (F.col("last") == F.col("latest")).alias("listed_now"))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.sources.sinks import written
+
 # Buckets of a new keyed store whose first merge names no number.
 STORE_BUCKETS = 64
 _VERSION = re.compile(r"(merge|state)-(\d+)")
@@ -120,6 +122,46 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return _read_buckets(spark, store, state, list(state["merges"]))
 
 
+def replace_table(rows: DataFrame, table: str) -> DataFrame:
+    """Put ``rows`` in the place of all that the table holds, in one step, and return them as written.
+
+    They go to a new folder, which counts from the moment it is complete. Until then, and if the write is cut
+    short, readers get the version before; so ``rows`` may come from the table itself. One writer at a time.
+    """
+    spark = rows.sparkSession
+    versions = [int(n.removeprefix("version-")) for n in _names_in(spark, table) if n.startswith("version-")]
+    rows.write.parquet(f"{table}/version-{max(versions, default=0) + 1}")
+    return current_table(spark, table)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete version of a table, None if there is none yet."""
+    versions = [int(n.removeprefix("version-")) for n in _names_in(spark, table) if n.startswith("version-")]
+    for n in sorted(versions, reverse=True):
+        if path_exists(spark, f"{table}/version-{n}/_SUCCESS"):
+            return spark.read.parquet(f"{table}/version-{n}")
+    return None
+
+
+def with_previous(df: DataFrame, key: str, order: list[str], value: list[str], slices: int | None = None) -> DataFrame:
+    """Every row with ``previous``: a struct of the ``order`` and ``value`` columns of the row before it under
+    the same key, null for the first.
+
+    As in ``count_changes``, the rows of each key, however many, are cut into ordered slices of bounded size. They are
+    written once with their slice, so that both uses see the same cuts. The first row of a slice takes the last
+    one of the slice before.
+    """
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.select(key, *order, *value).repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
+    rows = written(ranged, "ordered_slices")
+    row = F.struct(*order, *value)
+    inner = rows.withColumn("_inner", F.lag(row).over(Window.partitionBy(key, "_slice").orderBy(*order)))
+    ends = rows.groupBy(key, "_slice").agg(F.max(row).alias("_last"))
+    before = ends.withColumn("_before", F.lag("_last").over(Window.partitionBy(key).orderBy("_slice"))).drop("_last")
+    return (inner.join(before, [key, "_slice"]).withColumn("previous", F.coalesce("_inner", "_before"))
+            .drop("_slice", "_inner", "_before"))
+
+
 def count_changes(df: DataFrame, key: str, order: list[str], value: str, slices: int | None = None) -> DataFrame:
     """Per key: how many times ``value`` differs from the previous row's in ``order``.
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.text import CVE_RE, iso_date, strip_ws
+from quarry.functions.text import CVE_RE, content_hash, iso_date, parse_iso_timestamp, strip_ws
 from quarry.operators import cve as C
 from quarry.operators import export as E
+from quarry.operators.topics import topics
 from quarry.plans.store import CVE_LOOKUP_CTE_SQL
 from quarry.session import run_folder
 from quarry.sources import sinks
@@ -201,6 +202,12 @@ def section_quality(spark: SparkSession, table_dir: str) -> DataFrame:
                  F.avg(F.coalesce(F.char_length("body_text"), F.lit(0))).cast("double").alias("mean_body_chars")))
 
 
+def advisory_topics(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """Each exported advisory's theme, one of ``k`` found by the words of title and body, with the theme's main words."""
+    records = E.compact(_export(spark, table_dir))
+    return topics(records.select("url", F.concat_ws("\n", "title", "body_text").alias("text")), k)
+
+
 def approx_distinct_cves_per_month(spark: SparkSession, table_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct CVEs cited per release month (HyperLogLog++, relative error ``rsd``)."""
     export = _export(spark, table_dir).withColumn("month", E.month_of()).filter(F.col("month").isNotNull())
@@ -228,6 +235,19 @@ def cve_enrichment(spark: SparkSession, table_dir: str) -> DataFrame:
                     F.col("description").isNotNull().alias("has_record")))
 
 
+def vendor_vulnerabilities(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per vendor and release year: distinct CVEs cited, advisories citing them, and how many mention KEV.
+
+    Vendors are named by the latest usable record of each CVE; an ID with several counts for each of them."""
+    records = (E.compact(_export(spark, table_dir)).withColumn("year", F.substring(E.valid_release(), 1, 4).cast("int"))
+               .filter(F.col("year").isNotNull())
+               .select("url", "year", E.mentions_kev().alias("kev"), F.explode(F.array_distinct(E.ids())).alias("cve_id")))
+    vendors = C.vendors(read_table(spark, table_dir, "cve_json"))
+    return (records.join(vendors, "cve_id").groupBy("vendor", "year")
+            .agg(F.count_distinct("cve_id").alias("n_cves"), F.count_distinct("url").alias("n_advisories"),
+                 F.count_distinct(F.when(F.col("kev"), F.col("url"))).alias("n_kev_advisories")))
+
+
 def cve_records_missing(spark: SparkSession, table_dir: str) -> DataFrame:
     """Cited CVE IDs without a usable fetched record, with how many records cite them."""
     cited = (E.record_ids(_export(spark, table_dir)).groupBy("cve_id")
@@ -254,14 +274,18 @@ FETCH_PARTS = 32
 
 def export_stale_records(spark: SparkSession, table_dir: str) -> DataFrame:
     """Exported records whose page was stored again after the record was made."""
-    from quarry.functions.text import content_hash, parse_iso_timestamp
-    rec = (E.compact(_export(spark, table_dir))
+    return stale_records(E.compact(_export(spark, table_dir)), read_table(spark, table_dir, "advisory_html"))
+
+
+def stale_records(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Which ``records`` (one per URL) have a newer page in ``stored``, and whether its content differs."""
+    rec = (records
            .select("url", "record_no", parse_iso_timestamp("fetched_at").alias("record_time"))
            .filter(F.col("record_time").isNotNull()))
-    pages = (read_table(spark, table_dir, "advisory_html")
-             .filter(F.col("html").isNotNull() & (F.col("html") != ""))
-             .dropDuplicates(["page_id"])
-             .select("url", "page_id", "fetched_at", content_hash("html").alias("h")))
+    # Hashed before the copies are dropped, so that no html is moved.
+    pages = (stored.filter(F.col("html").isNotNull() & (F.col("html") != ""))
+             .select("url", "page_id", "fetched_at", content_hash("html").alias("h"))
+             .dropDuplicates(["page_id"]))
     parts = F.explode(F.sequence(F.lit(0), F.lit(FETCH_PARTS - 1))).alias("_part")
     j = (pages.withColumn("_part", F.pmod(F.xxhash64("page_id"), F.lit(FETCH_PARTS)).cast("int"))
          .join(rec.select("*", parts), ["url", "_part"]))
@@ -291,6 +315,30 @@ _DUCK_IDS = ("list_filter(list_transform(string_split(coalesce(cve_ids, ''), ','
 _DUCK_VALID = ("(regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
                "AND try_strptime({x}, '%Y-%m-%d') IS NOT NULL)")
 
+VENDOR_VULNERABILITIES_SQL = f"""
+WITH latest AS (
+  SELECT url_key, arg_max(struct_pack(rel, ids, body), record_no) AS r FROM (
+    SELECT record_no, {_DUCK_STRIP.format(x="url")} AS url_key, {_DUCK_STRIP.format(x="release_date")} AS rel,
+           {_DUCK_IDS} AS ids, lower(coalesce(body_text, '')) AS body FROM export_rows WHERE url IS NOT NULL)
+  GROUP BY url_key),
+cited AS (
+  SELECT DISTINCT url_key, year(r.rel::DATE)::INT AS year, unnest(r.ids) AS cve_id,
+         contains(r.body, 'kev') OR contains(r.body, 'known exploited vulnerabilities') AS kev
+  FROM latest WHERE {_DUCK_VALID.format(x="r.rel")}),
+fetches AS (
+  SELECT cve_id, fetched_at, body, json_extract(body, '$.containers.cna.affected') AS affected
+  FROM cve_json WHERE http_status = 200 AND json_valid(body)),
+newest AS (
+  SELECT cve_id, arg_max(affected, (fetched_at, body)) AS affected FROM fetches
+  WHERE json_type(affected) = 'ARRAY' GROUP BY cve_id),
+named AS (
+  SELECT cve_id, json_extract(unnest(json_extract(affected, '$[*]')), '$.vendor') AS v FROM newest),
+vendors AS (
+  SELECT DISTINCT cve_id, lower({_DUCK_STRIP.format(x="(v ->> '$')")}) AS vendor FROM named WHERE json_type(v) = 'VARCHAR')
+SELECT vendor, year, count(DISTINCT cve_id) AS n_cves, count(DISTINCT url_key) AS n_advisories,
+       count(DISTINCT CASE WHEN kev THEN url_key END) AS n_kev_advisories
+FROM cited JOIN vendors USING (cve_id) WHERE vendor <> '' GROUP BY vendor, year"""
+
 QUALITY_SUMMARY_SQL = f"""
 WITH r AS (
   SELECT *, len({_DUCK_IDS}) AS n_ids, {_DUCK_STRIP.format(x="release_date")} AS rel FROM export_rows)

@@ -89,13 +89,13 @@ def listing_card_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     return L.card_gaps(nodes)
 
 
-# Columns of the card export, in file order: where each card sits, then its four fields.
-CARD_COLUMNS = ["crawl_id", "section", "page_num", "card_pos", "title", "date", "summary", "url"]
+# Columns of the card file, in file order.
+CARD_COLUMNS = ["title", "date", "summary", "url"]
 
 
-def listing_cards_export(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Card rows of the kept listing pages, written as CSV (fails on no rows) and returned."""
-    out = run_folder(spark, "listing_cards")
+def listing_cards_export(spark: SparkSession, table_dir: str, path: str | None = None) -> DataFrame:
+    """Card rows of the kept listing pages, written as CSV to ``path`` (fails on no rows) and returned."""
+    out = path or run_folder(spark, "listing_cards")
     # Kept for the CSV write and the returned rows (one row per card, small next to the pages).
     rows = L.listing_cards(read_table(spark, table_dir, "listing_html")).persist(StorageLevel.MEMORY_AND_DISK)
     sinks.write_csv_nonempty(rows.select(*CARD_COLUMNS), out)
@@ -123,3 +123,12 @@ def quote_tag_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     tags = (rows.select("crawl_id", "page_num", "quote_pos", "author",
                         F.explode(F.array_distinct(F.filter("tag_list", lambda t: t != ""))).alias("tag")))
     return tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n_quotes"), F.countDistinct("author").alias("n_authors"))
+
+
+def advisory_watch(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per section and advisory URL: the first and last crawl that listed it, in how many it was, and whether the
+    section's latest crawl still lists it. Crawls that discovered nothing in a section don't count there."""
+    listing = read_table(spark, table_dir, "listing_html")
+    times = listing.groupBy("crawl_id", "section").agg(F.min("fetched_at").alias("at"))
+    _, found = L.discovery(listing)
+    return L.watch(found, times)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import run_folder
 from quarry.sources.tables import EXPORT_COLUMNS, FLAT_ADVISORY
 
 CSV_WRITE = {
@@ -29,6 +30,13 @@ class EmptyOutputError(RuntimeError):
     """Raised instead of writing an export that would have no rows."""
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, read back from a new table in the shared folder, so that later steps never redo this one."""
+    path = run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def is_empty(df: DataFrame) -> bool:
     return len(df.limit(1).collect()) == 0
 

@@ -23,6 +23,7 @@ CASES = [
     (exports.kev_timeline, exports.KEV_TIMELINE_SQL),
     (exports.cve_first_seen, exports.CVE_FIRST_SEEN_SQL),
     (exports.cve_pairs, exports.CVE_PAIRS_SQL),
+    (exports.vendor_vulnerabilities, exports.VENDOR_VULNERABILITIES_SQL),
     (exports.section_quality, exports.SECTION_QUALITY_SQL),
     (exports.export_compaction, exports.EXPORT_COMPACTION_SQL),
     (exports.body_cve_ids, exports.BODY_CVE_IDS_SQL),

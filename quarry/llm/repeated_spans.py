@@ -100,10 +100,11 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
         return {"doc": doc, "start": start.astype(np.int32), "edges": size.astype(np.int32), "anchor": anchor.view(np.int64), "path": key.view(np.int64)}
 
     paths = written(_map(texts, "id long, version long, start int, edges int, anchor long, path long", find_paths), "paths")
-    spread = paths.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
+    # What is grouped is written before it is joined: only then can Spark split an anchor with very many rows.
+    spread = written(paths.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor"), "repeated-anchors")
     shared = written(paths.join(spread, "anchor"), "shared-paths")
     owners = written(shared.groupBy("anchor", "path").agg(F.min("id").alias("owner")), "path-owners")
-    forks = owners.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    forks = written(owners.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "forks")
     owned = shared.join(owners, ["anchor", "path"])
     whole = owned.where("id > owner").select("id", "version", "start", (F.col("edges") + width - 1).alias("size"))
 
@@ -122,7 +123,8 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     places = parting.groupBy("id", "version").agg(F.collect_list(F.struct("start", "edges", "anchor")).alias("places"))
     edges = _map(texts.join(places, ["id", "version"]), "id long, version long, start int, anchor long, edge long", find_edges)
     edges = written(edges, "parting-edges")
-    first = edges.groupBy("anchor", "edge").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last").drop("last")
+    first = edges.groupBy("anchor", "edge").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
+    first = written(first.drop("last"), "repeated-edges")
     single = edges.join(first, ["anchor", "edge"]).where("id > owner").select("id", "version", "start", F.lit(width).alias("size"))
     return whole.union(single)
 

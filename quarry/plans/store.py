@@ -9,6 +9,8 @@ from quarry.functions.text import (ALLOWLIST_RE, allowlisted, content_hash, pars
 from quarry.operators import cve as C
 from quarry.operators import store as S
 from quarry.session import run_folder
+from quarry.sources import sinks
+from quarry.sources.page_files import read_page_files
 from quarry.sources.tables import read_table
 
 MANIFEST_ENTRY = "map<string,struct<etag:string,last_modified:string,cached_at:string>>"
@@ -154,12 +156,32 @@ def manifest_entries(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def manifest_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current metadata per URL: the entry of the most recently written manifest."""
-    e = manifest_entries(spark, table_dir)
+    return manifest_latest_df(read_table(spark, table_dir, "cache_manifest"))
+
+
+def manifest_latest_df(manifests: DataFrame) -> DataFrame:
+    e = manifest_entries_df(manifests)
     latest = S.latest_by_key(e, ["url"], ["written_at", "manifest_id"], ["etag", "last_modified", "cached_at"],
                              count_as="n_manifests")
     return latest.select("url", "manifest_id", "etag", "last_modified", "cached_at", "n_manifests")
 
 
+def import_page_files(spark: SparkSession, folder: str, manifests: DataFrame) -> DataFrame:
+    """Import a page store of gzip files named by hashed URL, with URL and headers from the manifests.
+
+    Files that can't be unpacked or aren't UTF-8 go to a quarantine table with the reason. The others are written as a
+    table with their html, also if no manifest lists a URL with their key; what is returned leaves the html out."""
+    out = run_folder(spark, "page_file_import")
+    files = sinks.written(read_page_files(spark, folder), "unpacked_files")
+    files.filter("problem is not null").select("url_key", "problem").write.parquet(f"{out}/quarantine")
+    known = (manifest_latest_df(manifests).groupBy(url_key("url").alias("url_key"))
+             .agg(F.min(F.struct("url", "etag", "last_modified", "cached_at")).alias("_m")).select("url_key", "_m.*"))
+    pages = files.filter("problem is null").join(known, "url_key", "left").select(
+        "url_key", "url", "etag", "last_modified", "cached_at", content_hash("html").alias("content_hash"), "html")
+    pages.write.parquet(f"{out}/pages")
+    return spark.read.parquet(f"{out}/pages").drop("html")
+
+
 def manifest_page_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     """URLs listed in manifests without a stored page, and stored pages in no manifest."""
     listed = manifest_entries(spark, table_dir).select("url").distinct().withColumn("_m", F.lit(True))

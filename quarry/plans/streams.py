@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import store as S
 from quarry.session import run_folder
 from quarry.sources.tables import table_path
+from quarry.streaming import recent
 from quarry.streaming import streams as ST
 
 
@@ -18,6 +19,13 @@ def stream_content_dedupe(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/sink").select("content_hash", "page_id", "url")
 
 
+def stream_recent_dedupe(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each page content passed on once, and again only after 90 days without it, as of the end of the input."""
+    out = run_folder(spark, "stream_recent_dedupe")
+    recent.recent_dedupe_stream(spark, table_path(table_dir, "advisory_html"), out, f"{out}/checkpoint")
+    return recent.read_passed(spark, out)
+
+
 def stream_latest_page(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current version of every stored URL, maintained as pages arrive."""
     out = run_folder(spark, "stream_latest_page")

@@ -51,7 +51,7 @@ def source(spark: SparkSession, path: str, table: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
-def _run(writer, available_now: bool = True) -> StreamingQuery:
+def run_stream(writer, available_now: bool = True) -> StreamingQuery:
     q = writer.trigger(availableNow=True).start() if available_now else writer.start()
     q.awaitTermination()
     return q
@@ -65,7 +65,7 @@ def content_dedupe_stream(spark: SparkSession, pages_path: str, sink: str, check
     hashed = (pages.filter(F.col("html").isNotNull() & (F.col("html") != ""))
               .select(content_hash("html").alias("content_hash"), "page_id", "url"))
     deduped = hashed.dropDuplicates(["content_hash"])
-    return _run(deduped.writeStream.format("parquet").option("path", sink)
+    return run_stream(deduped.writeStream.format("parquet").option("path", sink)
                 .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
@@ -83,7 +83,7 @@ def latest_page_stream(spark: SparkSession, pages_path: str, table: str, checkpo
     def merge(batch: DataFrame, batch_id: int) -> None:
         S.merge_into_store(batch.sparkSession, batch, table, "url", LATEST_ORDER, LATEST_PAYLOAD)
 
-    return _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    return run_stream(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 
 
 def cve_lookup_stream(spark: SparkSession, records_path: str, table: str, checkpoint: str,
@@ -96,7 +96,7 @@ def cve_lookup_stream(spark: SparkSession, records_path: str, table: str, checkp
                   .select("cve_id", "fetched_at", "body", "description"))
         S.merge_into_store(batch.sparkSession, usable, table, "cve_id", ["fetched_at", "body"], ["description"])
 
-    return _run(fetches.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    return run_stream(fetches.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 
 
 def fetch_daily_stream(spark: SparkSession, pages_path: str, out: str, checkpoint: str,
@@ -120,7 +120,7 @@ def fetch_daily_stream(spark: SparkSession, pages_path: str, out: str, checkpoin
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(table))
 
-    return _run(rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
+    return run_stream(rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
 
 
 def read_daily(spark: SparkSession, out: str) -> DataFrame:
@@ -156,4 +156,4 @@ def ingest_stream(spark: SparkSession, pages_path: str, table_dir: str, out: str
             flat = recs.select("page_id", "content_hash", *flat_columns())
             flat.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return _run(pages.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint))
+    return run_stream(pages.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint))

@@ -162,6 +162,23 @@ def with_previous(df: DataFrame, key: str, order: list[str], value: list[str], s
             .drop("_slice", "_inner", "_before"))
 
 
+def numbered(rows: DataFrame, order: str, number: str, start: int = 0) -> DataFrame:
+    """``rows`` with consecutive numbers after ``start`` in the order of a column that has no value twice.
+
+    Rows are cut into ordered slices, numbered within each, and shifted by the sizes of the slices before, the only
+    figures that are gathered. No task holds all rows."""
+    spark = rows.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cut = written(rows.repartitionByRange(n, order).withColumn("_slice", F.spark_partition_id()), "numbered_slices")
+    shifts, total = [], start
+    for s in sorted(cut.groupBy("_slice").count().collect()):
+        shifts.append((s["_slice"], total))
+        total += s["count"]
+    shifts = F.broadcast(spark.createDataFrame(shifts, "_slice int, _shift long"))
+    place = F.row_number().over(Window.partitionBy("_slice").orderBy(order))
+    return cut.join(shifts, "_slice").withColumn(number, F.col("_shift") + place).drop("_slice", "_shift")
+
+
 def count_changes(df: DataFrame, key: str, order: list[str], value: str, slices: int | None = None) -> DataFrame:
     """Per key: how many times ``value`` differs from the previous row's in ``order``.
 

@@ -26,19 +26,19 @@ def _has_html():
 
 def page_store_load(spark: SparkSession, table_dir: str) -> DataFrame:
     """Load stored pages with the declared schema; rows without html go to a quarantine table with
-    a reason; the rest get their store key and content hash and are written partitioned by fetch
-    date. Returns the loaded table as written."""
-    pages = _pages(spark, table_dir).dropDuplicates(["page_id"])
+    a reason; the rest get their store key and content hash and are written, html included, partitioned by
+    fetch date. Returns the loaded table as written, without the html."""
+    pages = _pages(spark, table_dir)
     out = run_folder(spark, "page_store")
     reason = F.when(F.col("html").isNull(), F.lit("null_html")).when(F.col("html") == "", F.lit("empty_html"))
-    (pages.filter(reason.isNotNull()).select("page_id", "url", "fetched_at", "etag", "last_modified",
-                                             reason.alias("reason"))
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    (pages.select("page_id", "url", "fetched_at", "etag", "last_modified", reason.alias("reason"))
+     .filter("reason is not null").dropDuplicates(["page_id"]).write.parquet(f"{out}/quarantine"))
+    # Hashed in the scan; the dedupe is the only step that moves html.
     loaded = pages.filter(_has_html()).select(
         "page_id", "url", url_key("url").alias("url_key"), "fetched_at", "etag", "last_modified",
-        content_hash("html").alias("content_hash"), F.to_date("fetched_at").alias("fetch_date"))
-    loaded.write.mode("overwrite").partitionBy("fetch_date").parquet(f"{out}/pages")
-    return spark.read.parquet(f"{out}/pages").drop("fetch_date")
+        content_hash("html").alias("content_hash"), "html", F.to_date("fetched_at").alias("fetch_date"))
+    loaded.dropDuplicates(["page_id"]).write.partitionBy("fetch_date").parquet(f"{out}/pages")
+    return spark.read.parquet(f"{out}/pages").drop("fetch_date", "html")
 
 
 def latest_page_per_url(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -79,3 +79,10 @@ def test_heavy_hitters_bounds(spark, sf001):
     for url, est in got.items():
         assert counts[url] > 0.009 * n
         assert counts[url] - 0.001 * n <= est <= counts[url]
+
+
+def test_numbers_follow_the_order_across_slices(spark):
+    rows = spark.range(500).selectExpr("struct(id * 7 % 500 as k) as o", "id").repartition(5)
+    got = sorted((r.o.k, r.n) for r in S.numbered(rows, "o", "n", start=10).collect())
+    assert got == [(k, k + 11) for k in range(500)]
+    assert S.numbered(rows.limit(0), "o", "n").count() == 0

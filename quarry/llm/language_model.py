@@ -1,4 +1,4 @@
-"""Scores of a backoff n-gram model, kept as tables of arcs and backoff weights."""
+"""Scores of a backoff n-gram model, walked as an automaton over whole texts."""
 
 from __future__ import annotations
 
@@ -6,139 +6,295 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quarry.llm.words import NOT_SPACE, Words, map_texts, mix, per_document, slices, written
+from quarry.llm.words import NOT_SPACE, Words, mix, quoted, slices, written
 
 #: Key of the token that ends every text.
-END = np.int64(1)
+END = np.uint64(1)
 #: Added to each token's count, unseen tokens included.
 SMOOTHING = 0.1
-#: Taken from each n-gram's count, for words that were not seen after its context.
-DISCOUNT = 0.75
 #: Pairs and triples of words are learned if they occur so often, whatever the size of the input.
 LEAST = 2
-#: Weights of words and n-grams with at least 1 / COMMON of all tokens go to every task, so there are COMMON
-#: of each length at most. All rarer ones are joined by a shuffle.
-COMMON = 1_000_000
+#: Occurrences added to each context, for words that were never seen after it.
+UNSEEN = 1.0
+#: Bytes of text whose n-grams are looked up together. Each distinct one moves once for each slice.
+SLICE_BYTES = 16 << 20
+#: N-grams of one length that one task adds up, about.
+PART_GRAMS = 2_000_000
+#: A text is walked in stretches of so many tokens, many at a time.
+STRETCH = 256
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Document number and key of every token, each text's words followed by its end."""
-    words = Words(texts, NOT_SPACE, lower=True)
-    ends = words.first[1:]
-    return np.insert(words.doc, ends, np.arange(words.n_docs)), np.insert(words.key.view(np.int64), ends, END)
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed after their first bytes, second bytes and so on are put together."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
 
-def _linked(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Keys of n-grams, from the keys of each one without its last and without its first word."""
-    return mix(context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + shorter.view(np.uint64)).view(np.int64)
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _ngrams(docs: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Document, key, context and shorter n-gram of all pairs, then of all triples."""
-    for length in (2, 3):
-        context, shorter = keys[:-1], keys[1:]
-        keys = _linked(context, shorter)
-        inside = docs[length - 1 :] == docs[: len(keys)]
-        yield docs[: len(keys)][inside], keys[inside], context[inside], shorter[inside]
+class Grams:
+    """The distinct words, pairs or triples of a slice, ordered by key.
 
+    `at` has the first token of every occurrence, `own` its n-gram, and `first` one occurrence of each.
+    """
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """`gram` (a word's key) and `n`, how often it occurs in the `text` of all documents."""
+    def __init__(self, keys: np.ndarray, at: np.ndarray):
+        self.at = at
+        self.keys, first, self.own = np.unique(keys[at], return_index=True, return_inverse=True)
+        self.first = at[first]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text"):
-            keys, counts = np.unique(_tokens(piece.column(0))[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["gram", "n"])
 
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def _grams(words: np.ndarray, docs: np.ndarray) -> Iterator[Grams]:
+    """Words, pairs and triples of tokens; none reaches over the end of a text."""
+    keys = words
+    for length in (1, 2, 3):
+        if length > 1:
+            keys = mix(keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[1:])
+        yield Grams(keys, np.flatnonzero(docs[length - 1 :] == docs[: len(keys)]))
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """All pairs and triples (`length`) that occur at least LEAST times: `gram`, `context`, `shorter` and `n`."""
+class Slice:
+    """The tokens of some texts: `words` (their keys), `tokens` (numbers of words), `docs` (numbers of texts)
+    and `learned` (whether they are for training)."""
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table):
+        row = rows.select(["slice", "learned", "sizes", "words", "tokens"]).to_pylist()[0]
+        self.number = row["slice"]
+        self.words, self.tokens = _unpacked(row["words"]), _unpacked(row["tokens"]).astype(np.int64)
+        self.sizes = np.array(row["sizes"], np.int64)
+        self.docs = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.learned = np.array(row["learned"], bool)[self.docs]
+
+    def grams(self) -> Iterator[Grams]:
+        return _grams(self.words[self.tokens], self.docs)
+
+
+def _pack_slices(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """One row for each slice of texts, with the kept columns of its documents and its tokens as numbers."""
+    kept = T.StructType([rows.schema[c] for c in keep])
+    flags = T.ArrayType(T.BooleanType())
+    schema = T.StructType().add("slice", "long").add("own", T.ArrayType(kept)).add("learned", flags).add("scored", flags)
+    schema = schema.add("sizes", T.ArrayType(T.IntegerType())).add("words", "binary").add("tokens", "binary")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng()
+        for piece in slices(batches, "__text", SLICE_BYTES):
+            sizes, keys = [], []
+            for part in slices([piece], "__text"):
+                words = Words(part["__text"], NOT_SPACE, lower=True)
+                sizes.append(words.counts + 1)
+                keys.append(np.insert(words.key, words.first[1:], END))
+            distinct, tokens, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+            often = np.argsort(-counts)  # small numbers for frequent words pack well
+            number = np.empty(len(often), np.int64)
+            number[often] = np.arange(len(often))
+            own = pa.StructArray.from_arrays([piece[c] for c in keep], names=keep)
+            lists = [own, piece["__learned"], piece["__scored"], pa.array(np.concatenate(sizes).astype(np.int32))]
+            columns = [pa.ListArray.from_arrays(pa.array([0, piece.num_rows], pa.int32()), values) for values in lists]
+            packed = [pa.array([_packed(x)], pa.binary()) for x in (distinct[often], number[tokens])]
+            yield pa.RecordBatch.from_arrays([pa.array([random.integers(1 << 62)]), *columns, *packed], names=schema.names)
+
+    return rows.mapInArrow(pack, schema)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text"):
-            for length, (_, keys, context, shorter) in enumerate(_ngrams(*_tokens(piece.column(0))), 2):
-                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                columns = [np.full(len(first), length, np.int8), context[first], shorter[first], counts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["length", "context", "shorter", "n"])
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: Counts that slices give for ranges of n-grams. Lengths -1 and -2 are for what follows one word or two.
+_COUNTS = "slice long, length int, part int, steps binary, counts binary"
+
+
+def _ranges(number: int, length: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[dict]:
+    """Rows of `_COUNTS`: ordered keys of one slice and their counts, in up to `parts` ranges of keys."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    for a, b in zip(starts, np.append(starts[1:], len(part))[: len(starts)], strict=True):
+        steps = np.diff(keys[a:b], prepend=np.uint64(0))
+        yield {"slice": number, "length": length, "part": int(part[a]), "steps": _packed(steps), "counts": _packed(counts[a:b])}
+
+
+def _rows(found: list[dict]) -> pa.Table:
+    types = {"slice": pa.int64(), "length": pa.int32(), "part": pa.int32(), "steps": pa.binary(), "counts": pa.binary()}
+    return pa.Table.from_pylist(found, pa.schema(types))
+
+
+def _slice_counts(packed: DataFrame, parts: int) -> DataFrame:
+    """How often each n-gram of a slice occurs in the slice's training texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("gram", pa.array(_linked(batch["context"].to_numpy(), batch["shorter"].to_numpy())))
+            for number in range(batch.num_rows):
+                piece, found = Slice(batch.slice(number, 1)), []
+                for length, grams in enumerate(piece.grams(), 1):
+                    counts = np.bincount(grams.own, piece.learned[grams.at], minlength=len(grams.keys))
+                    found += _ranges(piece.number, length, grams.keys, counts, parts)
+                yield from _rows(found).to_batches()
 
-    schema = "length byte, context long, shorter long, n long"
-    counted = docs.select("text").mapInArrow(count, schema).groupBy("length", "context", "shorter").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("n") >= LEAST).mapInArrow(name, f"{schema}, gram long")
+    return packed.mapInArrow(count, _COUNTS)
 
 
-def _arcs(grams: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """N-grams of one length as arcs, and the backoff weights of their contexts.
+def _slice_rest(packed: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
+    """How often each context of a slice is followed by something too rare to be learned.
 
-    `lower` has `gram`, `n` and `chance` of everything one word shorter. An arc's `gain` is how much its
-    log-probability exceeds that of the failure path, which backs off to the shorter context.
+    An n-gram below LEAST is left to the shorter context. Contexts that are as rare themselves need no entry.
     """
-    seen = lower.select(F.col("gram").alias("context"), F.col("n").alias("seen"))
-    less = lower.select(F.col("gram").alias("shorter"), F.col("chance").alias("less"))
-    chance = (F.col("n") - DISCOUNT) / F.col("seen")
-    arcs = written(grams.join(seen, "context").join(less, "shorter").select("gram", "context", "n", "seen", "less", chance.alias("chance")), "arcs")
-    left = [F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("chance", "less")]
-    backoff = written(arcs.groupBy("context").agg(F.max("seen").alias("n"), F.log10(left[0] / left[1]).alias("gain")), "backoff-weights")
-    gain = F.log10(F.col("chance") / F.col("less")) - F.col("b.gain")
-    arcs = arcs.join(backoff.select("context", F.struct("gain").alias("b")), "context").select("gram", "n", "chance", gain.alias("gain"))
-    return arcs, backoff.select(F.col("context").alias("gram"), "n", "gain")
-
-
-def learn_weights(train: DataFrame, counts: DataFrame, total: float) -> DataFrame:
-    """What each word, pair and triple adds to the log-probability of a text, wherever it occurs.
-
-    A text's failure path takes each word for itself and pays the backoff weight of every context. Each
-    n-gram that was learned adds the gain of its arc over that path, so the order of summing is free.
-    `base` is a word's part without context, compared to an unseen word's.
+
+    def rest(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        piece, found = Slice(texts), []
+        shorter, counted = None, _by_length(answers)
+        for length, grams in enumerate(piece.grams(), 1):
+            if shorter is not None:
+                context = np.zeros(len(piece.tokens), np.int64)
+                context[shorter.at] = shorter.own
+                rare = grams.at[(counted[length][grams.own] < LEAST) & piece.learned[grams.at]]
+                left = np.bincount(context[rare], minlength=len(shorter.keys))
+                often = counted[length - 1] >= LEAST
+                found += _ranges(piece.number, 1 - length, shorter.keys[often], left[often], parts)
+            shorter = grams
+        return _rows(found)
+
+    return packed.groupBy("slice").cogroup(counts.groupBy("slice")).applyInArrow(rest, _COUNTS)
+
+
+def _by_length(answers: pa.Table) -> dict[int, np.ndarray]:
+    """The counts that a slice got for its n-grams, for each length, in the order of their keys."""
+    ordered = answers.select(["length", "part", "counts"]).sort_by([("length", "ascending"), ("part", "ascending")]).to_pylist()
+    found = {length: [np.zeros(0, np.uint64)] for length in (-2, -1, 1, 2, 3)}
+    for row in ordered:
+        found[row["length"]].append(_unpacked(row["counts"]))
+    return {length: np.concatenate(parts).astype(np.int64) for length, parts in found.items()}
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """For each slice the counts that its n-grams have in all slices, in the same order.
+
+    The first row also has the number of different n-grams that were seen, and of their occurrences.
+    """
+    keys = [np.cumsum(_unpacked(steps), dtype=np.uint64) for steps in table["steps"].to_pylist()]
+    ends = np.cumsum([len(k) for k in keys])
+    distinct, own = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.concatenate([_unpacked(c) for c in table["counts"].to_pylist()])
+    total = np.bincount(own, counts, minlength=len(distinct))
+    rest = np.zeros(table.num_rows - 1, np.int64)
+    return pa.table({
+        "slice": table["slice"], "length": table["length"], "part": table["part"],
+        "counts": pa.array([_packed(c) for c in np.split(total[own], ends[:-1])], pa.binary()),
+        "seen": np.append(np.count_nonzero(total), rest), "occurrences": np.append(int(total.sum()), rest),
+    })
+
+
+class Automaton:
+    """The part of the model that a slice of texts can reach.
+
+    States are the contexts that were seen in training: none (0), one word, or two. An arc reads a word
+    and leads to the longest context that ends with it. Where a state has no arc for a word, its failure
+    arc leads to the context without its first word, at a cost. The first state reads every word.
     """
-    grams = written(count_ngrams(train), "ngram-counts")
-    words = counts.withColumn("chance", (F.col("n") + SMOOTHING) / F.lit(total))
-    pairs, after_one = _arcs(grams.where("length = 2"), words)
-    triples, after_two = _arcs(grams.where("length = 3"), pairs)
-    base = F.log10((F.col("n") + SMOOTHING) / SMOOTHING)
-    rows = counts.select("gram", "n", F.lit(1).alias("known"), base.alias("base"), base.alias("gain"))
-    for part in (pairs, after_one, triples, after_two):
-        rows = rows.union(part.select("gram", "n", F.lit(0), F.lit(0.0), "gain"))
-    return rows.groupBy("gram").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "gain")))
-
-
-class CommonWeights:
-    """The weights that every task has, and the sums over texts that they give."""
-
-    def __init__(self, table: pa.Table, unseen: float):
-        table = table.sort_by("gram")
-        self.grams, self.known, self.base, self.gain = (table[c].to_numpy() for c in ("gram", "known", "base", "gain"))
-        self.unseen = unseen
-
-    def annotate(self, texts: pa.Array) -> list[pa.Array]:
-        """Tokens, known tokens, both scores, and the words and n-grams that are not common."""
-        docs, keys = _tokens(texts)
-        n = len(texts)
-        tokens = np.bincount(docs, minlength=n)
-        parts = [(docs, keys), *((own, grams) for own, grams, _, _ in _ngrams(docs, keys))]
-        docs, keys = (np.concatenate(x) for x in zip(*parts, strict=True))
-        found = np.zeros(len(keys), bool)
-        at = np.zeros(len(keys), np.int64)
-        if len(self.grams):
-            at = np.minimum(np.searchsorted(self.grams, keys), len(self.grams) - 1)
-            found = self.grams[at] == keys
-        at, own = at[found], docs[found]
-        known, base, gain = (np.bincount(own, x[at], minlength=n) for x in (self.known, self.base, self.gain))
-        rest = np.flatnonzero(~found)
-        rest = rest[np.argsort(docs[rest], kind="stable")]
-        offsets = np.concatenate([[0], np.cumsum(per_document(docs[rest], None, n))]).astype(np.int32)
-        return [
-            pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base + tokens * self.unseen), pa.array(gain + tokens * self.unseen),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[rest])),
-        ]
+
+    def __init__(self, piece: Slice, counts: dict[int, np.ndarray], total: float):
+        words, pairs, triples = piece.grams()
+        n1, n2, n3 = (counts[length] for length in (1, 2, 3))
+        # What each context leaves to the shorter one: all, if it is rare itself.
+        left1, left2 = n1 + UNSEEN, n2 + UNSEEN
+        left1[n1 >= LEAST], left2[n2 >= LEAST] = counts[-1] + UNSEEN, counts[-2] + UNSEEN
+        share1, share2 = left1 / (n1 + UNSEEN), left2 / (n2 + UNSEEN)
+        tokens = self.tokens = words.own  # words are numbered by key from here on
+        n_words, n_pairs = len(words.keys), len(pairs.keys)
+        self.known = n1 > 0
+        chance = (n1 + SMOOTHING) / total
+        self.single = np.log10(chance)
+        self.n_words = n_words
+        # Word w is state w + 1, and pair p is state p + 1 + n_words.
+        before, after = tokens[pairs.first], tokens[pairs.first + 1]
+        chance = np.where(n2 >= LEAST, n2, 0) / (n1[before] + UNSEEN) + share1[before] * chance[after]
+        pair_at = np.zeros(len(tokens), np.int64)
+        pair_at[pairs.at] = pairs.own
+        left, right = pair_at[triples.first], pair_at[triples.first + 1]
+        longest = n3 / (n2[left] + UNSEEN) + share2[left] * chance[right]
+        arcs = np.concatenate([(before + 1) * n_words + after, (left + 1 + n_words) * n_words + tokens[triples.first + 2]])
+        leads = np.concatenate([np.arange(n_pairs), right]) + 1 + n_words
+        gains = np.log10(np.concatenate([chance, longest]))
+        seen = np.flatnonzero(np.concatenate([n2, n3]) >= LEAST)
+        seen = seen[np.argsort(arcs[seen])]
+        self.arcs, self.leads, self.gains = np.append(arcs[seen], np.iinfo(np.int64).max), leads[seen], gains[seen]
+        self.failure = np.concatenate([np.zeros(n_words + 1, np.int64), after + 1])
+        self.cost = np.log10(np.concatenate([[1], share1, share2]))
+
+    def read(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states and the log-probabilities of reading one word in each state."""
+        states, gains = states.copy(), np.zeros(len(states))
+        waiting = np.arange(len(states))
+        while len(waiting):
+            first = states[waiting] == 0
+            done, waiting = waiting[first], waiting[~first]
+            gains[done] += self.single[words[done]]
+            states[done] = np.where(self.known[words[done]], words[done] + 1, 0)
+            wanted = states[waiting] * self.n_words + words[waiting]
+            arc = np.searchsorted(self.arcs, wanted)
+            found = self.arcs[arc] == wanted
+            done, arc, waiting = waiting[found], arc[found], waiting[~found]
+            gains[done] += self.gains[arc]
+            states[done] = self.leads[arc]
+            gains[waiting] += self.cost[states[waiting]]
+            states[waiting] = self.failure[states[waiting]]
+        return states, gains
+
+    def walk(self, sizes: np.ndarray) -> np.ndarray:
+        """The log-probability of each text, read from left to right.
+
+        All stretches of STRETCH tokens advance together. A state depends on the last two words alone, so a
+        stretch that isn't a text's first reads the two words before it to get into its state.
+        """
+        stretches = -(-sizes // STRETCH)
+        doc = np.repeat(np.arange(len(sizes)), stretches)
+        inside = (np.arange(len(doc)) - np.repeat(np.cumsum(stretches) - stretches, stretches)) * STRETCH
+        begin = (np.cumsum(sizes) - sizes)[doc] + inside
+        end = begin + np.minimum(sizes[doc] - inside, STRETCH)
+        states, scores = np.zeros(len(doc), np.int64), np.zeros(len(doc))
+        for step in range(-2, STRETCH):
+            active = np.flatnonzero((begin + step < end) & (inside + step >= 0))
+            states[active], gains = self.read(states[active], self.tokens[begin[active] + step])
+            if step >= 0:
+                scores[active] += gains
+        return np.bincount(doc, scores, minlength=len(sizes))
+
+
+def _score(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Scores of the rows marked `__scored`, by a model of those marked `__learned`; both have `__text`."""
+    packed = written(_pack_slices(rows, keep), "token-slices")
+    tokens = packed.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda s, n: s + n))).first()[0] or 0
+    parts = -(-tokens // PART_GRAMS) or 1
+    answer = "slice long, length int, part int, counts binary, seen long, occurrences long"
+    counts = written(_slice_counts(packed, parts).groupBy("length", "part").applyInArrow(_add_up, answer), "ngram-counts")
+    rest = _slice_rest(packed, counts, parts).groupBy("length", "part").applyInArrow(_add_up, answer)
+    distinct, size = counts.where("length = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "occurrences"))).first()
+    total = size + SMOOTHING * (distinct + 1)
+
+    schema = T.StructType([rows.schema[c] for c in keep])
+    for column in ("n_tokens long", "n_known long", "train_tokens long", "base_score double", "score double"):
+        schema = schema.add(*column.split())
+
+    def walk(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        piece, scored = Slice(texts), texts["scored"].combine_chunks().flatten()
+        n = len(piece.sizes)
+        known, base, score = np.zeros(n), np.zeros(n), np.zeros(n)
+        if scored.true_count:
+            model = Automaton(piece, _by_length(answers), total)
+            known, base = (np.bincount(piece.docs, x[model.tokens], minlength=n) for x in (model.known, model.single))
+            score = model.walk(piece.sizes)
+        own = texts["own"].combine_chunks().flatten().flatten()
+        added = [pa.array(x) for x in (piece.sizes, known.astype(np.int64), np.full(n, size), base, score)]
+        return pa.table([*own, *added], names=schema.names).filter(scored)
+
+    answers = counts.union(rest).select("slice", "length", "part", "counts").groupBy("slice")
+    return packed.groupBy("slice").cogroup(answers).applyInArrow(walk, schema)
+
+
+def _marked(docs: DataFrame, keep: list[str], text: str, learned: Column, scored: Column) -> DataFrame:
+    return docs.select(*(F.col(quoted(c)) for c in keep), F.col(quoted(text)).alias("__text"), learned.alias("__learned"), scored.alias("__scored"))
 
 
 def score_texts(docs: DataFrame, train: DataFrame, keep: list[str] | None = None, text: str = "text") -> DataFrame:
@@ -146,37 +302,22 @@ def score_texts(docs: DataFrame, train: DataFrame, keep: list[str] | None = None
 
     Tokens are words up to ASCII white space (ASCII case ignored), then one end. Added to the columns
     `keep` of `docs` (all by default): `n_tokens`, `n_known` (tokens seen in training), `train_tokens`,
-    `base_score` (each token for itself, smoothed by 0.1) and `score` (n-grams of up to three words,
+    `base_score` (each token for itself, smoothed by 0.1) and `score` (contexts of up to two words,
     backing off to the same single tokens). Null and empty texts are a single end. Repeated rows are
     scored each; own columns with the names of new ones give way. Without training texts all tokens are unknown.
 
-    The model has every word, and every pair and triple that occurs twice, so it grows with `train`. It stays
-    distributed: only the weights of common ones, whose number has a fixed bound, are sent to the tasks. What
-    all others add is looked up by a join.
+    The model has every word, and every pair and triple that occurs twice, so it grows with `train`. It is never in
+    one place: each slice of texts gets the counts of its own n-grams, and its task makes them an automaton.
     """
-    counts = written(count_words(train), "word-counts")
-    size, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    total = size + SMOOTHING * (distinct + 1)
-    weights = written(learn_weights(train, counts, total), "weights")
-    is_common = F.col("n") >= size / COMMON
-    model = CommonWeights(weights.where(is_common).drop("n").toArrow(), float(np.log10(SMOOTHING / total)))
-
-    new = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "__row")
+    new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
-    rows = docs.withColumn("__row", F.monotonically_increasing_id())
-    added = "n_tokens long, __known long, __base double, __score double, __rare array<long>"
-    scored = written(map_texts(rows, [*keep, "__row"], text, added, model.annotate), "scored-texts")
-    rare = scored.select("__row", F.explode("__rare").alias("gram")).join(weights.where(~is_common), "gram")
-    rest = rare.groupBy("__row").agg(*(F.sum(c).alias(f"__more_{c}") for c in ("known", "base", "gain")))
-    known, base, gain = (F.coalesce(f"__more_{c}", F.lit(0)) for c in ("known", "base", "gain"))
-    return scored.join(rest, "__row", "left").select(
-        *(F.col(f"`{c}`") for c in keep), "n_tokens", (F.col("__known") + known).alias("n_known"), F.lit(size).cast("long").alias("train_tokens"),
-        (F.col("__base") + base).alias("base_score"), (F.col("__score") + gain).alias("score"),
-    )
+    yes, no = F.lit(True), F.lit(False)
+    both = _marked(docs, keep, text, no, yes).unionByName(_marked(train, [], "text", yes, no), allowMissingColumns=True)
+    return _score(both, keep)
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How probable every document is; documents whose id hashes to 0 modulo 10 are held out of training."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", held_out.alias("held_out"))
-    return score_texts(docs, docs.where(~F.col("held_out")), keep=["doc_id", "held_out"])
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").withColumn("held_out", held_out)
+    return _score(_marked(docs, ["doc_id", "held_out"], "text", ~F.col("held_out"), F.lit(True)), ["doc_id", "held_out"])

@@ -136,11 +136,13 @@ def test_repeated_parts_of_texts(docs, empty):
     assert repetition.measure_repetition(empty).count() == 0
 
 
-@pytest.mark.parametrize("common", [5_000_000, 20])
-def test_base_scores_count_every_word(docs, empty, monkeypatch, common):
+@pytest.mark.parametrize("limit", [40, 16 << 20])
+def test_base_scores_count_every_word(docs, empty, monkeypatch, limit):
     import math
 
-    monkeypatch.setattr(language_model, "COMMON", common)
+    monkeypatch.setattr(language_model, "SLICE_BYTES", limit)
+    monkeypatch.setattr(language_model, "PART_GRAMS", 20 if limit == 40 else 10_000_000)
+    monkeypatch.setattr(language_model, "STRETCH", 3 if limit == 40 else 256)
     train = docs.where("doc_id <> 2")
     tokens = {i: [*SPACES.findall(lower(text)), None] for i, text in enumerate(TEXTS)}
     counts = Counter(token for i, found in tokens.items() if i != 2 for token in found)
@@ -155,12 +157,14 @@ def test_base_scores_count_every_word(docs, empty, monkeypatch, common):
     assert language_model.score_texts(docs, empty).count() == len(TEXTS)
 
 
-@pytest.mark.parametrize("common", [1, 5_000_000])
-def test_scores_use_every_ngram_that_occurs_twice(spark, monkeypatch, common):
+@pytest.mark.parametrize("limit", [40, 16 << 20])
+def test_scores_use_every_ngram_that_occurs_twice(spark, monkeypatch, limit):
     """Against a direct evaluation; the made-up pairs and triples are far rarer than 1 / 500,000 of all tokens."""
     import math
 
-    monkeypatch.setattr(language_model, "COMMON", common)
+    monkeypatch.setattr(language_model, "SLICE_BYTES", limit)
+    monkeypatch.setattr(language_model, "PART_GRAMS", 20 if limit == 40 else 10_000_000)
+    monkeypatch.setattr(language_model, "STRETCH", 3 if limit == 40 else 256)
     rare = ["blue cats sing loud", "blue cats sing low", "blue cats sing loud", "old cats sing", "blue dogs", "blue dogs"]
     train = spark.createDataFrame([(text,) for text in rare], "text string").union(spark.range(12).selectExpr("repeat('la ', 200000)"))
     tokens = [[*text.split(), None] for text in rare] + [["la"] * 200_000 + [None]] * 12
@@ -172,11 +176,8 @@ def test_scores_use_every_ngram_that_occurs_twice(spark, monkeypatch, common):
         if len(gram) == 1:
             return (counts[0][gram] + 0.1) / (size + 0.1 * (len(counts[0]) + 1))
         seen = counts[len(gram) - 2][gram[:-1]]
-        if gram in learned:
-            return (learned[gram] - 0.75) / seen
-        after = [g for g in learned if len(g) == len(gram) and g[:-1] == gram[:-1]]
-        left = (1 - sum(chance(g) for g in after)) / (1 - sum(chance(g[1:]) for g in after)) if after else 1
-        return left * chance(gram[1:])
+        after = [n for g, n in learned.items() if len(g) == len(gram) and g[:-1] == gram[:-1]]
+        return (learned.get(gram, 0) + (seen - sum(after) + 1) * chance(gram[1:])) / (seen + 1)
 
     texts = ["blue cats sing loud", "blue cats bark", "old dogs", "cats sing low low", "new", ""]
     for row in language_model.score_texts(spark.createDataFrame([(text,) for text in texts], "text string"), train).collect():

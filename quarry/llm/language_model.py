@@ -22,9 +22,12 @@ LEAST = 2
 #: Occurrences added to each context, for words that were never seen after it.
 UNSEEN = 1.0
 #: Bytes of text whose n-grams are looked up together. Each distinct one moves once for each slice.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: N-grams of one length that one task adds up, about.
-PART_GRAMS = 2_000_000
+PART_GRAMS = 1_000_000
+#: Keys of pairs and triples are as short as keeps the chance that one is taken for another at 1 in 2 ** CERTAIN_BITS,
+#: whatever the size of the input. Keys of words have all 64 bits.
+CERTAIN_BITS = 20
 #: A text is walked in stretches of so many tokens, many at a time.
 STRETCH = 256
 
@@ -46,17 +49,21 @@ class Grams:
 
     def __init__(self, keys: np.ndarray, at: np.ndarray):
         self.at = at
-        self.keys, first, self.own = np.unique(keys[at], return_index=True, return_inverse=True)
-        self.first = at[first]
+        order = np.argsort(keys[at])
+        ordered = keys[at[order]]
+        new = np.append(True, ordered[1:] != ordered[:-1])[: len(at)]
+        self.keys, self.first = ordered[new], at[order[new]]
+        self.own = np.empty(len(at), np.int64)
+        self.own[order] = np.cumsum(new) - 1
 
 
-def _grams(words: np.ndarray, docs: np.ndarray) -> Iterator[Grams]:
-    """Words, pairs and triples of tokens; none reaches over the end of a text."""
+def _grams(words: np.ndarray, docs: np.ndarray, spare: int) -> Iterator[Grams]:
+    """Words, pairs and triples of tokens; none reaches over the end of a text. Keys of the longer ones lack `spare` bits."""
     keys = words
     for length in (1, 2, 3):
         if length > 1:
             keys = mix(keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[1:])
-        yield Grams(keys, np.flatnonzero(docs[length - 1 :] == docs[: len(keys)]))
+        yield Grams(keys >> np.uint64(spare if length > 1 else 0), np.flatnonzero(docs[length - 1 :] == docs[: len(keys)]))
 
 
 class Slice:
@@ -71,8 +78,8 @@ class Slice:
         self.docs = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.learned = np.array(row["learned"], bool)[self.docs]
 
-    def grams(self) -> Iterator[Grams]:
-        return _grams(self.words[self.tokens], self.docs)
+    def grams(self, spare: int) -> Iterator[Grams]:
+        return _grams(self.words[self.tokens], self.docs, spare)
 
 
 def _pack_slices(rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -107,9 +114,10 @@ def _pack_slices(rows: DataFrame, keep: list[str]) -> DataFrame:
 _COUNTS = "slice long, length int, part int, steps binary, counts binary"
 
 
-def _ranges(number: int, length: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[dict]:
+def _ranges(number: int, length: int, keys: np.ndarray, counts: np.ndarray, parts: int, spare: int) -> Iterator[dict]:
     """Rows of `_COUNTS`: ordered keys of one slice and their counts, in up to `parts` ranges of keys."""
-    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    spare = 0 if abs(length) == 1 else spare
+    part = ((keys >> np.uint64(32 - spare)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for a, b in zip(starts, np.append(starts[1:], len(part))[: len(starts)], strict=True):
         steps = np.diff(keys[a:b], prepend=np.uint64(0))
@@ -121,22 +129,22 @@ def _rows(found: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(found, pa.schema(types))
 
 
-def _slice_counts(packed: DataFrame, parts: int) -> DataFrame:
+def _slice_counts(packed: DataFrame, parts: int, spare: int) -> DataFrame:
     """How often each n-gram of a slice occurs in the slice's training texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in range(batch.num_rows):
                 piece, found = Slice(batch.slice(number, 1)), []
-                for length, grams in enumerate(piece.grams(), 1):
+                for length, grams in enumerate(piece.grams(spare), 1):
                     counts = np.bincount(grams.own, piece.learned[grams.at], minlength=len(grams.keys))
-                    found += _ranges(piece.number, length, grams.keys, counts, parts)
+                    found += _ranges(piece.number, length, grams.keys, counts, parts, spare)
                 yield from _rows(found).to_batches()
 
     return packed.mapInArrow(count, _COUNTS)
 
 
-def _slice_rest(packed: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
+def _slice_rest(packed: DataFrame, counts: DataFrame, parts: int, spare: int) -> DataFrame:
     """How often each context of a slice is followed by something too rare to be learned.
 
     An n-gram below LEAST is left to the shorter context. Contexts that are as rare themselves need no entry.
@@ -145,14 +153,14 @@ def _slice_rest(packed: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
     def rest(texts: pa.Table, answers: pa.Table) -> pa.Table:
         piece, found = Slice(texts), []
         shorter, counted = None, _by_length(answers)
-        for length, grams in enumerate(piece.grams(), 1):
+        for length, grams in enumerate(piece.grams(spare), 1):
             if shorter is not None:
                 context = np.zeros(len(piece.tokens), np.int64)
                 context[shorter.at] = shorter.own
                 rare = grams.at[(counted[length][grams.own] < LEAST) & piece.learned[grams.at]]
                 left = np.bincount(context[rare], minlength=len(shorter.keys))
                 often = counted[length - 1] >= LEAST
-                found += _ranges(piece.number, 1 - length, shorter.keys[often], left[often], parts)
+                found += _ranges(piece.number, 1 - length, shorter.keys[often], left[often], parts, spare)
             shorter = grams
         return _rows(found)
 
@@ -194,8 +202,8 @@ class Automaton:
     arc leads to the context without its first word, at a cost. The first state reads every word.
     """
 
-    def __init__(self, piece: Slice, counts: dict[int, np.ndarray], total: float):
-        words, pairs, triples = piece.grams()
+    def __init__(self, piece: Slice, counts: dict[int, np.ndarray], total: float, spare: int):
+        words, pairs, triples = piece.grams(spare)
         n1, n2, n3 = (counts[length] for length in (1, 2, 3))
         # What each context leaves to the shorter one: all, if it is rare itself.
         left1, left2 = n1 + UNSEEN, n2 + UNSEEN
@@ -267,9 +275,10 @@ def _score(rows: DataFrame, keep: list[str]) -> DataFrame:
     packed = written(_pack_slices(rows, keep), "token-slices")
     tokens = packed.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda s, n: s + n))).first()[0] or 0
     parts = -(-tokens // PART_GRAMS) or 1
+    spare = min(max(64 - CERTAIN_BITS - int(tokens).bit_length(), 0), 32)
     answer = "slice long, length int, part int, counts binary, seen long, occurrences long"
-    counts = written(_slice_counts(packed, parts).groupBy("length", "part").applyInArrow(_add_up, answer), "ngram-counts")
-    rest = _slice_rest(packed, counts, parts).groupBy("length", "part").applyInArrow(_add_up, answer)
+    counts = written(_slice_counts(packed, parts, spare).groupBy("length", "part").applyInArrow(_add_up, answer), "ngram-counts")
+    rest = _slice_rest(packed, counts, parts, spare).groupBy("length", "part").applyInArrow(_add_up, answer)
     distinct, size = counts.where("length = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "occurrences"))).first()
     total = size + SMOOTHING * (distinct + 1)
 
@@ -282,7 +291,7 @@ def _score(rows: DataFrame, keep: list[str]) -> DataFrame:
         n = len(piece.sizes)
         known, base, score = np.zeros(n), np.zeros(n), np.zeros(n)
         if scored.true_count:
-            model = Automaton(piece, _by_length(answers), total)
+            model = Automaton(piece, _by_length(answers), total, spare)
             known, base = (np.bincount(piece.docs, x[model.tokens], minlength=n) for x in (model.known, model.single))
             score = model.walk(piece.sizes)
         own = texts["own"].combine_chunks().flatten().flatten()

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from quarry.functions.text import CVE_RE, content_hash, iso_date, parse_iso_timestamp, strip_ws
 from quarry.operators import cve as C
 from quarry.operators import export as E
+from quarry.operators.summaries import summaries
 from quarry.operators.topics import topics
 from quarry.plans.store import CVE_LOOKUP_CTE_SQL
 from quarry.session import run_folder
@@ -208,6 +209,11 @@ def advisory_topics(spark: SparkSession, table_dir: str, k: int = 10) -> DataFra
     return topics(records.select("url", F.concat_ws("\n", "title", "body_text").alias("text")), k)
 
 
+def advisory_summaries(spark: SparkSession, table_dir: str, n: int = 3) -> DataFrame:
+    """Each exported advisory's ``n`` sentences that say most of what sets it apart from the others."""
+    return summaries(E.compact(_export(spark, table_dir)).select("url", F.col("body_text").alias("text")), n)
+
+
 def approx_distinct_cves_per_month(spark: SparkSession, table_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct CVEs cited per release month (HyperLogLog++, relative error ``rsd``)."""
     export = _export(spark, table_dir).withColumn("month", E.month_of()).filter(F.col("month").isNotNull())

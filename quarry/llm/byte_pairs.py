@@ -21,9 +21,10 @@ from quarry.llm.words import map_texts
 
 #: The split pattern that belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Merges that one recursive query makes in a word. Longer words go on in the next query, because a
-#: recursive query keeps the rows of all its steps.
+#: Steps of one recursive query, and rows that it may hold. A recursive query keeps the rows of all its
+#: steps, so words that aren't done by then go on in the next query.
 LEG = 48
+LEG_ROWS = 10_000_000
 #: Bytes of new words that one query contracts, encoded words that a task remembers, and tokens
 #: that one query decodes.
 QUERY_BYTES = 600_000
@@ -43,14 +44,14 @@ join pieces r on r.piece = substr(p.piece, p.cut + 1)
 # its left row goes, and the row before now leads to the right one. Words without a pair are done.
 # A pair is compared as one number: 20 bits of rank, 32 of place, and 11 of how far its right row is,
 # which is at most the length of a piece.
-_CONTRACT = f"""
+_CONTRACT = """
 with recursive step(word, place, id, next_place, next_id, leg, done) as (
   select word, place, id, next_place, next_id, 0, false from symbols
   union all
   (with lowest as (
      select word, min((merged::bigint << 43) + (place::bigint << 11) + next_place - place) as p
      from step join merges on pair = id::bigint * 4294967296 + next_id
-     where not done and leg < {LEG} group by word),
+     where not done and leg < $leg group by word),
    best as (
      select word, struct_pack(rank := (p >> 43)::int, place := ((p >> 11) & 4294967295)::int, next_place := (((p >> 11) & 4294967295) + (p & 2047))::int) as b
      from lowest)
@@ -60,9 +61,38 @@ with recursive step(word, place, id, next_place, next_id, leg, done) as (
      case when s.next_place = b.place then b.rank else s.next_id end,
      leg + 1, b is null
    from step s left join best using (word)
-   where not done and leg < {LEG} and (b is null or s.place <> b.place))
+   where not done and leg < $leg and (b is null or s.place <> b.place))
 )
-select word, place, id, next_place, next_id, done from step where done or leg = {LEG} order by word, place
+select word, place, id, next_place, next_id, done from step where done or leg = $leg order by word, place
+"""
+
+# The same for words that need many merges: a step merges all places of a word's least rank from the left;
+# where they overlap, as in a run of one character, every other one. That equals merging the leftmost
+# place again and again: in a trained vocabulary a merge only makes pairs of higher rank, as pieces grow
+# from pieces learned earlier. For short words the query above is faster.
+_CONTRACT_LONG = """
+with recursive step(word, place, id, next_place, next_id, leg, done) as (
+  select word, place, id, next_place, next_id, 0, false from symbols
+  union all
+  (with pairs as (
+     select word, place, next_place, merged
+     from step join merges on pair = id::bigint * 4294967296 + next_id where not done and leg < $leg),
+   lowest as (select word, min(merged) as merged from pairs group by word),
+   places as (
+     select word, place, next_place, merged, row_number() over by_place as n,
+       lag(next_place) over by_place is distinct from place as apart
+     from pairs join lowest using (word, merged) window by_place as (partition by word order by place)),
+   turns as (select *, n - max(case when apart then n end) over (partition by word order by place) as turn from places),
+   best as (select word, place, next_place, merged from turns where turn % 2 = 0)
+   select s.word, s.place, coalesce(here.merged, s.id), coalesce(after.next_place, s.next_place),
+     coalesce(after.merged, s.next_id), leg + 1, lowest.merged is null
+   from step s left join lowest on lowest.word = s.word
+   left join best here on here.word = s.word and here.next_place = s.place
+   left join best after on after.word = s.word and after.place = s.next_place
+   anti join best gone on gone.word = s.word and gone.place = s.place
+   where not done and leg < $leg)
+)
+select word, place, id, next_place, next_id, done from step where done or leg = $leg order by word, place
 """
 
 # One sort serves all documents: the connection has a single thread, which adds up rows as they come.
@@ -79,6 +109,10 @@ class BytePairs:
         # Each byte becomes the character of the same number, so that pieces are text for SQL.
         self.pieces = pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": [piece.decode("latin-1") for piece in ranks]})
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        # Whether a byte can follow another inside a piece. Where it can't, a word falls in two.
+        self.adjacent = np.zeros((256, 256), bool)
+        for piece in ranks:
+            self.adjacent[list(piece[:-1]), list(piece[1:])] = True
         with duckdb.connect(config={"threads": 1}) as connection:
             connection.register("pieces", self.pieces)
             self.merges = connection.sql(_MERGES).to_arrow_table()
@@ -110,27 +144,31 @@ class BytePairs:
 
     def _contract(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, as 32-bit numbers."""
-        sizes = np.array([len(w) for w in words])
+        ends = np.cumsum([len(word) for word in words])
         data = np.frombuffer(b"".join(words), np.uint8)
         ids = self.single[data]
-        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
-        place = (np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
-        last = np.append(word[1:] != word[:-1], True)
-        rows = pa.table({"word": word, "place": place, "id": ids, "next_place": place + 1, "next_id": pa.array(np.append(ids[1:], 0).astype(np.int32), mask=last)})
+        last = np.append(~self.adjacent[data[:-1], data[1:]], True)
+        last[ends - 1] = True
+        # What lies between two such ends is contracted for itself.
+        part = np.cumsum(last) - last
+        place = np.arange(len(data), dtype=np.int32)
+        rows = pa.table({"word": part.astype(np.int32), "place": place, "id": ids, "next_place": place + 1, "next_id": pa.array(np.append(ids[1:], 0).astype(np.int32), mask=last)})
         done = []
         while rows.num_rows:
             self.connection.register("symbols", rows)
-            rows = self.connection.sql(_CONTRACT).to_arrow_table()
-            done.append(rows.filter(rows["done"]).select(["word", "id"]))
+            leg = min(LEG, max(LEG_ROWS // rows.num_rows, 1))
+            rows = self.connection.sql(_CONTRACT_LONG if done else _CONTRACT, params={"leg": leg}).to_arrow_table()
+            done.append(rows.filter(rows["done"]).select(["place", "id"]))
             rows = rows.filter(pc.invert(rows["done"]))
         found = pa.concat_tables(done)
-        word, ids = found["word"].to_numpy(), found["id"].to_numpy()
+        place, ids = found["place"].to_numpy(), found["id"].to_numpy()
         if len(done) > 1:
-            by = np.argsort(word, kind="stable")
-            word, ids = word[by], ids[by]
-        ends = np.cumsum(np.bincount(word, minlength=len(words))) * 4
+            by = np.argsort(place, kind="stable")
+            place, ids = place[by], ids[by]
+        # A token lies at the place of its last byte.
+        cuts = np.searchsorted(place, ends) * 4
         flat = ids.astype(np.int32).tobytes()
-        return [flat[a:b] for a, b in zip(np.append(0, ends[:-1]).tolist(), ends.tolist(), strict=True)]
+        return [flat[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist(), strict=True)]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each whole text; null counts as empty."""

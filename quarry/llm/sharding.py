@@ -9,6 +9,8 @@ from quarry.llm.words import written
 
 #: Low bits of a sort key that tell copies of one text apart; the high bits come from the text.
 COPY_BITS = 24
+#: Low bits of a key that a slice inside a crowded range of keys covers.
+CROWDED_BITS = 10
 #: Equal sub-ranges that one pass counts between the bounds of each border.
 PROBES = 1024
 _LOW, _HIGH = -(1 << 63), 1 << 63
@@ -60,16 +62,33 @@ def find_borders(keyed: DataFrame, shards: int, tolerance: float = 0.01) -> list
     return [borders[n] for n in range(1, shards)]
 
 
+def _sliced(rows: DataFrame, keyed: DataFrame, slice_rows: int) -> DataFrame:
+    """`rows` with `__slice`, the key at which their slice begins, so that slices are ranges of `__key`.
+
+    Keys are hashes, so ranges of equal width hold about `slice_rows` rows each, unless there are very many
+    copies of a text. Such ranges are cut into narrow ones, which part even the copies.
+    """
+
+    def begin(key: str, bits: int) -> Column:
+        return F.shiftleft(F.shiftright(key, bits), bits)
+
+    bits = max(64 - max(keyed.count() // slice_rows, 2).bit_length(), COPY_BITS)
+    crowded = keyed.groupBy(begin("key", bits).alias("__range")).agg(F.count("*").alias("__crowd")).where(F.col("__crowd") > 2 * slice_rows)
+    # One range for every 2 * slice_rows rows at most, so this stays small.
+    ranged = rows.withColumn("__range", begin("__key", bits)).join(F.broadcast(crowded), "__range", "left")
+    return ranged.withColumn("__slice", F.when(F.col("__crowd").isNull(), F.col("__range")).otherwise(begin("__key", CROWDED_BITS))).drop("__range", "__crowd")
+
+
 def shard(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", text: str = "text", tolerance: float = 0.01, slice_rows: int = 1_000_000) -> DataFrame:
     """`docs` with `size`, `shard` (from 0) and `slot`, the gapless place in the shard (from 0).
 
     Size is the text's UTF-8 bytes plus 1; a null text has none. Shards are ranges of a sort key made
     from the text's hash, then the id's, so equal texts lie side by side and a very common text can
-    still fill several shards. After the borders are found, rows move once. A shard is numbered in
-    slices of about `slice_rows` rows. Repeated rows each have a slot of their own. Own columns named
-    like new ones give way to them.
+    still fill several shards. After the borders are found, rows move once. Slots follow the key; a shard
+    is numbered in slices of about `slice_rows` rows, which don't change the result. Repeated rows each
+    have a slot of their own. Own columns named like new ones give way to them.
     """
-    name = {c.lower() for c in ("size", "shard", "slot", "__key", "__slice")}
+    name = {c.lower() for c in ("size", "shard", "slot", "__key", "__range", "__crowd", "__slice", "__rows", "__before", "__row")}
     own = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in name))
     body, spread = F.col(f"`{text}`"), F.xxhash64(F.col(f"`{doc_id}`"))
     copies = F.lit((1 << COPY_BITS) - 1).cast("long")
@@ -77,14 +96,12 @@ def shard(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", text: str =
     size = F.coalesce(F.octet_length(body), F.lit(0)).cast("long") + 1
     keyed = written(own.select(key.alias("key"), size.alias("size")), "shard-keys")
     borders = find_borders(keyed, shards, tolerance)
-    slices = max(1, -(-keyed.count() // (shards * slice_rows)))
 
     number: Column = F.lit(0)
     for n, border in enumerate(borders, 1):
         number = F.when(F.col("__key") >= border, n).otherwise(number) if border < _HIGH else number
-    piece = F.pmod(F.xxhash64("__key"), F.lit(slices))
-    placed = own.withColumns({"size": size, "__key": key}).withColumns({"shard": number, "__slice": piece})
-    counts = keyed.select(F.col("key").alias("__key")).select(number.alias("shard"), piece.alias("__slice"))
+    placed = _sliced(own.withColumns({"size": size, "__key": key}), keyed, slice_rows).withColumn("shard", number)
+    counts = _sliced(keyed.select(F.col("key").alias("__key")), keyed, slice_rows).withColumn("shard", number)
     counts = counts.groupBy("shard", "__slice").agg(F.count("*").alias("__rows"))
     before = Window.partitionBy("shard").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select("shard", "__slice", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"))

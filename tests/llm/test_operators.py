@@ -3,9 +3,11 @@
 import base64
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -57,6 +59,28 @@ def test_tokens_equal_tiktoken_and_decode_to_the_text(docs, empty, vocabulary):
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+def test_very_long_words_equal_tiktoken(vocabulary):
+    """Runs that only the split pattern's own matches bound: letters, digits, one character, a script without spaces."""
+    with open(vocabulary, "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    expected = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pairs, draw = byte_pairs.BytePairs.read(vocabulary), random.Random(7)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "0123456789", "a", "-", "=-#", "的一是不了人我在有他", "ab"]
+    texts = ["".join(draw.choices(letters, k=100_000 + odd)) for letters in alphabets for odd in (0, 1)]
+    for text, ids in zip(texts, pairs.encode(pa.array(texts)).to_pylist(), strict=True):
+        assert ids == expected.encode_ordinary(text)
+
+
+def test_slots_follow_the_key_for_any_slices(spark):
+    rows = spark.range(3000).selectExpr("id as doc_id", "case when id % 3 = 0 then 'a very common text' else 'text ' || id % 700 end as text")
+    whole, sliced = ({r.doc_id: (r.shard, r.slot) for r in sharding.shard(rows, shards=4, slice_rows=size).collect()} for size in (1_000_000, 50))
+    assert len(whole) == 3000 and whole == sliced
+    texts = {r.doc_id: r.text for r in rows.collect()}
+    in_order = [texts[i] for i in sorted(whole, key=whole.get)]
+    changes = sum(a != b for a, b in zip(in_order, in_order[1:]))
+    assert changes == len(set(in_order)) - 1  # copies lie side by side
+
+
 def test_shards_have_gapless_slots_and_even_bytes(spark, empty):
     rows = spark.range(4000).selectExpr("id as doc_id", "case when id % 3 = 0 then 'a very common text' when id % 50 = 1 then null else repeat('y', cast(id % 90 as int)) || id end as text")
     found = sharding.shard(rows, shards=8, slice_rows=100).collect()

@@ -17,8 +17,10 @@ SHINGLE = 5
 #: MATCHES with a probability of about 3 in 100,000.
 COORDINATES = 64
 MATCHES = 34
-#: Pairs that agree in MATCHES coordinates agree in at least one of so many: only these are posted.
-PREFIX = COORDINATES - MATCHES + 1
+#: Coordinates are posted two by two. Sets that agree in MATCHES coordinates agree in at least this many twos,
+TWOS = MATCHES - COORDINATES // 2
+#: and so in at least one of the first PREFIX.
+PREFIX = COORDINATES // 2 - TWOS + 1
 #: A document this close (in differing coordinates) to a list's head is compared with no later one.
 COVER = 8
 #: Longest part of a posting list, and most documents of a block whose sets meet in one task.
@@ -60,12 +62,13 @@ def _sketch(texts: pa.Array) -> list[pa.Array]:
         whole[full] = np.add.reduceat(mix(keys), begin)
         for c in range(COORDINATES):
             least[full, c] = np.minimum.reduceat((keys * _FACTORS[c]) >> np.uint64(16), begin)
-    posted = mix(least[:, :PREFIX] + (np.arange(PREFIX, dtype=np.uint64) << np.uint64(48)))
+    twos = COORDINATES // 2
+    posted = mix(mix(least[:, ::2] + (np.arange(twos, dtype=np.uint64) << np.uint64(48))) + least[:, 1::2])
     bytes_ = (mix(least) & np.uint64(255)).astype(np.uint8)
     offsets = np.arange(len(texts) + 1, dtype=np.int32)
     return [
         pa.array(sizes.astype(np.int64)), pa.array(whole.view(np.int64)),
-        pa.ListArray.from_arrays(pa.array(offsets * PREFIX), pa.array(posted.ravel().view(np.int64))),
+        pa.ListArray.from_arrays(pa.array(offsets * twos), pa.array(posted.ravel().view(np.int64))),
         pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets * COORDINATES), pa.py_buffer(np.ascontiguousarray(bytes_))]),
     ]
 
@@ -157,10 +160,17 @@ def _link_lists(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """Links that connect every two sets whose signatures agree in MATCHES coordinates."""
-    posted = sets.select("id", F.explode("postings").alias("key"))
-    shared = posted.groupBy("key").agg(F.count("id").alias("n")).where("n > 1")
-    # A long list is dealt out in parts; the heads of its parts meet again.
-    lists = posted.join(shared, "key").join(sets.select("id", "signature"), "id").withColumn("split", F.col("n") > PART)
+
+    def lists_of(posted: DataFrame) -> DataFrame:
+        return posted.join(posted.groupBy("key").agg(F.count("id").alias("n")).where("n > 1"), "key")
+
+    posted = written(lists_of(sets.select("id", F.explode(F.slice("postings", 1, PREFIX)).alias("key"))), "postings")
+    # A long list may only share a common phrase. Sets that are close agree in another two as well, so it is posted by both.
+    both = posted.where(F.col("n") > PART).join(sets.select("id", "postings"), "id")
+    both = both.select("id", "key", F.explode("postings").alias("other")).where("key <> other")
+    posted = posted.where(F.col("n") <= PART).unionByName(lists_of(both.select("id", F.xxhash64("key", "other").alias("key"))))
+    # What is long even then is dealt out in parts; the heads of its parts meet again.
+    lists = posted.join(sets.select("id", "signature"), "id").withColumn("split", F.col("n") > PART)
     part = F.when(F.col("split"), F.xxhash64("key", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / PART)))).otherwise(F.col("key"))
     schema = "u long, v long, key long, signature binary"
 

@@ -245,6 +245,20 @@ def test_near_duplicates_equal_all_pairs(spark, docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_a_common_phrase_links_no_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", 24)
+    phrase = " ".join(f"common{i}" for i in range(34))  # a fifth of the shingles of any two documents
+    made = [(i, f"{phrase} " + " ".join(f"own{i}x{j}" for j in range(60))) for i in range(60)]
+    made += [(100 + i, f"{made[0][1]} end{i}") for i in range(2)]  # near copies of the first
+    found = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i if i < 100 else 0 for i, _ in made}
+    sketch = near_duplicates._sketch(pa.array([text for _, text in made]))
+    rows = [(i, p, s) for (i, _), p, s in zip(made, sketch[2].to_pylist(), sketch[3].to_pylist(), strict=True)]
+    sets = spark.createDataFrame(rows, "id long, postings array<long>, signature binary")
+    linked = {(r.u, r.v) for r in near_duplicates._candidates(sets).collect()}
+    assert {i for pair in linked for i in pair} - {0} == {100, 101}
+
+
 def test_toxic_passages(spark, docs, empty):
     assert toxicity.maximal_segments([0, 1, 50], [2.0, 1.0, 3.0], gap=0.1) == [(0, 1, 3.0), (50, 50, 3.0)]
     assert toxicity.maximal_segments([0, 3], [2.0, 3.0], gap=0.1) == [(0, 3, pytest.approx(4.8))]

@@ -15,6 +15,8 @@ from quarry.sources.sinks import written
 SETTLED = 0.01
 MAX_ROUNDS = 100
 N_TERMS = 5
+# Tables with a row for each text are joined by sorting: a broadcast in every round would pass them through the driver.
+PER_TEXT = "merge"
 
 
 def word_vectors(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,7 +36,7 @@ def word_vectors(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     raw = counts.join(spread, "word").withColumn("raw", F.col("n") * F.ln(F.lit(float(n)) / F.col("having"))).filter("raw > 0")
     raw = written(raw.select("bag", "n_texts", "word", "raw"), "word_weights")
     lengths = raw.groupBy("bag").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length"))
-    vectors = raw.join(lengths, "bag").select("bag", "n_texts", "word", (F.col("raw") / F.col("length")).alias("weight"))
+    vectors = raw.join(lengths.hint(PER_TEXT), "bag").select("bag", "n_texts", "word", (F.col("raw") / F.col("length")).alias("weight"))
     return bags.select("url", "bag"), written(vectors, "word_vectors")
 
 
@@ -43,7 +45,7 @@ def _centres(vectors: DataFrame, members: DataFrame, k: int) -> DataFrame:
     sizes = {r["topic"]: r["n"] for r in members.groupBy("topic").agg(F.sum("n_texts").alias("n")).collect()}
     part = F.col("n_texts") * F.col("weight")
     sums = [F.sum(F.when(F.col("topic") == j, part).otherwise(0.0)) / sizes.get(j, 1) for j in range(1, k + 1)]
-    return written(vectors.join(members.select("bag", "topic"), "bag").groupBy("word").agg(F.array(*sums).alias("centre")), "topic_centres")
+    return written(vectors.join(members.select("bag", "topic").hint(PER_TEXT), "bag").groupBy("word").agg(F.array(*sums).alias("centre")), "topic_centres")
 
 
 def _nearest(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame:
@@ -53,7 +55,7 @@ def _nearest(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame:
     products = vectors.join(centres, "word").groupBy("bag", "n_texts").agg(F.array(*[F.sum(F.col("weight") * x) for x in c]).alias("_p"))
     # A bag that shares no word with any centre is missing there; all its products are 0.
     all_bags = vectors.select("bag", "n_texts").distinct()
-    products = all_bags.join(products.drop("n_texts"), "bag", "left")
+    products = all_bags.join(products.drop("n_texts").hint(PER_TEXT), "bag", "left")
     # A topic without members has a centre of length 0, to which nothing may go.
     far = [F.lit(1.0 + n) - 2 * F.coalesce(F.col("_p")[j], F.lit(0.0)) if n else F.lit(9.0) for j, n in enumerate(lengths)]
     found = products.withColumn("_d", F.array(*far)).withColumn("distance", F.array_min("_d"))
@@ -84,7 +86,7 @@ def topics(texts: DataFrame, k: int) -> DataFrame:
         centres = _centres(vectors, members, k)
         after = _nearest(vectors, centres, k)
         moved = F.sum(F.when(F.col("a.topic") != F.col("b.topic"), F.col("a.n_texts")).otherwise(0))
-        share = members.alias("a").join(after.alias("b"), "bag").agg(moved / F.sum("a.n_texts")).first()[0]
+        share = members.alias("a").join(after.alias("b").hint(PER_TEXT), "bag").agg(moved / F.sum("a.n_texts")).first()[0]
         if not share or share <= SETTLED:
             break
         members = after
@@ -94,4 +96,4 @@ def topics(texts: DataFrame, k: int) -> DataFrame:
     for keys in (["topic", "_part"], ["topic"]):  # in parts first, so that no task sorts a whole vocabulary
         weights = weights.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col("_rank") <= N_TERMS)
     terms = weights.groupBy("topic").agg(F.transform(F.array_sort(F.collect_list(F.struct("_rank", "word"))), lambda t: t["word"]).alias("terms"))
-    return bags.join(members, "bag").join(terms, "topic").select("url", "topic", "terms")
+    return bags.join(members.hint(PER_TEXT), "bag").join(terms, "topic").select("url", "topic", "terms")

@@ -1,12 +1,14 @@
 """The Spark HTML model against a brute-force tree built with Python's html.parser."""
 import re
+import tracemalloc
 from urllib.parse import urljoin
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quarry.operators import advisory as A
-from quarry.operators.html import read_nodes, written_nodes
+from quarry.operators.html import PLACE, place_elements, places, read_nodes, written_nodes
 from quarry.plans import extract
 from tests.html_reference import container, parse
 
@@ -354,3 +356,17 @@ def test_page_without_elements_or_text_has_a_row(spark):
     pages = spark.createDataFrame([(1, "<!-- moved -->"), (2, "<script>x()</script>")], "page_id long, html string")
     fields = A.page_fields(A.advisory_nodes(pages)).collect()
     assert sorted((r.page_id, r.container, r.title, r.has_h1) for r in fields) == [(1, "page", "", False), (2, "page", "", False)]
+
+
+def test_places_of_a_long_batch_take_little_memory():
+    page = ["html", "body", *["p", "", "/p"] * 60, "/body", "/html", None]
+    batch = pa.array([page] * 3000)
+    tracemalloc.start()
+    found = places(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000  # all pages at once take over 60 MB
+    assert len(found) == 3000
+    expected = dict(zip(PLACE, place_elements(page)))
+    assert found[0].as_py() == found[2999].as_py() == expected
+    assert len(places(batch.slice(0, 0))) == 0

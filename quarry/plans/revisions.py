@@ -10,6 +10,7 @@ from quarry.operators import store as S
 from quarry.plans.exports import stale_records
 from quarry.plans.runs import flatten, read_lookup, records
 from quarry.session import run_folder
+from quarry.sources.sinks import written
 from quarry.sources.tables import EXPORT_COLUMNS, read_table
 
 # Fields that versions of a page are compared by, in the order in which changes are named.
@@ -29,16 +30,14 @@ def revisions(pages: DataFrame, slices: int | None = None) -> DataFrame:
     Pages are taken apart once; what is ordered and compared is one narrow row for each. A URL that was stored very
     often is spread over several ``slices``.
     """
-    nodes = A.stored_nodes(pages.select("page_id", "html"))
-    fields = (A.page_fields(nodes).join(pages.select("page_id", "url", "fetched_at"), "page_id")
-              .select("page_id", "url", "fetched_at", "title", *A.type_columns(), *A.date_columns()))
-    cves = A.cve_mentions(nodes).groupBy("page_id").agg(F.array_sort(F.collect_set("cve_id")).alias("cves"))
-    texts = F.transform(F.array_sort(F.collect_list(F.struct("p_no", "text"))), lambda p: p["text"])
-    bodies = A.paragraphs(nodes).groupBy("page_id").agg(F.sha2(F.to_json(texts), 256).alias("body_text"))
-    facts = (fields.join(cves, "page_id", "left").join(bodies, "page_id", "left")
-             .select("url", "fetched_at", "page_id", "title", "advisory_type", F.col("release_original").alias("release_date"),
-                     F.coalesce("cves", F.array().cast("array<string>")).alias("cves"), F.coalesce("body_text", F.lit("")).alias("body_text")))
-    pairs = S.with_previous(facts, "url", ["fetched_at", "page_id"], FIELDS, slices).filter(F.col("previous").isNotNull())
+    nodes = A.with_field_places(A.advisory_nodes(pages, ["page_id", "url", "fetched_at"]))
+    facts = (nodes.select("page_id", "url", "fetched_at", *A.field_columns(),
+                          F.array_sort(F.transform(A.mention_list(), lambda m: m["cve_id"])).alias("cves"),
+                          F.sha2(F.to_json(A.paragraph_list()), 256).alias("body_text"))
+             .select("url", "fetched_at", "page_id", "title", *A.type_columns(), *A.date_columns(), "cves", "body_text")
+             .withColumn("release_date", F.col("release_original")).select("url", "fetched_at", "page_id", *FIELDS))
+    # Written, as dealing rows out by range reads them twice.
+    pairs = S.with_previous(written(facts, "page_facts"), "url", ["fetched_at", "page_id"], FIELDS, slices).filter(F.col("previous").isNotNull())
     before = F.col("previous")
     changed = F.array_compact(F.array(*[F.when(F.col(f) != before[f], F.lit(f)) for f in FIELDS]))
     return pairs.select(

@@ -370,3 +370,18 @@ def test_places_of_a_long_batch_take_little_memory():
     expected = dict(zip(PLACE, place_elements(page)))
     assert found[0].as_py() == found[2999].as_py() == expected
     assert len(places(batch.slice(0, 0))) == 0
+
+
+def test_fields_are_found_without_moving_or_sorting_nodes(spark):
+    # made-up page: a link inside a link, boilerplate inside a paragraph and around one, an item inside a link
+    html = ("<main><h1>T</h1><p>a<span class=survey>b<i>c</i></span>d</p><div class=feedback><p>e</p></div><p>f</p>"
+            "<a href=/kev>one <a href=/bod>two</a> three</a><ul><li>x <a href=/CVE-2024-1000>CVE-2024-1000</a>: y<ul><li>z</ul></ul></main>")
+    nodes = A.advisory_nodes(spark.createDataFrame([(1, html)], "page_id long, html string"))
+    found = [A.page_fields(nodes), A.paragraphs(nodes), A.page_links(nodes), A.outbound_links(nodes), A.cve_descriptions(nodes)]
+    for df in found:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not any(step in plan for step in ("Exchange", "Sort", "Window", "Join")) and plan.count("ArrowEvalPython") == 1
+    assert [(r.p_no, r.text) for r in found[1].collect()] == [(1, "ad"), (2, "f")]
+    assert [(r.pos, r.text) for r in found[2].collect()] == [(1, "onetwothree"), (2, "two"), (3, "CVE-2024-1000")]
+    assert [r.url for r in found[3].collect()] == [ROOT + "/kev", ROOT + "/bod"]
+    assert [(r.cve_id, r.description) for r in found[4].collect()] == [("CVE-2024-1000", "x: yz")]

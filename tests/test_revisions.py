@@ -3,6 +3,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import listing as L
 from quarry.operators import store as S
@@ -38,6 +39,23 @@ def test_revisions_of_a_url_that_holds_most_rows(spark):
     assert len(found) == len(want) > 100
 
 
+def test_each_page_is_taken_apart_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(html):
+        reads.add(1)
+        return html
+
+    rows = [(i, "https://x.example/a", START + i * DAY, None, None, made_up_page(i, "July 1, 2024", ["CVE-2024-1000"], "x")) for i in range(20)]
+    stored = spark.createDataFrame(rows, PAGES).withColumn("html", counted("html"))
+    assert revisions.revisions(stored).count() == 19 and reads.value == 20
+    reads.value = 0
+    lookup = spark.createDataFrame([("CVE-2024-1000", "made up")], "cve_id string, description string")
+    found = runs.records(stored, lookup).collect()
+    assert {r.cves[0].cveorg_description for r in found} == {"made up"} and len(found) == reads.value == 20
+
+
 def test_refresh_takes_up_newer_pages_once(spark, odd, scratch):
     stale = {r.url: r.latest_page_id for r in exports.export_stale_records(spark, odd).collect()}
     before = {r.url: r.asDict() for r in exports.E.compact(exports.read_table(spark, odd, "export_rows")).collect()}

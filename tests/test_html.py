@@ -6,6 +6,7 @@ from urllib.parse import urljoin
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import advisory as A
 from quarry.operators.html import PLACE, place_elements, places, read_nodes, written_nodes
@@ -372,6 +373,12 @@ def test_places_of_a_long_batch_take_little_memory():
     assert len(places(batch.slice(0, 0))) == 0
 
 
+def test_pages_are_taken_apart_in_all_shuffle_partitions(spark):
+    stored = spark.range(1000).selectExpr("id AS page_id", "'<p>made up</p>' AS html")
+    tasks = A.usable_pages(stored).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))  # by their few bytes, one task would take all
+
+
 def test_fields_are_found_without_moving_or_sorting_nodes(spark):
     # made-up page: a link inside a link, boilerplate inside a paragraph and around one, an item inside a link
     html = ("<main><h1>T</h1><p>a<span class=survey>b<i>c</i></span>d</p><div class=feedback><p>e</p></div><p>f</p>"

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.text import content_hash
 from quarry.operators import cve as C
 from quarry.operators import store as S
+from quarry.operators.advisory import dealt
 from quarry.operators.html import caches_released
 from quarry.sources.tables import SCHEMAS
 
@@ -152,7 +153,7 @@ def ingest_stream(spark: SparkSession, pages_path: str, table_dir: str, out: str
             fresh = fresh.join(written, "content_hash", "left_anti")
         lookup = C.latest_records(read_table(spark_, table_dir, "cve_json"))
         with caches_released():
-            recs = records(fresh.select("page_id", "url", "html", "fetched_at"), lookup)
+            recs = records(dealt(fresh.select("page_id", "url", "html", "fetched_at")), lookup)
             flat = recs.select("page_id", "content_hash", *flat_columns())
             flat.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import advisory as A
-from quarry.operators.html import PLACE, place_elements, places, read_nodes, written_nodes
+from quarry.operators.html import PLACE, place_elements, places, places_in_turn, read_nodes, written_nodes
 from quarry.plans import extract
 from tests.html_reference import container, parse
 
@@ -373,6 +373,20 @@ def test_places_of_a_long_batch_take_little_memory():
     assert len(places(batch.slice(0, 0))) == 0
 
 
+def test_places_are_handed_on_before_the_batch_is_done():
+    page = ["main", *["p", "", "/p"] * 60, "/main", None]
+    batches = [pa.array([page] * 2000), pa.array([["p"]]), pa.array([], pa.list_(pa.string()))]
+    before, most, found = pa.total_allocated_bytes(), 0, []
+    for part in places_in_turn(iter(batches)):
+        most = max(most, pa.total_allocated_bytes() - before)
+        found += [part[0].as_py(), part[-1].as_py()]
+        rows = len(part)
+        del part
+    assert most < 1_000_000  # those of the whole batch take over 5 MB
+    assert found[0] == found[-3] == dict(zip(PLACE, place_elements(page))) and rows == 1
+    assert found[-1] == {"pos": [1], "end": [2], "parent": [0], "item": [0]}
+
+
 def test_pages_are_taken_apart_in_all_shuffle_partitions(spark):
     stored = spark.range(1000).selectExpr("id AS page_id", "'<p>made up</p>' AS html")
     tasks = A.usable_pages(stored).select(F.spark_partition_id().alias("task")).distinct().count()

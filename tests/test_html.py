@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import advisory as A
-from quarry.operators.html import PLACE, place_elements, places, places_in_turn, read_nodes, written_nodes
+from quarry.operators.html import PLACE, attributes, place_elements, places, places_in_turn, read_nodes, written_nodes
 from quarry.plans import extract
 from tests.html_reference import container, parse
 
@@ -406,3 +406,12 @@ def test_fields_are_found_without_moving_or_sorting_nodes(spark):
     assert [(r.pos, r.text) for r in found[2].collect()] == [(1, "onetwothree"), (2, "two"), (3, "CVE-2024-1000")]
     assert [r.url for r in found[3].collect()] == [ROOT + "/kev", ROOT + "/bod"]
     assert [(r.cve_id, r.description) for r in found[4].collect()] == [("CVE-2024-1000", "x: yz")]
+
+
+def test_only_wanted_attributes_are_read(spark):
+    # made-up tag: a wanted name inside another attribute's value, one in upper case, one without a value
+    tag = "<a title=\"x id=3\" HREF = '/a/' hreflang=en name data-id=4 id=5/>"
+    row = spark.createDataFrame([(tag,)], "raw string").select(
+        attributes(F.col("raw"), ["id", "href", "name"]).alias("some"), attributes(F.col("raw")).alias("every")).first()
+    assert [tuple(a) for a in row.some] == [("href", "/a/"), ("name", ""), ("id", "5")]
+    assert [a.name for a in row.every] == ["title", "href", "hreflang", "name", "data-id", "id"]

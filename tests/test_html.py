@@ -415,3 +415,15 @@ def test_only_wanted_attributes_are_read(spark):
         attributes(F.col("raw"), ["id", "href", "name"]).alias("some"), attributes(F.col("raw")).alias("every")).first()
     assert [tuple(a) for a in row.some] == [("href", "/a/"), ("name", ""), ("id", "5")]
     assert [a.name for a in row.every] == ["title", "href", "hreflang", "name", "data-id", "id"]
+
+
+def test_release_date_is_searched_once(spark):
+    # Spark may compute each column on its own, so none of them may hold the search twice.
+    fields = "has_rd_label boolean, has_div_date boolean, has_span_date boolean, has_time boolean, rd_parent_text string, " \
+             "div_date_text string, span_date_text string, time_text string, meta_date string, early_text string"
+    # made-up page: a date in its text alone
+    page = spark.createDataFrame([(False, False, True, False, "", "", "Date: ", "", "", "On March 4, 2024 it was found")], fields)
+    for column in A.date_columns():
+        plan = page.select(column)._jdf.queryExecution().analyzed().toString()
+        assert plan.count("regexp_extract(early_text") == 1
+    assert [str(v) for v in page.select(*A.date_columns()).first()] == ["March 4, 2024", "2024-03-04", "2024-03-04", "text"]

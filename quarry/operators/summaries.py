advisory_summaries query: find the next best sentence once, not for each sentence

Symptom: Choosing three sentences of each text took more CPU than all word counting and joins together.
Evidence: One stage took 103 of some 120 CPU seconds; the greatest score was searched again for every sentence of a text, nested twice.
Fix: The greatest score and the sentence taken are computed once in each step and then handed to the array functions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1466 -> 458 s, shuffle 2.78 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.19 GB, longest task 110 -> 5 s, peak JVM execution memory of a task 235 -> 204 MB; at 6 GB of input CPU 6856 -> 1068 s, shuffle 17.93 -> 1.57 GB, spill 1.38 -> 0.00 GB, read 2.80 -> 1.16 GB, longest task 525 -> 13 s, peak JVM execution memory of a task 885 -> 254 MB; with hot keys, at 1 GB of input CPU 1612 -> 434 s, shuffle 2.78 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.19 GB, longest task 114 -> 6 s, peak JVM execution memory of a task 235 -> 204 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import let
 from quarry.sources.sinks import written
 
 # Scores less than this apart are equal.
@@ -29,11 +30,15 @@ def _best(scored: Column, n: int) -> Column:
     """The ``n`` greatest of an array of (score, pos), one after the other; the least pos wins a tie."""
 
     def take(state: Column, _: Column) -> Column:
-        top = F.array_max(state["left"])["score"]
-        ties = F.filter(state["left"], lambda s: s["score"] > top - TIE)
-        first = F.array_min(F.transform(ties, lambda s: F.struct(s["pos"], s["score"])))
-        left = F.filter(state["left"], lambda s: s["pos"] != first["pos"])
-        return F.struct(left.alias("left"), F.concat(state["taken"], F.array(first)).alias("taken"))
+        def least(top: Column) -> Column:
+            ties = F.filter(state["left"], lambda s: s["score"] > top - TIE)
+            return F.array_min(F.transform(ties, lambda s: F.struct(s["pos"], s["score"])))
+
+        def moved(first: Column) -> Column:
+            left = F.filter(state["left"], lambda s: s["pos"] != first["pos"])
+            return F.struct(left.alias("left"), F.concat(state["taken"], F.array(first)).alias("taken"))
+
+        return let(let(F.array_max(state["left"])["score"], least), moved)
 
     start = F.struct(scored.alias("left"), F.filter(F.transform(scored, lambda s: F.struct(s["pos"], s["score"])), lambda s: F.lit(False)).alias("taken"))
     steps = F.sequence(F.lit(1), F.least(F.lit(n), F.size(scored)))

@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
-from quarry.operators.summaries import summaries
+from pyspark.sql import functions as F
+
+from quarry.operators.summaries import _best, summaries
 
 
 def expected(texts, n):
@@ -39,3 +41,10 @@ def test_summaries_are_the_sentences_nearest_to_the_text(spark, n):
     assert {(r.url, r.pos): r.sentence for r in found} == {key: sentence for key, (sentence, _) in wanted.items()}
     assert len(found) == len(wanted)
     assert all(r.score == pytest.approx(wanted[r.url, r.pos][1], abs=1e-9) for r in found)
+
+
+def test_the_greatest_score_is_looked_for_once_for_each_sentence_taken(spark):
+    scored = spark.createDataFrame([([(0.5, 0), (0.7, 1), (0.7 + 1e-12, 2), (0.1, 3)],)], "scored array<struct<score: double, pos: int>>")
+    best = scored.select(_best(F.col("scored"), 3).alias("best"))
+    assert best._jdf.queryExecution().analyzed().toString().count("array_max") == 1
+    assert [s.pos for s in best.first()["best"]] == [1, 2, 0]

advisory_summaries query: keep texts in parts and move only each part's different words

Symptom: The query shuffled each word of each text four times, and a word that all texts have put a row of each text into one task.
Evidence: On the larger input 215 MB were written to shuffles and 215 MB read; four exchanges of word and sentence rows made up nearly all of it.
Fix: Texts are dealt into parts once. Counts, joins and sums by text run inside a part; only its different words are exchanged to get their weights.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1466 -> 458 s, shuffle 2.78 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.19 GB, longest task 110 -> 5 s, peak JVM execution memory of a task 235 -> 204 MB; at 6 GB of input CPU 6856 -> 1068 s, shuffle 17.93 -> 1.57 GB, spill 1.38 -> 0.00 GB, read 2.80 -> 1.16 GB, longest task 525 -> 13 s, peak JVM execution memory of a task 885 -> 254 MB; with hot keys, at 1 GB of input CPU 1612 -> 434 s, shuffle 2.78 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.19 GB, longest task 114 -> 6 s, peak JVM execution memory of a task 235 -> 204 MB.

@@ -1,7 +1,7 @@
 """Summaries of texts by their own sentences: those nearest to the text's word vector say most of what sets it apart.
 
-Words, not texts, are what gets joined and grouped: each text gives one row for each of its words, with the
-sentences that have it, so a word's weight is looked up once for each text.
+Texts are dealt out into parts, and all that is counted, joined and grouped by text stays within its part. Only the
+different words of each part are sent on, to learn from the other parts how many texts have them.
 """
 from __future__ import annotations
 
@@ -52,20 +52,31 @@ def summaries(texts: DataFrame, n: int = 3) -> DataFrame:
     weighted word counts of the sentence and of the text, 0 if either has only words that all texts have.
     ``url`` has to be unique. Texts without words have no summary, but count as texts.
     """
-    split = written(texts.select("url", sentences(F.col("text")).alias("sentences")), "text_sentences")
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.hash("url"), F.lit(parts)).alias("part")
+    split = written(texts.select(part, "url", sentences(F.col("text")).alias("sentences")), "text_sentences")
     total = split.count()
-    found = split.select("url", F.posexplode("sentences").alias("pos", "sentence"))
-    words = found.select("url", "pos", F.explode(F.transform(F.regexp_extract_all("sentence", F.lit(_LETTERS), F.lit(0)), F.lower)).alias("word"))
-    counts = words.groupBy("url", "word", "pos").agg(F.count(F.lit(1)).alias("n"))
-    counts = written(counts.groupBy("url", "word").agg(F.collect_list(F.struct("pos", "n")).alias("at"), F.sum("n").alias("in_text")), "sentence_words")
-    weights = counts.groupBy("word").agg(F.ln(F.lit(float(total)) / F.count(F.lit(1))).alias("weight"))
+    dealt = split.filter("sentences is not null and size(sentences) > 0").repartitionById(parts, "part")
+    found = dealt.select("part", "url", F.posexplode("sentences").alias("pos", "sentence"))
+    words = found.select("part", "url", "pos", F.explode(F.transform(F.regexp_extract_all("sentence", F.lit(_LETTERS), F.lit(0)), F.lower)).alias("word"))
+    # However many texts have a word, it has no more rows here than there are parts.
+    having = words.select("part", "word", "url").distinct().groupBy("part", "word").agg(F.count(F.lit(1)).alias("n"))
+    weight = F.ln(F.lit(float(total)) / F.sum("n").over(Window.partitionBy("word")))
+    weights = having.select("part", "word", weight.alias("weight")).repartitionById(parts, "part")
+    # Each time that a word occurs adds its count in the sentence, and in the text, to the sums.
+    same = Window.partitionBy("part", "word", "url").orderBy("pos")
+    words = words.select("*", F.count(F.lit(1)).over(same.rangeBetween(Window.currentRow, Window.currentRow)).alias("in_sentence"),
+                         F.count(F.lit(1)).over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("in_text"))
     square = F.col("weight") * F.col("weight")
-    products = (counts.join(weights, "word").select("url", "in_text", square.alias("square"), F.inline("at"))
-                .groupBy("url", "pos").agg(F.sum(F.col("n") * F.col("in_text") * F.col("square")).alias("with_text"),
-                                           F.sum(F.col("n") * F.col("n") * F.col("square")).alias("own")))
-    # A text's vector is the sum of its sentences', so its squared length is the sum of their products with it.
-    length = F.sqrt(F.col("own") * F.sum("with_text").over(Window.partitionBy("url")))
-    scored = products.select("url", "pos", F.when(length > 0, F.col("with_text") / length).otherwise(0.0).alias("score"))
-    best = scored.groupBy("url").agg(F.collect_list(F.struct("score", "pos")).alias("scored")).select("url", _best(F.col("scored"), n).alias("best"))
-    chosen = split.join(best, "url").select("url", "sentences", F.inline("best"))
+    products = (words.join(weights, ["part", "word"]).groupBy("part", "url", "pos")
+                .agg(F.sum(F.col("in_text") * square).alias("with_text"), F.sum(F.col("in_sentence") * square).alias("own")))
+    found = products.groupBy("part", "url").agg(F.collect_list(F.struct("pos", "with_text", "own")).alias("found"), F.sum("with_text").alias("whole"))
+
+    def scored(sentence: Column) -> Column:
+        # A text's vector is the sum of its sentences', so its squared length is the sum of their products with it.
+        length = F.sqrt(sentence["own"] * F.col("whole"))
+        return F.struct(F.when(length > 0, sentence["with_text"] / length).otherwise(0.0).alias("score"), sentence["pos"].alias("pos"))
+
+    best = found.select("part", "url", _best(F.transform("found", scored), n).alias("best"))
+    chosen = dealt.join(best, ["part", "url"]).select("url", "sentences", F.inline("best"))
     return chosen.select("url", (F.col("pos") + 1).alias("pos"), F.get("sentences", F.col("pos")).alias("sentence"), "score")

@@ -48,3 +48,17 @@ def test_the_greatest_score_is_looked_for_once_for_each_sentence_taken(spark):
     best = scored.select(_best(F.col("scored"), 3).alias("best"))
     assert best._jdf.queryExecution().analyzed().toString().count("array_max") == 1
     assert [s.pos for s in best.first()["best"]] == [1, 2, 0]
+
+
+def test_only_the_words_of_each_part_leave_it(spark):
+    found = summaries(spark.createDataFrame([("a", "Red fox. Blue fox ran."), ("b", "Red hen.")], "url string, text string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["word"]
+
+
+def test_texts_without_url_or_with_a_repeated_one(spark):
+    texts = [("a", "Red fox. Blue fox ran."), ("b", "Red hen. Hen sat!"), ("b", "Red hen. Hen sat!"), (None, "Blue cat."), (None, "Blue dog. Cat.")]
+    found = summaries(spark.createDataFrame(texts, "url string, text string"), 1).collect()
+    # Those without url have no summary, but count as one text that has all their words.
+    assert sorted((r.url, r.pos, r.sentence, round(r.score, 6)) for r in found) == [
+        ("a", 2, "Blue fox ran.", 0.917467), ("b", 2, "Hen sat!", 0.919352), ("b", 2, "Hen sat!", 0.919352)]

@@ -53,6 +53,24 @@ def test_store_outlives_merges_cut_short_and_can_change_its_buckets(spark, scrat
     assert held() == {("a", 2, "z"), ("b", 5, "y"), (None, 1, "n"), ("c", 1, "w"), ("d", 1, "u")}
 
 
+def test_merge_computes_its_batch_once(spark, scratch):
+    # made-up fetches: key, time, content; one key comes twice, one is null
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    for t in (1, 2):
+        rows = [("a", t, "x"), ("a", t, "y"), (None, t, None), (f"only{t}", t, "z")]
+        batch = spark.createDataFrame(rows, "k string, t int, h string").mapInArrow(counted, "k string, t int, h string")
+        S.merge_into_store(spark, batch, f"{scratch}/store", "k", ["t"], ["h"])
+        assert computed.value == 4 * t
+    held = {tuple(r) for r in S.read_store(spark, f"{scratch}/store").collect()}
+    assert held == {("a", 2, "y"), (None, 2, None), ("only1", 1, "z"), ("only2", 2, "z")}
+
+
 def test_count_changes_with_a_hot_key_split_over_slices(spark):
     rnd = random.Random(7)
     rows = [("hot", t, rnd.choice("ab")) for t in range(400)]  # made-up fetch sequence
